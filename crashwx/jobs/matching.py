@@ -11,9 +11,9 @@ from crashwx.functions.geo import in_box
 from crashwx.functions.nulls import nan_to_null
 from crashwx.jobs.common import cleaned, qualified
 from crashwx.operators.crash_records import match_input
-from crashwx.operators.sizing import materialize
-from crashwx.operators.spatial import (candidate_pairs, day_candidates, materialize_days,
-                                       nearest_of, nearest_station)
+from crashwx.operators.sizing import materialize, spread
+from crashwx.operators.spatial import (candidate_pairs, day_candidates, entry_at, hoisted_point,
+                                       materialize_days, nearest_of, nearest_station, scored)
 from crashwx.operators.spatial_grid import approx_nearest
 from crashwx.operators.update import latest_assignments
 from crashwx.schema import FIFTEEN_MILES_KM, MEASURES
@@ -84,18 +84,26 @@ def nearest_station_per_measure(spark: SparkSession, folder: str) -> DataFrame:
     days = materialize_days(day_candidates(raw, carry=MEASURES))
     crashes = match_input(tables.crashes(spark, folder)).select(
         "collision_id", "crash_date", "latitude", "longitude")
-    df = crashes.join(days.for_join().withColumnRenamed("day", "__day"),
-                      F.col("crash_date") == F.col("__day"), "left")
-    lat, lon = F.col("latitude"), F.col("longitude")
+    df = spread(crashes).join(days.for_join().withColumnRenamed("day", "__day"),
+                              F.col("crash_date") == F.col("__day"), "left")
+    df = hoisted_point(df, "latitude", "longitude").withColumn("__scored",
+                                                               scored(F.col("stations")))
+    stations = F.col("stations")
 
     def per_measure(m: str):
-        having = F.filter(F.col("stations"), lambda s: s[m].isNotNull())
-        best = nearest_of(having, lat, lon, [m])
+        having = F.filter(F.col("__scored"),
+                          lambda x: F.element_at(stations, x["idx"] + 1)[m].isNotNull())
+        return F.array_min(having).alias(m)
+
+    df = df.select("collision_id", "stations", *[per_measure(m) for m in MEASURES])
+
+    def row(m: str):
+        best = F.col(m)
         return F.struct(F.lit(m).alias("measure"), best["name"].alias("station_name"),
-                        best[m].alias("value"), best["distance_km"].alias("distance_km"))
+                        entry_at(stations, best)[m].alias("value"),
+                        best["distance_km"].alias("distance_km"))
 
-    rows = F.array(*[per_measure(m) for m in MEASURES])
-    return df.select("collision_id", F.inline(rows))
+    return df.select("collision_id", F.inline(F.array(*[row(m) for m in MEASURES])))
 
 
 def _matched(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,8 +174,8 @@ def audit_station_assignments(spark: SparkSession, folder: str) -> DataFrame:
     df = crashes.join(days.for_join().withColumnRenamed("day", "__day"),
                       F.col("crash_date") == F.col("__day"), "left")
     matchable = F.col("crash_date").isNotNull() & in_box("latitude", "longitude")
-    nearest = F.when(matchable, nearest_of(F.col("stations"), F.col("latitude"),
-                                           F.col("longitude")))["name"]
+    df = hoisted_point(df, "latitude", "longitude")
+    nearest = F.when(matchable, nearest_of(F.col("stations")))["name"]
     reported = F.coalesce(F.exists(F.col("stations"),
                                    lambda s: s["name"] == F.col("__assigned")), F.lit(False))
     df = df.withColumn("nearest_station", nearest)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashwx.sources.workspace import checkpoint_root
+from crashwx.sources.workspace import fresh_work_path
 
 
 @dataclass(frozen=True)
@@ -25,16 +25,30 @@ class Materialized:
 
 
 def materialize(df: DataFrame, max_units: int, units: Column | None = None) -> Materialized:
-    """Write ``df`` to the checkpoint folder, measure it and decide whether it may be broadcast.
+    """Write ``df`` as a table under the checkpoint folder, measure it, decide on broadcasting.
 
-    The reliable checkpoint cuts the lineage (a lost executor re-reads the files instead of
-    recomputing the aggregation) and gives an exact size: ``rows`` and the sum of ``units`` per
-    row (for example the length of a candidate array). Tables over ``max_units`` are joined with
-    a shuffle instead, where adaptive execution splits skewed keys.
+    The written table cuts the lineage (a lost executor re-reads the files instead of
+    recomputing the aggregation behind them) and gives an exact size: ``rows`` and the sum of
+    ``units`` per row (for example the length of a candidate array). Tables over ``max_units``
+    are joined with a shuffle instead, where adaptive execution splits skewed keys.
     """
-    checkpoint_root(df.sparkSession)
-    df = df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_work_path(spark, "derived")
+    df.write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
     unit_expr = units if units is not None else F.lit(1)
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(unit_expr).alias("u")).first()
+    row = stored.agg(F.count(F.lit(1)).alias("n"), F.sum(unit_expr).alias("u")).first()
     rows, total = int(row["n"]), int(row["u"] or 0)
-    return Materialized(df, rows, total, total <= max_units)
+    return Materialized(stored, rows, total, total <= max_units)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan with fewer partitions than the cluster has cores before CPU-heavy work.
+
+    A large input already arrives in many splits and is returned unchanged (no shuffle); a small
+    file read as one split would otherwise leave all but one core idle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -15,9 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashwx.functions.geo import haversine_km, in_box
-from crashwx.operators.sizing import Materialized, materialize
-from crashwx.schema import STUDY_BOX, Box
+from crashwx.functions.geo import in_box
+from crashwx.operators.sizing import Materialized, materialize, spread
+from crashwx.schema import EARTH_RADIUS_KM, STUDY_BOX, Box
 
 # Day tables with up to this many candidate entries in all are broadcast.
 MAX_BROADCAST_CANDIDATES = 2_000_000
@@ -26,15 +26,20 @@ MAX_BROADCAST_CANDIDATES = 2_000_000
 def day_candidates(readings: DataFrame, carry: Sequence[str] = (), name: str = "station_name",
                    day: str = "obs_date", lat: str = "latitude", lon: str = "longitude",
                    extra_aggs: Sequence[Column] = ()) -> DataFrame:
-    """One row per day: ``day``, ``stations`` = distinct structs of name, position and ``carry``.
+    """One row per day: ``day``, ``stations`` = sorted distinct structs of name, position and
+    ``carry``.
 
-    Readings without a usable position can never be chosen and are left out of the array (but
-    still feed ``extra_aggs``, such as daily means over all of the day's rows).
+    Each entry also holds its position in radians and the cosine of its latitude, computed once
+    per station-day instead of once per crash. Readings without a usable position can never be
+    chosen and are left out of the array (but still feed ``extra_aggs``, such as daily means
+    over all of the day's rows).
     """
     usable = (F.col(lat).isNotNull() & F.col(lon).isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
               & F.col(name).isNotNull())
     entry = F.struct(F.col(name).alias("name"), F.col(lat).alias("lat"),
-                     F.col(lon).alias("lon"), *[F.col(c) for c in carry])
+                     F.col(lon).alias("lon"), F.radians(lat).alias("rlat"),
+                     F.radians(lon).alias("rlon"), F.cos(F.radians(lat)).alias("clat"),
+                     *[F.col(c) for c in carry])
     return (readings.groupBy(F.col(day).alias("day"))
             .agg(F.array_sort(F.collect_set(F.when(usable, entry))).alias("stations"),
                  *extra_aggs))
@@ -46,13 +51,36 @@ def materialize_days(days: DataFrame,
     return materialize(days, max_candidates, F.size("stations"))
 
 
-def nearest_of(stations: Column, lat: Column, lon: Column, carry: Sequence[str] = ()) -> Column:
-    """The candidate nearest to (lat, lon) as ``struct(distance_km, name, *carry)``; NULL if none."""
-    def scored(s: Column) -> Column:
-        d = haversine_km(lat, lon, s["lat"], s["lon"])
-        return F.struct(d.alias("distance_km"), s["name"].alias("name"),
-                        *[s[c].alias(c) for c in carry])
-    return F.array_min(F.transform(stations, scored))
+def hoisted_point(df: DataFrame, lat: str, lon: str) -> DataFrame:
+    """Adds the event's latitude and longitude in radians and its latitude's cosine."""
+    return df.withColumns({"__rlat": F.radians(lat), "__rlon": F.radians(lon),
+                           "__clat": F.cos(F.radians(lat))})
+
+
+def scored(stations: Column) -> Column:
+    """Every candidate as ``struct(distance_km, name, idx)`` from the hoisted event point.
+
+    ``radius * 2 * asin(sqrt(sin²(Δφ/2) + cos φ1 · cos φ2 · sin²(Δλ/2)))`` in the same
+    operation order as :func:`crashwx.functions.geo.haversine_km`, so distances are identical.
+    """
+    def one(s: Column, i: Column) -> Column:
+        a = (F.pow(F.sin((s["rlat"] - F.col("__rlat")) / 2), 2)
+             + F.col("__clat") * s["clat"] * F.pow(F.sin((s["rlon"] - F.col("__rlon")) / 2), 2))
+        a = F.when(a > 1.0, F.lit(1.0)).otherwise(a)
+        d = F.lit(EARTH_RADIUS_KM) * 2 * F.asin(F.sqrt(a))
+        return F.struct(d.alias("distance_km"), s["name"].alias("name"), i.alias("idx"))
+    return F.transform(stations, one)
+
+
+def nearest_of(stations: Column) -> Column:
+    """The nearest candidate as ``struct(distance_km, name, idx)`` (ties to the smaller name,
+    then the earlier entry); NULL when there is none. Needs :func:`hoisted_point` columns."""
+    return F.array_min(scored(stations))
+
+
+def entry_at(stations: Column, best: Column) -> Column:
+    """The full candidate entry chosen by ``best`` (a struct with ``idx``)."""
+    return F.when(best.isNotNull(), F.element_at(stations, best["idx"] + 1))
 
 
 def nearest_station(events: DataFrame, days: Materialized | DataFrame,
@@ -65,13 +93,20 @@ def nearest_station(events: DataFrame, days: Materialized | DataFrame,
     NULL. One output row per input row; duplicate events stay duplicated.
     """
     day_df = days.for_join() if isinstance(days, Materialized) else days
-    joined = events.join(day_df.withColumnRenamed("day", "__day"),
-                         F.col(date) == F.col("__day"), "left")
+    joined = spread(events).join(day_df.withColumnRenamed("day", "__day"),
+                                 F.col(date) == F.col("__day"), "left")
     eligible = F.col(date).isNotNull() & F.col(lat).isNotNull() & F.col(lon).isNotNull()
     if box is not None:
         eligible = eligible & in_box(lat, lon, box)
-    nearest = F.when(eligible, nearest_of(F.col("stations"), F.col(lat), F.col(lon), carry))
-    return joined.withColumn(out, nearest).drop("__day", "stations")
+    joined = hoisted_point(joined, lat, lon)
+    joined = joined.withColumn("__best", F.when(eligible, nearest_of(F.col("stations"))))
+    best = F.col("__best")
+    picked = entry_at(F.col("stations"), best)
+    result = F.when(best.isNotNull(), F.struct(best["distance_km"].alias("distance_km"),
+                                                best["name"].alias("name"),
+                                                *[picked[c].alias(c) for c in carry]))
+    return (joined.withColumn(out, result)
+            .drop("__day", "stations", "__best", "__rlat", "__rlon", "__clat"))
 
 
 def candidate_pairs(events: DataFrame, days: Materialized | DataFrame,
@@ -79,9 +114,9 @@ def candidate_pairs(events: DataFrame, days: Materialized | DataFrame,
                     lon: str = "longitude") -> DataFrame:
     """Every event paired with every candidate of its day, with the distance in km."""
     day_df = days.for_join() if isinstance(days, Materialized) else days
-    joined = events.join(day_df.withColumnRenamed("day", "__day"),
-                         F.col(date) == F.col("__day"), "inner")
-    pairs = joined.withColumn("__c", F.explode("stations"))
-    return pairs.withColumn(
-        "distance_km", haversine_km(lat, lon, F.col("__c.lat"), F.col("__c.lon"))
-    ).withColumn("station_name", F.col("__c.name")).drop("__day", "stations", "__c")
+    joined = spread(events).join(day_df.withColumnRenamed("day", "__day"),
+                                 F.col(date) == F.col("__day"), "inner")
+    pairs = hoisted_point(joined, lat, lon).withColumn("__c", F.explode(scored(F.col("stations"))))
+    return (pairs.withColumn("distance_km", F.col("__c.distance_km"))
+            .withColumn("station_name", F.col("__c.name"))
+            .drop("__day", "stations", "__c", "__rlat", "__rlon", "__clat"))

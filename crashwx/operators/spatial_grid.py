@@ -13,8 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashwx.operators.sizing import materialize
-from crashwx.operators.spatial import MAX_BROADCAST_CANDIDATES, nearest_of
+from crashwx.operators.sizing import materialize, spread
+from crashwx.operators.spatial import MAX_BROADCAST_CANDIDATES, hoisted_point, nearest_of
 from crashwx.schema import EARTH_RADIUS_KM
 
 _SPAN = 1_000_000  # cell-key stride: longitude cell indices stay far below this
@@ -33,7 +33,9 @@ def grid_day_table(readings: DataFrame, cell_deg: float, name: str = "station_na
                             & F.col("longitude").isNotNull() & ~F.isnan("latitude")
                             & ~F.isnan("longitude"))
     entry = F.struct(F.col(name).alias("name"), F.col("latitude").alias("lat"),
-                     F.col("longitude").alias("lon"))
+                     F.col("longitude").alias("lon"), F.radians("latitude").alias("rlat"),
+                     F.radians("longitude").alias("rlon"),
+                     F.cos(F.radians("latitude")).alias("clat"))
     per_cell = (usable.groupBy(F.col(day).alias("day"),
                                _cell_key(F.col("latitude"), F.col("longitude"),
                                          cell_deg).alias("cell"))
@@ -61,18 +63,19 @@ def approx_nearest(events: DataFrame, readings: DataFrame, cell_deg: float = 0.1
     days = materialize(grid_day_table(readings, cell_deg), MAX_BROADCAST_CANDIDATES,
                        F.size("stations"))
     element = days.df.schema["cells"].dataType.valueType
-    joined = events.join(days.for_join().withColumnRenamed("day", "__day"),
+    joined = spread(events).join(days.for_join().withColumnRenamed("day", "__day"),
                          F.col(date) == F.col("__day"), "left")
     la, lo = F.col(lat), F.col(lon)
     empty = F.array().cast(element)
     block = F.flatten(F.array(*[
         F.coalesce(F.try_element_at(F.col("cells"), _cell_key(la, lo, cell_deg, di, dj)), empty)
         for di in (-1, 0, 1) for dj in (-1, 0, 1)]))
-    joined = joined.withColumn("__near", nearest_of(block, la, lo))
+    joined = hoisted_point(joined, lat, lon).withColumn("__near", nearest_of(block))
     near = F.col("__near")
     final = near.isNotNull() & (near["distance_km"] <= block_bound_km(la, cell_deg)
                                 + F.lit(tolerance_km))
-    full = nearest_of(F.col("stations"), la, lo)
+    full = nearest_of(F.col("stations"))
     result = F.when(F.col("stations").isNotNull() & la.isNotNull() & lo.isNotNull(),
                     F.when(final, near).otherwise(full))
-    return joined.withColumn(out, result).drop("__day", "cells", "stations", "__near")
+    return joined.withColumn(out, result).drop("__day", "cells", "stations", "__near", "__rlat",
+                                               "__rlon", "__clat")

@@ -24,9 +24,9 @@ from crashwx.operators.cleaning import clean_readings, default_values
 from crashwx.operators.impute import mean_columns
 from crashwx.operators.quality import qualified_readings
 from crashwx.operators.scopes import fill_scope
-from crashwx.operators.sizing import Materialized
-from crashwx.operators.spatial import (MAX_BROADCAST_CANDIDATES, day_candidates,
-                                       materialize_days, nearest_of)
+from crashwx.operators.sizing import Materialized, spread
+from crashwx.operators.spatial import (MAX_BROADCAST_CANDIDATES, day_candidates, entry_at,
+                                       hoisted_point, materialize_days, nearest_of)
 from crashwx.operators.update import latest_assignments
 from crashwx.schema import (ENRICHED_COLUMNS, MEASURES, QUALIFY_THRESHOLD, REQUIRED,
                             SOURCE_DAILY_MEAN, SOURCE_DEFAULT, SOURCE_NONE, SOURCE_STATION,
@@ -52,7 +52,7 @@ def weather_days(readings: DataFrame, preset: str = "zero_fill",
 
 def _attach_days(crashes: DataFrame, days: Materialized) -> DataFrame:
     day_df = days.for_join().withColumnRenamed("day", "__day")
-    return crashes.join(day_df, F.col("crash_date") == F.col("__day"), "left").drop("__day")
+    return spread(crashes).join(day_df, F.col("crash_date") == F.col("__day"), "left").drop("__day")
 
 
 def _apply_rules(df: DataFrame, station: Column, station_name: Column, mean_rule: Column,
@@ -97,12 +97,13 @@ def enrich(crashes: DataFrame, readings: DataFrame, *, preset: str = "zero_fill"
         days = weather_days(readings, preset, threshold, max_broadcast=max_broadcast)
     df = _attach_days(crashes, days)
     matchable = (F.col("crash_date").isNotNull() & in_box("latitude", "longitude", box))
-    nearest = F.when(matchable, nearest_of(F.col("stations"), F.col("latitude"),
-                                           F.col("longitude"), MEASURES))
+    df = hoisted_point(df, "latitude", "longitude")
+    df = df.withColumn("__best", F.when(matchable, nearest_of(F.col("stations"))))
+    station = entry_at(F.col("stations"), F.col("__best"))
     mean_rule = F.col("latitude").isNull()
     if preset == "zero_fill":
         mean_rule = mean_rule & in_window("crash_date", window)
-    return _apply_rules(df, nearest, F.col("__station.name"), mean_rule, window, box, keep)
+    return _apply_rules(df, station, F.col("__station.name"), mean_rule, window, box, keep)
 
 
 def enrich_with_assignments(crashes: DataFrame, readings: DataFrame, assignments: DataFrame,

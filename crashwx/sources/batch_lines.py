@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashwx.operators.sizing import materialize
+from crashwx.operators.sizing import materialize, spread
 from crashwx.schema import BATCH_CODES, MISSING_TOKENS, TEXT_CODES
 
 _FIELD = r'"(?:[^"]|"")*"|[^",]*'
@@ -50,10 +50,6 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def missing(value: Column) -> Column:
-    return value.isNull() | value.isin(*MISSING_TOKENS)
-
-
 def batch_headers(lines: DataFrame) -> DataFrame:
     """One row per batch file: ``batch_file``, ``columns`` (header names in order), ``has_bom``."""
     head = lines.where(is_batch_file(F.col("batch_file")) & (F.col("line_no") == 1))
@@ -63,27 +59,38 @@ def batch_headers(lines: DataFrame) -> DataFrame:
                        bom.alias("has_bom")).dropDuplicates(["batch_file"])
 
 
-def _checked(lines: DataFrame) -> DataFrame:
-    """Data lines of batch files with their header, fields and ``reason`` (NULL when good)."""
-    headers = materialize(batch_headers(lines).withColumnRenamed("batch_file", "__file"),
-                          MAX_BROADCAST_FILES)
-    data = lines.where(is_batch_file(F.col("batch_file")) & (F.col("line_no") > 1)
-                       & (F.col("line") != ""))
+def _checked(lines: DataFrame, codes: Sequence[str] = BATCH_CODES) -> DataFrame:
+    """Data lines of batch files with their header, fields and ``reason`` (NULL when good).
+
+    Everything that depends only on the header (the position of each code, which positions
+    must hold numbers) is computed once per file on the small header table; each line then
+    needs one tokenisation and direct array lookups.
+    """
+    heads = batch_headers(lines)
+    numeric = F.transform(F.col("columns"), lambda c: ~c.isin(*TEXT_CODES))
+    heads = heads.select(
+        F.col("batch_file").alias("__file"), "columns", "has_bom",
+        numeric.alias("__numeric"),
+        *[F.array_position(F.col("columns"), F.lit(c)).cast("int").alias(f"__pos_{i}")
+          for i, c in enumerate(codes)])
+    headers = materialize(heads, MAX_BROADCAST_FILES)
+    data = spread(lines.where(is_batch_file(F.col("batch_file")) & (F.col("line_no") > 1)
+                              & (F.col("line") != "")))
     df = data.join(headers.for_join(), F.col("batch_file") == F.col("__file"), "inner")
     df = df.withColumn("fields", F.transform(split_fields(F.col("line")), unquote))
     numeric_bad = F.exists(
-        F.arrays_zip(F.col("columns").alias("c"), F.col("fields").alias("v")),
-        lambda z: ~z["c"].isin(*TEXT_CODES) & ~missing(z["v"]) & ~z["v"].rlike(_DECIMAL))
+        F.arrays_zip(F.col("__numeric").alias("n"), F.col("fields").alias("v")),
+        lambda z: z["n"] & ~z["v"].isin(*MISSING_TOKENS) & ~z["v"].rlike(_DECIMAL))
     reason = (F.when(~F.col("line").rlike(_WELL_FORMED), F.lit("unclosed_quote"))
               .when(F.size("fields") != F.size("columns"), F.lit("field_count"))
               .when(numeric_bad, F.lit("bad_number")))
-    return df.withColumn("reason", reason).drop("__file")
+    return df.withColumn("reason", reason).drop("__file", "__numeric")
 
 
-def _value(code: str) -> Column:
-    pos = F.array_position(F.col("columns"), F.lit(code)).cast("int")
+def _value(codes: Sequence[str], code: str) -> Column:
+    pos = F.col(f"__pos_{list(codes).index(code)}")
     v = F.when(pos > 0, F.try_element_at(F.col("fields"), F.greatest(pos, F.lit(1))))
-    return F.when(~missing(v), v)
+    return F.when(~v.isin(*MISSING_TOKENS), v)
 
 
 def output_name(code: str) -> str:
@@ -93,10 +100,10 @@ def output_name(code: str) -> str:
 
 def parse_lines(lines: DataFrame, codes: Sequence[str] = BATCH_CODES) -> DataFrame:
     """One typed row per well-formed data line; text codes stay strings, others are doubles."""
-    good = _checked(lines).where(F.col("reason").isNull())
+    good = _checked(lines, codes).where(F.col("reason").isNull())
     cols = []
     for code in codes:
-        v = _value(code)
+        v = _value(codes, code)
         cols.append((v if code in TEXT_CODES else v.try_cast("double")).alias(output_name(code)))
     return good.select("batch_file", "line_no", *cols)
 
@@ -111,8 +118,8 @@ def inventory(lines: DataFrame) -> DataFrame:
     """Per batch file: header, BOM, data and bad line counts, stations and date-text range."""
     checked = _checked(lines)
     good = F.col("reason").isNull()
-    station = F.when(good, _value("STATION"))
-    day = F.when(good, _value("DATE"))
+    station = F.when(good, _value(BATCH_CODES, "STATION"))
+    day = F.when(good, _value(BATCH_CODES, "DATE"))
     per_file = (checked.groupBy(F.col("batch_file").alias("__file"))
                 .agg(F.count(F.lit(1)).alias("data_lines"),
                      F.count_if(~good).alias("bad_lines"),
