@@ -146,37 +146,44 @@ _DEFAULTS = ", ".join(
     f"WHEN src = 'default' THEN {-99.0 if m in _TEMPS else 0.0} END AS {m}" for m in _MEASURES)
 
 
-ENRICH_CRASHES_ZERO_FILL_SQL = f"""
-WITH {_QUALIFIED}, {_CLEAN_ZERO}, {_DAY_MEANS},
+def _enrich_sql(clean: str, mean_window: bool, source: str = "crashes",
+                extra: tuple[str, ...] = (), prefix: str = "") -> str:
+    """Enrichment of every row of ``source`` (a table or CTE name) by the nearest station."""
+    window = f"{_IN_WINDOW} AND " if mean_window else ""
+    more = "".join(f", c.{x}" for x in extra)
+    more_out = "".join(f", {x}" for x in extra)
+    return f"""
+WITH {_QUALIFIED}, {clean}, {_DAY_MEANS}{prefix},
 cands AS (SELECT DISTINCT station_name, obs_date, latitude, longitude, {_M} FROM cleaned),
-all_rows AS (SELECT row_number() OVER () AS rid, c.* FROM crashes c),
+all_rows AS (SELECT row_number() OVER () AS rid, c.* FROM {source} c),
 pairs AS (
   SELECT a.rid, s.*, {_dist('a.latitude', 'a.longitude', 's.latitude', 's.longitude')} AS d
   FROM all_rows a JOIN cands s ON s.obs_date = a.crash_date
   WHERE {_IN_BOX.replace('c.', 'a.')}),
 best AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY d, station_name,
-                                                {_M}) AS rn FROM pairs) WHERE rn = 1),
+                                                latitude, longitude, {_M}) AS rn FROM pairs)
+  WHERE rn = 1),
 ruled AS (
   SELECT c.collision_id, c.crash_date, c.latitude, c.longitude, b.station_name AS closest_station,
          {", ".join(f"b.{m} AS st_{m}" for m in _MEASURES)},
          {", ".join(f"dm.{m} AS dm_{m}" for m in _MEASURES)},
          CASE WHEN b.station_name IS NOT NULL THEN 'station'
-              WHEN {_IN_WINDOW} AND c.latitude IS NULL AND dm.obs_date IS NOT NULL
-                THEN 'daily_mean'
+              WHEN {window}c.latitude IS NULL AND dm.obs_date IS NOT NULL THEN 'daily_mean'
               WHEN {_IN_WINDOW} AND ({_IN_BOX} OR c.latitude IS NULL OR c.latitude = 0)
                 THEN 'default'
-              ELSE 'none' END AS src
+              ELSE 'none' END AS src{more}
   FROM all_rows c LEFT JOIN best b USING (rid) LEFT JOIN day_means dm
-    ON dm.obs_date = c.crash_date)
-SELECT collision_id, crash_date, latitude, longitude, closest_station, {_DEFAULTS},
-       src AS weather_source
-FROM ruled"""
+    ON dm.obs_date = c.crash_date),
+enriched AS (
+  SELECT collision_id, crash_date, latitude, longitude, closest_station, {_DEFAULTS},
+         src AS weather_source{more_out}
+  FROM ruled)"""
+
 
-ENRICH_CRASHES_SENTINEL_SQL = (
-    ENRICH_CRASHES_ZERO_FILL_SQL.replace(_CLEAN_ZERO, _CLEAN_SENTINEL)
-    .replace(f"WHEN {_IN_WINDOW} AND c.latitude IS NULL AND dm.obs_date IS NOT NULL",
-             "WHEN c.latitude IS NULL AND dm.obs_date IS NOT NULL"))
+ENRICH_CRASHES_ZERO_FILL_SQL = _enrich_sql(_CLEAN_ZERO, True) + "\nSELECT * FROM enriched"
+
+ENRICH_CRASHES_SENTINEL_SQL = _enrich_sql(_CLEAN_SENTINEL, False) + "\nSELECT * FROM enriched"
 
 ENRICH_WITH_ASSIGNMENT_FILE_SQL = f"""
 WITH {_QUALIFIED}, {_CLEAN_ZERO}, {_DAY_MEANS},
@@ -398,3 +405,235 @@ QUERIES = {
     "assignment_orphans": ASSIGNMENT_ORPHANS_SQL,
     "station_name_variants": STATION_NAME_VARIANTS_SQL,
 }
+
+_ENRICHED_LATEST = _enrich_sql(
+    _CLEAN_ZERO, True, source="latest",
+    extra=("persons_injured", "persons_killed", "contributing_factors"), prefix="," + _LATEST)
+
+ENRICH_LATEST_CRASHES_SQL = _ENRICHED_LATEST + """
+SELECT * EXCLUDE (persons_injured, persons_killed, contributing_factors) FROM enriched"""
+
+COVERAGE_REPORT_SQL = _ENRICHED_LATEST + """
+SELECT weather_source, count(*) AS crashes, count(*)::DOUBLE / sum(count(*)) OVER () AS share
+FROM enriched GROUP BY weather_source"""
+
+_CONDITIONS = [m for m in _MEASURES if m not in _TEMPS]
+_COND_ROWS = " UNION ALL ".join(
+    f"SELECT '{m}' AS condition, coalesce({m} > 0, false) AS present, persons_injured, "
+    f"persons_killed FROM w" for m in _CONDITIONS)
+
+CRASHES_BY_CONDITION_SQL = _ENRICHED_LATEST + f"""
+, w AS (SELECT * FROM enriched WHERE weather_source = 'station'), r AS ({_COND_ROWS})
+SELECT condition, count(*) FILTER (WHERE present) AS with_condition,
+       count(*) FILTER (WHERE NOT present) AS without_condition,
+       (count(*) FILTER (WHERE present))::DOUBLE / count(*) AS share
+FROM r GROUP BY condition"""
+
+INJURIES_BY_CONDITION_SQL = _ENRICHED_LATEST + f"""
+, w AS (SELECT * FROM enriched WHERE weather_source IN ('station', 'daily_mean')),
+r AS ({_COND_ROWS})
+SELECT condition, present, count(*) AS crashes,
+       coalesce(sum(persons_injured), 0)::BIGINT AS injured,
+       coalesce(sum(persons_killed), 0)::BIGINT AS killed,
+       coalesce(sum(persons_injured), 0)::DOUBLE / count(*) AS injury_rate
+FROM r GROUP BY condition, present"""
+
+CRASHES_BY_TEMPERATURE_BAND_SQL = _ENRICHED_LATEST + """
+SELECT CAST(floor(avg_temp / 10) * 10 AS INTEGER) AS band_low, count(*) AS crashes,
+       coalesce(sum(persons_injured), 0)::BIGINT AS injured
+FROM enriched WHERE weather_source IN ('station', 'daily_mean') GROUP BY 1"""
+
+FACTORS_BY_PRECIPITATION_SQL = _ENRICHED_LATEST + f"""
+, e AS (SELECT coalesce(precipitation > 0, false) AS wet, unnest(contributing_factors) AS f
+        FROM enriched WHERE weather_source IN ('station', 'daily_mean'))
+SELECT {_FOLD.format('f')} AS factor, wet, count(*) AS entries
+FROM e WHERE f IS NOT NULL GROUP BY 1, 2"""
+
+_CAL = """
+cal AS (SELECT CAST(d AS DATE) AS day
+        FROM range(DATE '2013-01-01', DATE '2024-01-01', INTERVAL 1 DAY) t(d))"""
+
+DAILY_CRASH_WEATHER_SQL = f"""
+WITH {_QUALIFIED}, {_CLEAN_ZERO}, {_LATEST}, {_CAL},
+m AS (SELECT obs_date AS day, avg(precipitation) AS precipitation, avg(snowfall) AS snowfall,
+             avg(avg_temp) AS avg_temp, avg(max_temp) AS max_temp, avg(min_temp) AS min_temp
+      FROM cleaned GROUP BY 1),
+n AS (SELECT crash_date AS day, count(*) AS crashes FROM latest GROUP BY 1)
+SELECT day, coalesce(crashes, 0) AS crashes, precipitation, snowfall, avg_temp, max_temp,
+       min_temp
+FROM cal LEFT JOIN n USING (day) LEFT JOIN m USING (day)"""
+
+_RATIO_CONDS = ("precipitation", "snowfall", "fog", "thunder", "sleet", "high_winds")
+
+WET_DAY_CRASH_RATIO_SQL = f"""
+WITH {_QUALIFIED}, {_CLEAN_ZERO}, {_LATEST},
+m AS (SELECT obs_date AS day, {", ".join(f"avg({c}) AS {c}" for c in _RATIO_CONDS)}
+      FROM cleaned WHERE obs_date > DATE '2012-12-31' AND obs_date < DATE '2024-01-01'
+      GROUP BY 1),
+n AS (SELECT crash_date AS day, count(*) AS crashes FROM latest GROUP BY 1),
+s AS (SELECT m.*, coalesce(n.crashes, 0) AS crashes FROM m LEFT JOIN n USING (day)),
+r AS ({" UNION ALL ".join(f"SELECT '{c}' AS condition, {c} > 0 AS present, crashes FROM s"
+                          for c in _RATIO_CONDS)})
+SELECT condition, present, count(*) AS days, sum(crashes)::BIGINT AS crashes,
+       sum(crashes)::DOUBLE / count(*) AS per_day
+FROM r GROUP BY condition, present"""
+
+MONTH_OF_YEAR_PROFILE_SQL = f"""
+WITH {_LATEST}, {_CAL},
+d AS (SELECT CAST(month(day) AS INTEGER) AS month, CAST(count(*) AS INTEGER) AS days
+      FROM cal GROUP BY 1),
+c AS (SELECT CAST(month(crash_date) AS INTEGER) AS month, count(*) AS crashes FROM latest
+      WHERE crash_date BETWEEN DATE '2013-01-01' AND DATE '2023-12-31' GROUP BY 1)
+SELECT month, coalesce(crashes, 0) AS crashes, days, coalesce(crashes, 0)::DOUBLE / days AS per_day
+FROM d LEFT JOIN c USING (month)"""
+
+HOUR_OF_WEEK_PROFILE_SQL = f"""
+WITH {_LATEST},
+h AS (SELECT CAST(isodow(crash_date) AS INTEGER) AS weekday,
+             TRY_CAST(regexp_extract(crash_time, '^(\\d{{1,2}}):\\d{{2}}$', 1) AS INTEGER) AS hour
+      FROM latest WHERE crash_date IS NOT NULL)
+SELECT weekday, hour, count(*) AS crashes FROM h WHERE hour BETWEEN 0 AND 23 GROUP BY 1, 2"""
+
+VEHICLE_TYPE_COUNTS_SQL = f"""
+WITH {_LATEST},
+e AS (SELECT collision_id, {_FOLD.format('v')} AS vehicle_type
+      FROM (SELECT collision_id, unnest(vehicle_types) AS v FROM latest) WHERE v IS NOT NULL)
+SELECT vehicle_type, count(*) AS vehicles, count(DISTINCT collision_id) AS crashes
+FROM e WHERE vehicle_type <> '' GROUP BY 1"""
+
+SAME_DAY_CANDIDATES_SQL = f"""
+WITH {_QUALIFIED},
+cands AS (SELECT DISTINCT station_name, obs_date, latitude, longitude FROM qualified)
+SELECT c.collision_id, c.crash_date, s.station_name,
+       {_dist('c.latitude', 'c.longitude', 's.latitude', 's.longitude')} AS distance_km
+FROM crashes c JOIN cands s ON s.obs_date = c.crash_date
+WHERE c.crash_date IS NOT NULL AND {_IN_BOX}"""
+
+IMPUTE_DAILY_MEANS_SQL = f"""
+WITH {_QUALIFIED}, {_CLEAN_ZERO},
+days AS (SELECT DISTINCT obs_date FROM qualified),
+means AS (SELECT obs_date, {", ".join(f"avg({m}) AS {m}" for m in _MEASURES)} FROM cleaned
+          WHERE obs_date > DATE '2012-12-31' AND obs_date < DATE '2024-01-01' GROUP BY 1),
+f AS (SELECT c.collision_id, c.crash_date,
+             (c.latitude IS NULL OR (coalesce({_IN_WINDOW}, false) AND {_IN_BOX}
+                                     AND d.obs_date IS NULL)) AND m.obs_date IS NOT NULL AS hit,
+             {", ".join(f"m.{x} AS m_{x}" for x in _MEASURES)}
+      FROM crashes c LEFT JOIN days d ON d.obs_date = c.crash_date
+      LEFT JOIN means m ON m.obs_date = c.crash_date)
+SELECT collision_id, crash_date, {", ".join(f"CASE WHEN hit THEN m_{x} END AS {x}"
+                                          for x in _MEASURES)}, coalesce(hit, false) AS imputed
+FROM f"""
+
+NEEDED_WEATHER_DATES_SQL = f"""
+WITH {_QUALIFIED},
+days AS (SELECT DISTINCT obs_date FROM qualified),
+needed AS (SELECT DISTINCT c.crash_date AS obs_date FROM crashes c
+           LEFT JOIN days d ON d.obs_date = c.crash_date
+           WHERE c.crash_date IS NOT NULL AND (c.latitude IS NULL OR (
+                 coalesce({_IN_WINDOW}, false) AND {_IN_BOX} AND d.obs_date IS NULL)))
+SELECT q.* FROM qualified q WHERE q.obs_date IN (SELECT obs_date FROM needed)"""
+
+_ASSIGNED = """
+assigned AS (
+  SELECT collision_id, closest_station FROM (
+    SELECT *, row_number() OVER (PARTITION BY collision_id
+                                 ORDER BY matched_at DESC, closest_station DESC) AS rn
+    FROM station_assignments) WHERE rn = 1)"""
+
+ATTACH_STATION_WEATHER_SQL = f"""
+WITH {_QUALIFIED}, {_CLEAN_ZERO}, {_ASSIGNED},
+vals AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY station_name, obs_date
+                                              ORDER BY latitude, longitude, {_M}) AS rn
+                 FROM cleaned) WHERE rn = 1)
+SELECT c.collision_id, c.crash_date, a.closest_station, {", ".join(f"v.{m}" for m in _MEASURES)},
+       v.station_name IS NOT NULL AS has_reading
+FROM crashes c LEFT JOIN assigned a USING (collision_id)
+LEFT JOIN vals v ON v.station_name = a.closest_station AND v.obs_date = c.crash_date"""
+
+AUDIT_STATION_ASSIGNMENTS_SQL = f"""
+WITH {_QUALIFIED}, {_ASSIGNED},
+cands AS (SELECT DISTINCT station_name, obs_date, latitude, longitude FROM qualified),
+rows_ AS (SELECT row_number() OVER () AS rid, c.*, a.closest_station AS assigned_station
+          FROM crashes c JOIN assigned a USING (collision_id)),
+pairs AS (
+  SELECT r.rid, s.station_name, {_dist('r.latitude', 'r.longitude', 's.latitude', 's.longitude')}
+         AS d
+  FROM rows_ r JOIN cands s ON s.obs_date = r.crash_date
+  WHERE {_IN_BOX.replace('c.', 'r.')}),
+best AS (SELECT rid, station_name FROM (
+  SELECT *, row_number() OVER (PARTITION BY rid ORDER BY d, station_name) AS rn FROM pairs)
+  WHERE rn = 1)
+SELECT r.collision_id, r.assigned_station, b.station_name AS nearest_station,
+       CASE WHEN r.assigned_station IS NULL THEN 'none_assigned'
+            WHEN r.assigned_station = b.station_name THEN 'nearest'
+            WHEN NOT EXISTS (SELECT 1 FROM qualified q WHERE q.station_name = r.assigned_station
+                             AND q.obs_date = r.crash_date) THEN 'not_reporting'
+            ELSE 'farther' END AS verdict
+FROM rows_ r LEFT JOIN best b USING (rid)"""
+
+STATION_DAY_GAPS_SQL = f"""
+WITH {_QUALIFIED},
+d AS (SELECT DISTINCT station_name, obs_date FROM qualified),
+g AS (SELECT station_name, obs_date,
+             lag(obs_date) OVER (PARTITION BY station_name ORDER BY obs_date) AS prev FROM d)
+SELECT station_name, prev + 1 AS gap_start, obs_date - 1 AS gap_end,
+       CAST(obs_date - prev - 1 AS INTEGER) AS days
+FROM g WHERE prev IS NOT NULL AND obs_date - prev - 1 >= 7"""
+
+FLAG_READING_ANOMALIES_SQL = " UNION ALL ".join(
+    [f"SELECT station_id, station_name, obs_date, 'nan_value' AS anomaly, '{m}' AS measure "
+     f"FROM station_days WHERE isnan({m} + 0)" for m in _MEASURES]
+    + ["SELECT station_id, station_name, obs_date, 'no_name', NULL FROM station_days "
+       "WHERE station_name IS NULL",
+       "SELECT station_id, station_name, obs_date, 'zero_avg_temp', 'avg_temp' "
+       "FROM station_days WHERE avg_temp = 0",
+       "SELECT station_id, station_name, obs_date, 'min_above_max', NULL FROM station_days "
+       "WHERE min_temp > max_temp"]
+    + [f"SELECT station_id, station_name, obs_date, 'negative_amount', '{m}' "
+       f"FROM station_days WHERE {m} < 0" for m in ("precipitation", "snowfall", "snow_depth")])
+
+DEDUPE_STATION_DAYS_SQL = "SELECT DISTINCT * FROM station_days"
+
+NEAREST_STATION_PER_MEASURE_SQL = f"""
+WITH {_QUALIFIED},
+crash_rows AS (SELECT row_number() OVER () AS rid, c.collision_id, c.crash_date, c.latitude,
+                      c.longitude FROM crashes c
+               WHERE c.crash_date IS NOT NULL AND {_IN_BOX}),
+measures AS (SELECT unnest([{", ".join(f"'{m}'" for m in _MEASURES)}]) AS measure),
+vals AS (
+  {" UNION ALL ".join(f"SELECT station_name, obs_date, latitude, longitude, '{m}' AS measure, "
+                      f"{m} AS value FROM qualified WHERE {_OK.format(m)}" for m in _MEASURES)}),
+pairs AS (
+  SELECT r.rid, v.measure, v.station_name, v.value,
+         {_dist('r.latitude', 'r.longitude', 'v.latitude', 'v.longitude')} AS d
+  FROM crash_rows r JOIN vals v ON v.obs_date = r.crash_date),
+best AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY rid, measure
+                               ORDER BY d, station_name, value) AS rn FROM pairs) WHERE rn = 1)
+SELECT r.collision_id, m.measure, b.station_name, b.value, b.d AS distance_km
+FROM crash_rows r CROSS JOIN measures m
+LEFT JOIN best b ON b.rid = r.rid AND b.measure = m.measure"""
+
+QUERIES.update({
+    "enrich_latest_crashes": ENRICH_LATEST_CRASHES_SQL,
+    "coverage_report": COVERAGE_REPORT_SQL,
+    "crashes_by_condition": CRASHES_BY_CONDITION_SQL,
+    "injuries_by_condition": INJURIES_BY_CONDITION_SQL,
+    "crashes_by_temperature_band": CRASHES_BY_TEMPERATURE_BAND_SQL,
+    "factors_by_precipitation": FACTORS_BY_PRECIPITATION_SQL,
+    "daily_crash_weather": DAILY_CRASH_WEATHER_SQL,
+    "wet_day_crash_ratio": WET_DAY_CRASH_RATIO_SQL,
+    "month_of_year_profile": MONTH_OF_YEAR_PROFILE_SQL,
+    "hour_of_week_profile": HOUR_OF_WEEK_PROFILE_SQL,
+    "vehicle_type_counts": VEHICLE_TYPE_COUNTS_SQL,
+    "same_day_candidates": SAME_DAY_CANDIDATES_SQL,
+    "impute_daily_means": IMPUTE_DAILY_MEANS_SQL,
+    "needed_weather_dates": NEEDED_WEATHER_DATES_SQL,
+    "attach_station_weather": ATTACH_STATION_WEATHER_SQL,
+    "audit_station_assignments": AUDIT_STATION_ASSIGNMENTS_SQL,
+    "station_day_gaps": STATION_DAY_GAPS_SQL,
+    "flag_reading_anomalies": FLAG_READING_ANOMALIES_SQL,
+    "dedupe_station_days": DEDUPE_STATION_DAYS_SQL,
+    "nearest_station_per_measure": NEAREST_STATION_PER_MEASURE_SQL,
+})
