@@ -19,6 +19,15 @@ def cleaned(spark: SparkSession, folder: str, preset: str = "zero_fill") -> Data
     return clean_readings(qualified(spark, folder), preset)
 
 
-def latest_crashes(spark: SparkSession, folder: str) -> DataFrame:
-    """The current state of each collision: its most recently published row."""
-    return latest_versions(tables.crashes(spark, folder))
+def latest_crashes(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The current state of each collision: its most recently published row.
+
+    Naming the ``columns`` a job needs keeps the scan, the partial aggregation and the shuffle
+    to those columns (the packed row cannot be pruned after the fact); with none, all columns.
+    """
+    crashes = tables.crashes(spark, folder)
+    if not columns:
+        return latest_versions(crashes)
+    keep = ["collision_id", "updated_at", *[c for c in columns
+                                            if c not in ("collision_id", "updated_at")]]
+    return latest_versions(crashes, columns=keep)

@@ -53,7 +53,8 @@ def enrich_with_assignment_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def enriched_latest(spark: SparkSession, folder: str, keep=()) -> DataFrame:
     """The latest version of each collision, enriched (zero-fill preset), as a lazy plan."""
-    return enrich(latest_crashes(spark, folder), tables.station_days(spark, folder), keep=keep)
+    latest = latest_crashes(spark, folder, "crash_date", "latitude", "longitude", *keep)
+    return enrich(latest, tables.station_days(spark, folder), keep=keep)
 
 
 def enrich_latest_crashes(spark: SparkSession, folder: str, output: str | None = None

@@ -34,7 +34,8 @@ def coverage_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def crashes_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Crashes, injuries and deaths per year and month."""
-    return rp.counts_by_month(latest_crashes(spark, folder))
+    return rp.counts_by_month(latest_crashes(spark, folder, "crash_date", "persons_injured",
+                                             "persons_killed"))
 
 
 def crashes_by_condition(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +68,7 @@ def factors_by_precipitation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _daily_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return (latest_crashes(spark, folder).where(F.col("crash_date").isNotNull())
+    return (latest_crashes(spark, folder, "crash_date").where(F.col("crash_date").isNotNull())
             .groupBy(F.col("crash_date").alias("day")).agg(F.count(F.lit(1)).alias("crashes")))
 
 
@@ -110,7 +111,8 @@ def crash_count_weather_regression(spark: SparkSession, folder: str) -> DataFram
 
 def crashes_by_borough_month(spark: SparkSession, folder: str) -> DataFrame:
     """Crashes per normalised district and month; unknown districts grouped together."""
-    c = latest_crashes(spark, folder).where(F.col("crash_date").isNotNull())
+    c = latest_crashes(spark, folder, "crash_date", "borough").where(
+        F.col("crash_date").isNotNull())
     return (c.groupBy(rp.district().alias("district"), F.year("crash_date").alias("year"),
                       F.month("crash_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("crashes")))
@@ -118,7 +120,7 @@ def crashes_by_borough_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_streets(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` streets with the most crashes, spelling variants merged."""
-    per = (latest_crashes(spark, folder).select(rp.street().alias("street"))
+    per = (latest_crashes(spark, folder, "on_street").select(rp.street().alias("street"))
            .where(F.col("street").isNotNull())
            .groupBy("street").agg(F.count(F.lit(1)).alias("crashes")))
     return rp.top_k(per, "street", "crashes", k)
@@ -126,8 +128,9 @@ def top_streets(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 
 def vehicle_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicles and crashes per normalised vehicle type."""
-    entries = rp.entry_counts(latest_crashes(spark, folder), "vehicle_types", "vehicle_type",
-                              drop_empty=True, by=["collision_id"])
+    latest = latest_crashes(spark, folder, "vehicle_types")
+    entries = rp.entry_counts(latest, "vehicle_types", "vehicle_type", drop_empty=True,
+                              by=["collision_id"])
     per_crash = entries.groupBy("vehicle_type", "collision_id").agg(
         F.count(F.lit(1)).alias("n"))
     return per_crash.groupBy("vehicle_type").agg(F.sum("n").alias("vehicles"),
@@ -139,7 +142,7 @@ def month_of_year_profile(spark: SparkSession, folder: str) -> DataFrame:
     days = (calendar_days(spark, STUDY_WINDOW.first_day, STUDY_WINDOW.last_day)
             .groupBy(F.month("day").alias("month")).agg(F.count(F.lit(1)).cast("int")
                                                         .alias("days")))
-    c = latest_crashes(spark, folder).where(
+    c = latest_crashes(spark, folder, "crash_date").where(
         (F.col("crash_date") >= F.lit(STUDY_WINDOW.first_day))
         & (F.col("crash_date") <= F.lit(STUDY_WINDOW.last_day)))
     per = c.groupBy(F.month("crash_date").alias("month")).agg(F.count(F.lit(1)).alias("crashes"))
@@ -150,7 +153,7 @@ def month_of_year_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def hour_of_week_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Crashes per weekday (1 = Monday) and hour of day."""
-    c = latest_crashes(spark, folder).select(
+    c = latest_crashes(spark, folder, "crash_date", "crash_time").select(
         (F.weekday("crash_date") + 1).alias("weekday"), rp.hour_of_day().alias("hour"))
     return (c.where(F.col("weekday").isNotNull() & F.col("hour").isNotNull())
             .groupBy("weekday", "hour").agg(F.count(F.lit(1)).alias("crashes")))
@@ -158,8 +161,8 @@ def hour_of_week_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def crash_heatmap_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Crashes per 0.01-degree grid cell and year inside the study box."""
-    c = latest_crashes(spark, folder).where(F.col("crash_date").isNotNull()
-                                            & in_box("latitude", "longitude"))
+    c = latest_crashes(spark, folder, "crash_date", "latitude", "longitude").where(
+        F.col("crash_date").isNotNull() & in_box("latitude", "longitude"))
     return (c.groupBy(F.year("crash_date").alias("year"),
                       F.floor(F.col("latitude") * 100).cast("int").alias("cell_lat"),
                       F.floor(F.col("longitude") * 100).cast("int").alias("cell_lon"))

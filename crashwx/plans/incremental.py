@@ -63,7 +63,9 @@ def enrich_increment(table: KeyedTable, records: DataFrame, readings: DataFrame,
     high = rows.agg(F.max("updated_at")).first()[0]
     if high is None:
         return run
-    enriched = enrich(latest_versions(rows), readings, keep=("updated_at",), **enrich_options)
+    latest = latest_versions(rows, columns=["collision_id", "updated_at", "crash_date",
+                                            "latitude", "longitude"])
+    enriched = enrich(latest, readings, keep=("updated_at",), **enrich_options)
     table.upsert(enriched.select(*ENRICHED_COLUMNS, "updated_at"))
     if commit:
         table.commit(run, high_water=high)

@@ -9,7 +9,7 @@ same. The stream checkpoint lives beside the table, under the session's checkpoi
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,10 +44,14 @@ def read_feed(spark: SparkSession, path: str, schema, max_files_per_trigger: int
 
 def run_upserts(feed: DataFrame, table: KeyedTable,
                 transform: Callable[[DataFrame], DataFrame] | None = None,
-                on_batch: Callable[[KeyedTable, int], None] | None = None) -> None:
-    """Drain ``feed`` (available-now trigger) into ``table``, one idempotent upsert per batch."""
+                on_batch: Callable[[KeyedTable, int], None] | None = None,
+                columns: Sequence[str] | None = None) -> None:
+    """Drain ``feed`` (available-now trigger) into ``table``, one idempotent upsert per batch.
+
+    ``columns`` limits the per-batch reduction to the columns ``transform`` needs.
+    """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_versions(batch)
+        latest = latest_versions(batch, columns=columns)
         table.upsert(transform(latest) if transform else latest)
         if on_batch:
             on_batch(table, batch_id)
@@ -101,5 +105,6 @@ def stream_enriched(spark: SparkSession, feed_path: str, schema, readings: DataF
         return out.select(*ENRICHED_COLUMNS, "updated_at")
 
     run_upserts(read_feed(spark, feed_path, schema, max_files_per_trigger), table,
-                transform=enrich_batch)
+                transform=enrich_batch,
+                columns=["collision_id", "updated_at", "crash_date", "latitude", "longitude"])
     return table.read().select(*ENRICHED_COLUMNS)
