@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from crashwx.operators.versions import latest_versions
+from crashwx.sources.workspace import fresh_work_path
 
 BUCKET = "__bucket"
 
@@ -28,6 +29,13 @@ COMMIT_SCHEMA = StructType([
 ])
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder this table made itself during the current upsert."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -36,12 +44,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class KeyedTable:
-    """Parquet table at ``path`` holding one row per ``key``: the row with the greatest ``order``."""
+    """Parquet table at ``path`` holding one row per ``key``: the row with the greatest ``order``.
+
+    ``buckets`` is fixed for the life of a table; choose it so that one bucket holds a few GB.
+    Each rewritten bucket is written by ``files_per_bucket`` tasks, so no single task carries a
+    whole bucket.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: str = "collision_id",
-                 order: str = "updated_at", buckets: int = 64):
+                 order: str = "updated_at", buckets: int = 64, files_per_bucket: int = 4):
         self.spark, self.path, self.key, self.order, self.buckets = (
             spark, path.rstrip("/"), key, order, buckets)
+        self.files_per_bucket = files_per_bucket
         self.data_path = f"{self.path}/data"
         self.log_path = f"{self.path}/_commits"
 
@@ -63,10 +77,17 @@ class KeyedTable:
                        .where(F.col(BUCKET).isin(touched)).select(*cols, BUCKET))
             rows = current.unionByName(rows)
         merged = latest_versions(rows, self.key, self.order, [*cols, BUCKET])
-        merged = merged.checkpoint(eager=True)
-        (merged.repartition(BUCKET).write.mode("overwrite")
+        # Stage the merged buckets before replacing them: the merge reads the very files the
+        # write replaces, so its lineage must end at a written copy.
+        stage = fresh_work_path(self.spark, "upsert-stage")
+        merged.write.parquet(stage)
+        merged = self.spark.read.parquet(stage)
+        spread_key = F.pmod(F.xxhash64(F.col(self.key), F.lit("file")),
+                            F.lit(self.files_per_bucket))
+        (merged.repartition(BUCKET, spread_key).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
          .parquet(self.data_path))
+        _delete(self.spark, stage)
 
     def commits(self) -> DataFrame:
         if not _exists(self.spark, self.log_path):
