@@ -70,25 +70,74 @@ def stream_current_state(spark: SparkSession, feed_path: str, schema, table_path
     return table.read()
 
 
+COUNT_DELTA_SCHEMA = "crash_date date, delta long"
+LATEST_STATE_SCHEMA = "updated_at timestamp, crash_date date"
+
+
+def _latest_date_changes(key, batches, state):
+    """Per collision: keep its newest (updated_at, crash_date) in the stream state and emit the
+    count changes a newer version causes (-1 on the old day, +1 on the new one)."""
+    import pandas as pd
+
+    old = state.get if state.exists else None
+    best = old
+    for pdf in batches:
+        if len(pdf) == 0:
+            continue
+        top = pdf.loc[pdf["updated_at"].idxmax()]
+        cand = (top["updated_at"], top["crash_date"])
+        if best is None or cand[0] > best[0]:
+            best = cand
+    if best is None or best == old:
+        return
+    state.update((best[0], best[1]))
+    rows = []
+    if old is not None and old[1] is not None and not pd.isna(old[1]):
+        rows.append((old[1], -1))
+    if best[1] is not None and not pd.isna(best[1]):
+        rows.append((best[1], 1))
+    if rows:
+        yield pd.DataFrame(rows, columns=["crash_date", "delta"])
+
+
 def stream_daily_counts(spark: SparkSession, feed_path: str, schema, table_path: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Collisions per crash day of their latest versions, refreshed after every micro-batch.
-
-    A revision that moves a collision to another day moves its count, because counts are
-    derived from the current state rather than accumulated from raw records. Each batch writes
-    a counts snapshot named by its batch id, so a replayed batch overwrites its own snapshot.
+    """Collisions per crash day of their latest versions, corrected as records arrive.
+
+    Each collision's newest version lives in the stream's state store (keyed by collision, so
+    it scales with the number of collisions, not with the feed). A newer version emits a -1 for
+    the day it leaves and a +1 for the day it joins; late, older versions emit nothing. Every
+    micro-batch adds its summed changes to the previous counts snapshot (one row per day) and
+    writes snapshot ``batch=<id>``, so a replayed batch rewrites the same snapshot from the
+    same predecessor and nothing is counted twice.
     """
-    table = KeyedTable(spark, table_path)
-    counts_root = f"{table.path}/_daily_counts"
+    from pyspark.sql.streaming.state import GroupStateTimeout
 
-    def refresh(t: KeyedTable, batch_id: int) -> None:
-        counts = (t.read().where(F.col("crash_date").isNotNull()).groupBy("crash_date")
-                  .agg(F.count_distinct("collision_id").alias("crashes")))
-        counts.write.mode("overwrite").parquet(f"{counts_root}/batch={batch_id:012d}")
+    root = table_path.rstrip("/")
+    counts_root = f"{root}/daily_counts"
+    feed = read_feed(spark, feed_path, schema, max_files_per_trigger).select(
+        "collision_id", "updated_at", "crash_date")
+    deltas = feed.groupBy("collision_id").applyInPandasWithState(
+        _latest_date_changes, COUNT_DELTA_SCHEMA, LATEST_STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
 
-    run_upserts(read_feed(spark, feed_path, schema, max_files_per_trigger), table,
-                on_batch=refresh)
-    last = (spark.read.parquet(counts_root).agg(F.max("batch")).first()[0])
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        change = batch.groupBy("crash_date").agg(F.sum("delta").alias("delta"))
+        if batch_id > 0:
+            prev = spark.read.parquet(f"{counts_root}/batch={batch_id - 1:012d}")
+        else:
+            prev = spark.createDataFrame([], "crash_date date, crashes long")
+        merged = (prev.join(change, "crash_date", "full_outer")
+                  .select("crash_date", (F.coalesce("crashes", F.lit(0))
+                                         + F.coalesce("delta", F.lit(0))).alias("crashes"))
+                  .where(F.col("crashes") != 0))
+        merged.write.mode("overwrite").parquet(f"{counts_root}/batch={batch_id:012d}")
+
+    query = (deltas.writeStream.foreachBatch(apply).outputMode("append")
+             .option("checkpointLocation", f"{root}/_stream_checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    last = spark.read.parquet(counts_root).agg(F.max("batch")).first()[0]
     return spark.read.parquet(f"{counts_root}/batch={int(last):012d}")
 
 

@@ -88,3 +88,44 @@ def test_crash_counts_regression_matches_least_squares(spark, sf_dir):
     for t, b in zip(terms, beta):
         assert abs(got[t]["coefficient"] - b) <= 1e-6 * max(1.0, abs(b)), t
         assert got[t]["n_days"] == len(samples)
+
+
+def _feed_in_parts(spark, folder, feed, parts):
+    """Write the stored crash records into ``parts`` files, in stored order."""
+    import pyarrow.parquet as pq
+    table = pq.read_table(f"{folder}/crashes.parquet")
+    step = -(-table.num_rows // parts)
+    paths = []
+    for i in range(parts):
+        path = f"{feed}/part-{i:03d}.parquet"
+        pq.write_table(table.slice(i * step, step), path)
+        paths.append(path)
+    return paths
+
+
+def test_streams_restart_from_their_checkpoints(spark, scratch):
+    """Two runs over a growing feed, several micro-batches each, end at the batch result."""
+    import os
+    import shutil
+    from crashwx.streaming.crash_stream import stream_current_state, stream_daily_counts
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    staged, feed = f"{scratch}/staged", f"{scratch}/feed"
+    os.makedirs(staged)
+    os.makedirs(feed)
+    parts = _feed_in_parts(spark, folder, staged, 4)
+    schema = tables.crashes(spark, folder).schema
+    for p in parts[:2]:
+        shutil.copy(p, feed)
+    stream_daily_counts(spark, feed, schema, f"{scratch}/counts", max_files_per_trigger=1)
+    stream_current_state(spark, feed, schema, f"{scratch}/state", max_files_per_trigger=1)
+    for p in parts[2:]:
+        shutil.copy(p, feed)
+    counts = stream_daily_counts(spark, feed, schema, f"{scratch}/counts",
+                                 max_files_per_trigger=1)
+    state = stream_current_state(spark, feed, schema, f"{scratch}/state",
+                                 max_files_per_trigger=1)
+    expected = duck(folder, f"""SELECT crash_date, count(*) AS crashes
+                                FROM ({LATEST_CRASH_VERSIONS_SQL})
+                                WHERE crash_date IS NOT NULL GROUP BY 1""")
+    assert_same(counts.select("crash_date", "crashes").toPandas(), expected)
+    assert_same(state.toPandas(), duck(folder, LATEST_CRASH_VERSIONS_SQL))
