@@ -11,6 +11,7 @@ from crashwx.functions.geo import in_box
 from crashwx.functions.nulls import nan_to_null
 from crashwx.jobs.common import cleaned, qualified
 from crashwx.operators.crash_records import match_input
+from crashwx.operators.groups import sort_by_date
 from crashwx.operators.sizing import materialize, spread
 from crashwx.operators.spatial import (candidate_pairs, day_candidates, entry_at, hoisted_point,
                                        materialize_days, nearest_of, nearest_station, scored)
@@ -55,8 +56,7 @@ def nearest_station_match(spark: SparkSession, folder: str,
     earlier output; the written file is read back as the result.
     """
     path = output or fresh_work_path(spark, "match_file")
-    ordered = nearest_matches(spark, folder).orderBy(F.asc_nulls_last("crash_date"),
-                                                     "collision_id")
+    ordered = sort_by_date(nearest_matches(spark, folder), "crash_date", "collision_id")
     write_csv(ordered, path)
     return (spark.read.option("header", True).option("escape", '"')
             .schema(MATCH_SCHEMA).csv(path))

@@ -58,3 +58,8 @@ def qualified_readings(readings: DataFrame, threshold: float = QUALIFY_THRESHOLD
     """The readings of stations complete enough to serve as weather sources, unchanged."""
     report = station_completeness(readings, key, required)
     return keep_stations(readings, qualified_stations(report, threshold), key)
+
+
+def complete_rows(df: DataFrame, required: Sequence[str] = REQUIRED) -> DataFrame:
+    """Rows in which every ``required`` column is neither NULL nor NaN."""
+    return df.where(all_present(required))

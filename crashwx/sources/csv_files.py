@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from crashwx.schema import MISSING_TOKENS, TEXT_CODES
+from crashwx.operators.groups import union_all
 from crashwx.sources.batch_lines import output_name
 
 CORRUPT = "_corrupt_record"
@@ -73,7 +74,28 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
             v = F.when(~F.col(h).isin(*MISSING_TOKENS), F.col(h))
             cols.append((v if h in TEXT_CODES else v.try_cast("double")).alias(output_name(h)))
         frames.append(raw.select(*cols, CORRUPT))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    return union_all(frames)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """One CSV file (or a folder of files sharing one header) with a header row.
+
+    Quoted fields may hold commas, a doubled quote is one quote, and empty, ``NA`` and ``NULL``
+    are missing in every column. Without a ``schema`` types are inferred after the missing
+    tokens are removed, so a numeric column with ``NA`` stays numeric.
+    """
+    reader = spark.read.option("header", True).option("escape", '"')
+    if schema is not None:
+        raw = reader.schema(StructType([StructField(f.name, StringType())
+                                        for f in schema.fields])).csv(path)
+        return raw.select(*[F.when(~F.col(f.name).isin(*MISSING_TOKENS), F.col(f.name))
+                            .try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    raw = reader.option("inferSchema", False).csv(path)
+    cleaned = raw.select(*[F.when(~F.col(c).isin(*MISSING_TOKENS), F.col(c)).alias(c)
+                           for c in raw.columns])
+    # One pass decides every column: numeric when no present value fails to parse.
+    fails = cleaned.agg(*[F.count_if(F.col(c).isNotNull() & F.col(c).try_cast("double").isNull())
+                          .alias(f"c{i}") for i, c in enumerate(cleaned.columns)]).first()
+    numeric = [c for i, c in enumerate(cleaned.columns) if fails[f"c{i}"] == 0]
+    return cleaned.select(*[F.col(c).try_cast("double").alias(c) if c in numeric else F.col(c)
+                            for c in cleaned.columns])

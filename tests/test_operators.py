@@ -158,3 +158,55 @@ def test_prepared_readings_keep_only_complete_enough_stations(spark):
     assert {r[0] for r in prepared.select("station_name").distinct().collect()} == names
     expected = conformed.where(F.col("station_name").isin(*names))
     assert prepared.exceptAll(expected).count() == 0 and expected.exceptAll(prepared).count() == 0
+
+
+def test_argmin_skips_missing_and_breaks_ties_by_label(spark):
+    from crashwx.operators.groups import argmin
+    df = spark.createDataFrame([(1, "b", 2.0), (1, "a", 2.0), (1, "c", float("nan")),
+                                (2, "x", None), (3, "z", 5.0), (3, "y", 1.0)],
+                               "k int, name string, d double")
+    got = {r["k"]: r["name"] for r in argmin(df, ["k"], "name", "d").collect()}
+    assert got == {1: "a", 3: "y"}
+
+
+def test_union_all_aligns_by_name(spark):
+    from crashwx.operators.groups import union_all
+    a = spark.createDataFrame([(1, 2.0)], "k int, x double")
+    b = spark.createDataFrame([(1, 3.0)], "k int, y double")
+    out = union_all([a, b, a])
+    assert out.columns == ["k", "x", "y"] and out.count() == 3
+    with pytest.raises(ValueError):
+        union_all([])
+
+
+def test_date_text_formats_and_strict_mode(spark):
+    from crashwx.functions.dates import parse_date_text
+    df = spark.createDataFrame([("2020-03-04",), ("2020-03-04 00:00:00.0000000",), ("03/04/2020",),
+                                ("3/4/2020",), (None,), ("junk",)], "t string")
+    got = [r[0] for r in df.select(parse_date_text("t")).collect()]
+    assert [str(d) for d in got[:4]] == ["2020-03-04"] * 4 and got[4] is None and got[5] is None
+    with pytest.raises(Exception):
+        df.select(parse_date_text("t", strict=True)).collect()
+    ok = df.where("t <> 'junk'").select(parse_date_text("t", strict=True)).collect()
+    assert len(ok) == 4
+
+
+def test_read_single_csv_with_missing_tokens(spark, scratch):
+    from crashwx.sources.csv_files import read_csv
+    # Made-up file: quoting with a doubled quote, and three spellings of a missing number.
+    with open(f"{scratch}/w.csv", "w", encoding="utf-8-sig") as f:
+        f.write('NAME,PRCP\n"A, ""B""",1.5\nC,\nD,NA\nE,NULL\n')
+    df = read_csv(spark, f"{scratch}/w.csv")
+    assert df.columns == ["NAME", "PRCP"]
+    assert dict(df.dtypes)["PRCP"] == "double"
+    assert sorted((r[0], r[1]) for r in df.collect()) == [
+        ('A, "B"', 1.5), ("C", None), ("D", None), ("E", None)]
+
+
+def test_complete_rows_drop_nan_and_null(spark):
+    from crashwx.operators.quality import complete_rows
+    df = spark.createDataFrame([(1.0, 1.0, 1.0, 1.0), (float("nan"), 1.0, 1.0, 1.0),
+                                (1.0, None, 1.0, 1.0)],
+                               "precipitation double, snowfall double, max_temp double, "
+                               "min_temp double")
+    assert complete_rows(df).count() == 1
