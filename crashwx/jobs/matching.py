@@ -14,7 +14,7 @@ from crashwx.operators.crash_records import match_input
 from crashwx.operators.groups import sort_by_date
 from crashwx.operators.sizing import materialize, spread
 from crashwx.operators.spatial import (candidate_pairs, day_candidates, entry_at, hoisted_point,
-                                       materialize_days, nearest_of, nearest_station, scored)
+                                       materialize_days, nearest_station, scored, with_nearest)
 from crashwx.operators.spatial_grid import approx_nearest
 from crashwx.operators.update import latest_assignments
 from crashwx.schema import FIFTEEN_MILES_KM, MEASURES
@@ -174,8 +174,9 @@ def audit_station_assignments(spark: SparkSession, folder: str) -> DataFrame:
     df = crashes.join(days.for_join().withColumnRenamed("day", "__day"),
                       F.col("crash_date") == F.col("__day"), "left")
     matchable = F.col("crash_date").isNotNull() & in_box("latitude", "longitude")
-    df = hoisted_point(df, "latitude", "longitude")
-    nearest = F.when(matchable, nearest_of(F.col("stations")))["name"]
+    df = with_nearest(hoisted_point(df, "latitude", "longitude"), F.col("stations"), "__best",
+                      matchable)
+    nearest = F.col("__best.name")
     reported = F.coalesce(F.exists(F.col("stations"),
                                    lambda s: s["name"] == F.col("__assigned")), F.lit(False))
     df = df.withColumn("nearest_station", nearest)

@@ -57,25 +57,48 @@ def hoisted_point(df: DataFrame, lat: str, lon: str) -> DataFrame:
                            "__clat": F.cos(F.radians(lat))})
 
 
+def _haversine_term(s: Column) -> Column:
+    """``sin²(Δφ/2) + cos φ1 · cos φ2 · sin²(Δλ/2)`` from the hoisted event point to entry ``s``."""
+    return (F.pow(F.sin((s["rlat"] - F.col("__rlat")) / 2), 2)
+            + F.col("__clat") * s["clat"] * F.pow(F.sin((s["rlon"] - F.col("__rlon")) / 2), 2))
+
+
+def _km(term: Column) -> Column:
+    clamped = F.when(term > 1.0, F.lit(1.0)).otherwise(term)
+    return F.lit(EARTH_RADIUS_KM) * 2 * F.asin(F.sqrt(clamped))
+
+
 def scored(stations: Column) -> Column:
     """Every candidate as ``struct(distance_km, name, idx)`` from the hoisted event point.
 
     ``radius * 2 * asin(sqrt(sin²(Δφ/2) + cos φ1 · cos φ2 · sin²(Δλ/2)))`` in the same
     operation order as :func:`crashwx.functions.geo.haversine_km`, so distances are identical.
     """
-    def one(s: Column, i: Column) -> Column:
-        a = (F.pow(F.sin((s["rlat"] - F.col("__rlat")) / 2), 2)
-             + F.col("__clat") * s["clat"] * F.pow(F.sin((s["rlon"] - F.col("__rlon")) / 2), 2))
-        a = F.when(a > 1.0, F.lit(1.0)).otherwise(a)
-        d = F.lit(EARTH_RADIUS_KM) * 2 * F.asin(F.sqrt(a))
-        return F.struct(d.alias("distance_km"), s["name"].alias("name"), i.alias("idx"))
-    return F.transform(stations, one)
+    return F.transform(stations, lambda s, i: F.struct(
+        _km(_haversine_term(s)).alias("distance_km"), s["name"].alias("name"), i.alias("idx")))
 
 
-def nearest_of(stations: Column) -> Column:
-    """The nearest candidate as ``struct(distance_km, name, idx)`` (ties to the smaller name,
-    then the earlier entry); NULL when there is none. Needs :func:`hoisted_point` columns."""
-    return F.array_min(scored(stations))
+def nearest_term(stations: Column) -> Column:
+    """The nearest candidate as ``struct(term, name, idx)``, ranked by the haversine term,
+    which orders candidates exactly as the distance does (ties to the smaller name, then the
+    earlier entry); NULL when there is none. Needs :func:`hoisted_point` columns."""
+    return F.array_min(F.transform(stations, lambda s, i: F.struct(
+        _haversine_term(s).alias("term"), s["name"].alias("name"), i.alias("idx"))))
+
+
+def with_nearest(df: DataFrame, stations: Column, out: str,
+                 when: Column | None = None) -> DataFrame:
+    """Adds ``out`` = ``struct(distance_km, name, idx)`` of the nearest entry of ``stations``.
+
+    The scan over the candidates runs once per row (staged in its own column) and only the
+    winner's term is turned into km.
+    """
+    term = nearest_term(stations)
+    df = df.withColumn("__nt", term if when is None else F.when(when, term))
+    best = F.col("__nt")
+    return df.withColumn(out, F.when(best.isNotNull(), F.struct(
+        _km(best["term"]).alias("distance_km"), best["name"].alias("name"),
+        best["idx"].alias("idx")))).drop("__nt")
 
 
 def entry_at(stations: Column, best: Column) -> Column:
@@ -98,8 +121,7 @@ def nearest_station(events: DataFrame, days: Materialized | DataFrame,
     eligible = F.col(date).isNotNull() & F.col(lat).isNotNull() & F.col(lon).isNotNull()
     if box is not None:
         eligible = eligible & in_box(lat, lon, box)
-    joined = hoisted_point(joined, lat, lon)
-    joined = joined.withColumn("__best", F.when(eligible, nearest_of(F.col("stations"))))
+    joined = with_nearest(hoisted_point(joined, lat, lon), F.col("stations"), "__best", eligible)
     best = F.col("__best")
     picked = entry_at(F.col("stations"), best)
     result = F.when(best.isNotNull(), F.struct(best["distance_km"].alias("distance_km"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashwx.operators.sizing import materialize, spread
-from crashwx.operators.spatial import MAX_BROADCAST_CANDIDATES, hoisted_point, nearest_of
+from crashwx.operators.spatial import MAX_BROADCAST_CANDIDATES, hoisted_point, with_nearest
 from crashwx.schema import EARTH_RADIUS_KM
 
 _SPAN = 1_000_000  # cell-key stride: longitude cell indices stay far below this
@@ -70,12 +70,12 @@ def approx_nearest(events: DataFrame, readings: DataFrame, cell_deg: float = 0.1
     block = F.flatten(F.array(*[
         F.coalesce(F.try_element_at(F.col("cells"), _cell_key(la, lo, cell_deg, di, dj)), empty)
         for di in (-1, 0, 1) for dj in (-1, 0, 1)]))
-    joined = hoisted_point(joined, lat, lon).withColumn("__near", nearest_of(block))
+    usable = F.col("stations").isNotNull() & la.isNotNull() & lo.isNotNull()
+    joined = with_nearest(hoisted_point(joined, lat, lon), block, "__near", usable)
     near = F.col("__near")
     final = near.isNotNull() & (near["distance_km"] <= block_bound_km(la, cell_deg)
                                 + F.lit(tolerance_km))
-    full = nearest_of(F.col("stations"))
-    result = F.when(F.col("stations").isNotNull() & la.isNotNull() & lo.isNotNull(),
-                    F.when(final, near).otherwise(full))
-    return joined.withColumn(out, result).drop("__day", "cells", "stations", "__near", "__rlat",
-                                               "__rlon", "__clat")
+    joined = with_nearest(joined, F.col("stations"), "__full", usable & ~final)
+    result = F.when(final, near).otherwise(F.col("__full"))
+    return joined.withColumn(out, result).drop("__day", "cells", "stations", "__near", "__full",
+                                               "__rlat", "__rlon", "__clat")

@@ -26,7 +26,7 @@ from crashwx.operators.quality import qualified_readings
 from crashwx.operators.scopes import fill_scope
 from crashwx.operators.sizing import Materialized, spread
 from crashwx.operators.spatial import (MAX_BROADCAST_CANDIDATES, day_candidates, entry_at,
-                                       hoisted_point, materialize_days, nearest_of)
+                                       hoisted_point, materialize_days, with_nearest)
 from crashwx.operators.update import latest_assignments
 from crashwx.schema import (ENRICHED_COLUMNS, MEASURES, QUALIFY_THRESHOLD, REQUIRED,
                             SOURCE_DAILY_MEAN, SOURCE_DEFAULT, SOURCE_NONE, SOURCE_STATION,
@@ -97,8 +97,8 @@ def enrich(crashes: DataFrame, readings: DataFrame, *, preset: str = "zero_fill"
         days = weather_days(readings, preset, threshold, max_broadcast=max_broadcast)
     df = _attach_days(crashes, days)
     matchable = (F.col("crash_date").isNotNull() & in_box("latitude", "longitude", box))
-    df = hoisted_point(df, "latitude", "longitude")
-    df = df.withColumn("__best", F.when(matchable, nearest_of(F.col("stations"))))
+    df = with_nearest(hoisted_point(df, "latitude", "longitude"), F.col("stations"), "__best",
+                      matchable)
     station = entry_at(F.col("stations"), F.col("__best"))
     mean_rule = F.col("latitude").isNull()
     if preset == "zero_fill":
