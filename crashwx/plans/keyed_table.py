@@ -36,6 +36,11 @@ def _delete(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the (possibly distributed) file system."""
+    return _exists(spark, path)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -65,10 +70,26 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.data_path).drop(BUCKET)
 
+    def _bucket(self):
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets))
+
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """The stored rows for the keys of ``rows``, reading only the buckets they hash to.
+
+        The touched bucket numbers (at most ``buckets`` small integers) are collected so that
+        the read is pruned to those partitions.
+        """
+        if not self.exists():
+            return self.spark.createDataFrame([], rows.select(*rows.columns).schema)
+        touched = sorted(r[0] for r in rows.select(self._bucket().alias("b")).distinct().collect())
+        stored = self.spark.read.parquet(self.data_path).where(F.col(BUCKET).isin(touched))
+        keys = rows.select(self.key).distinct()
+        return stored.join(keys, self.key, "left_semi").drop(BUCKET)
+
     def upsert(self, rows: DataFrame) -> None:
         """Merge ``rows`` into the table; a row replaces the stored one only if it is newer."""
         cols = rows.columns
-        rows = rows.withColumn(BUCKET, F.pmod(F.xxhash64(self.key), F.lit(self.buckets)))
+        rows = rows.withColumn(BUCKET, self._bucket())
         if self.exists():
             touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
             if not touched:

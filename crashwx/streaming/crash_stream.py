@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from crashwx.operators.versions import latest_versions
 from crashwx.plans.enrich import enrich, weather_days
-from crashwx.plans.keyed_table import KeyedTable
+from crashwx.plans.keyed_table import KeyedTable, path_exists
 from crashwx.schema import ENRICHED_COLUMNS, QUALIFY_THRESHOLD
 
 
@@ -70,70 +70,50 @@ def stream_current_state(spark: SparkSession, feed_path: str, schema, table_path
     return table.read()
 
 
-COUNT_DELTA_SCHEMA = "crash_date date, delta long"
-LATEST_STATE_SCHEMA = "updated_at timestamp, crash_date date"
-
-
-def _latest_date_changes(key, batches, state):
-    """Per collision: keep its newest (updated_at, crash_date) in the stream state and emit the
-    count changes a newer version causes (-1 on the old day, +1 on the new one)."""
-    import pandas as pd
-
-    old = state.get if state.exists else None
-    best = old
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        top = pdf.loc[pdf["updated_at"].idxmax()]
-        cand = (top["updated_at"], top["crash_date"])
-        if best is None or cand[0] > best[0]:
-            best = cand
-    if best is None or best == old:
-        return
-    state.update((best[0], best[1]))
-    rows = []
-    if old is not None and old[1] is not None and not pd.isna(old[1]):
-        rows.append((old[1], -1))
-    if best[1] is not None and not pd.isna(best[1]):
-        rows.append((best[1], 1))
-    if rows:
-        yield pd.DataFrame(rows, columns=["crash_date", "delta"])
-
-
 def stream_daily_counts(spark: SparkSession, feed_path: str, schema, table_path: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Collisions per crash day of their latest versions, corrected as records arrive.
 
-    Each collision's newest version lives in the stream's state store (keyed by collision, so
-    it scales with the number of collisions, not with the feed). A newer version emits a -1 for
-    the day it leaves and a +1 for the day it joins; late, older versions emit nothing. Every
-    micro-batch adds its summed changes to the previous counts snapshot (one row per day) and
-    writes snapshot ``batch=<id>``, so a replayed batch rewrites the same snapshot from the
-    same predecessor and nothing is counted twice.
+    Each micro-batch reduces its records to the newest version per collision, looks up the
+    stored version of just those collisions (only their hash buckets are read), and turns every
+    newer version into a -1 on the day it leaves and a +1 on the day it joins; late, older
+    versions change nothing. The summed changes are added to the previous counts snapshot (one
+    row per day) and written as snapshot ``batch=<id>`` before the state is updated. A replayed
+    batch finds its finished snapshot and only redoes the (idempotent) state update, so nothing
+    is counted twice.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     root = table_path.rstrip("/")
+    state = KeyedTable(spark, f"{root}/state")
     counts_root = f"{root}/daily_counts"
-    feed = read_feed(spark, feed_path, schema, max_files_per_trigger).select(
-        "collision_id", "updated_at", "crash_date")
-    deltas = feed.groupBy("collision_id").applyInPandasWithState(
-        _latest_date_changes, COUNT_DELTA_SCHEMA, LATEST_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        change = batch.groupBy("crash_date").agg(F.sum("delta").alias("delta"))
-        if batch_id > 0:
-            prev = spark.read.parquet(f"{counts_root}/batch={batch_id - 1:012d}")
-        else:
-            prev = spark.createDataFrame([], "crash_date date, crashes long")
-        merged = (prev.join(change, "crash_date", "full_outer")
-                  .select("crash_date", (F.coalesce("crashes", F.lit(0))
-                                         + F.coalesce("delta", F.lit(0))).alias("crashes"))
-                  .where(F.col("crashes") != 0))
-        merged.write.mode("overwrite").parquet(f"{counts_root}/batch={batch_id:012d}")
-
-    query = (deltas.writeStream.foreachBatch(apply).outputMode("append")
+        latest = latest_versions(batch, columns=["collision_id", "updated_at", "crash_date"])
+        snapshot = f"{counts_root}/batch={batch_id:012d}"
+        if not path_exists(spark, f"{snapshot}/_SUCCESS"):
+            stored = state.lookup(latest).select(
+                "collision_id", F.col("updated_at").alias("__old_at"),
+                F.col("crash_date").alias("__old_date"))
+            moved = (latest.join(stored, "collision_id", "left")
+                     .where(F.col("__old_at").isNull() | (F.col("updated_at") > F.col("__old_at"))))
+            changes = moved.select(F.inline(F.array(
+                F.struct(F.col("__old_date").alias("crash_date"),
+                         F.when(F.col("__old_at").isNotNull(), F.lit(-1)).alias("delta")),
+                F.struct(F.col("crash_date").alias("crash_date"), F.lit(1).alias("delta")))))
+            delta = (changes.where(F.col("crash_date").isNotNull() & F.col("delta").isNotNull())
+                     .groupBy("crash_date").agg(F.sum("delta").alias("delta")))
+            if batch_id > 0:
+                prev = spark.read.parquet(f"{counts_root}/batch={batch_id - 1:012d}")
+            else:
+                prev = spark.createDataFrame([], "crash_date date, crashes long")
+            merged = (prev.join(delta, "crash_date", "full_outer")
+                      .select("crash_date", (F.coalesce("crashes", F.lit(0))
+                                             + F.coalesce("delta", F.lit(0))).alias("crashes"))
+                      .where(F.col("crashes") != 0))
+            merged.write.mode("overwrite").parquet(snapshot)
+        state.upsert(latest)
+
+    query = (read_feed(spark, feed_path, schema, max_files_per_trigger).writeStream
+             .foreachBatch(apply)
              .option("checkpointLocation", f"{root}/_stream_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
