@@ -210,3 +210,26 @@ def test_complete_rows_drop_nan_and_null(spark):
                                "precipitation double, snowfall double, max_temp double, "
                                "min_temp double")
     assert complete_rows(df).count() == 1
+
+
+def test_match_file_is_ordered_by_date_with_missing_dates_last(spark, sf_dir, scratch):
+    import csv
+    import glob
+    out = f"{scratch}/match"
+    matching.nearest_station_match(spark, sf_dir, output=out)
+    dates = []
+    for part in sorted(glob.glob(f"{out}/part-*.csv")):
+        with open(part, newline="", encoding="utf-8") as f:
+            dates += [r["crash_date"] for r in csv.DictReader(f)]
+    present = [d for d in dates if d]
+    assert present == sorted(present)
+    assert all(d == "" for d in dates[len(present):])
+    assert len(dates) == tables.crashes(spark, sf_dir).where(
+        in_box("latitude", "longitude")).count()
+
+
+def test_qualified_stations_rank_best_first(spark, sf_dir):
+    rows = stations.qualified_stations(spark, sf_dir).orderBy("rank").collect()
+    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+    keys = [(-r["completeness"], r["station_name"]) for r in rows]
+    assert keys == sorted(keys) and all(r["completeness"] >= 0.9 for r in rows)
