@@ -37,12 +37,15 @@ def station_days_table(spark: SparkSession, folder: str):
     return materialize_days(day_candidates(qualified(spark, folder)))
 
 
-def nearest_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """Every crash row inside the box with its nearest same-day qualified station and distance."""
+def nearest_matches(spark: SparkSession, folder: str, matched_only: bool = False) -> DataFrame:
+    """Every crash row inside the box with its nearest same-day qualified station and distance.
+
+    ``matched_only`` keeps only rows that get a station.
+    """
     crashes = tables.crashes(spark, folder).where(in_box("latitude", "longitude"))
     matched = nearest_station(crashes.select("collision_id", "crash_date", "latitude",
                                              "longitude"),
-                              station_days_table(spark, folder))
+                              station_days_table(spark, folder), matched_only=matched_only)
     return matched.select("collision_id", "crash_date", "latitude", "longitude",
                           F.col("nearest.name").alias("closest_station"),
                           F.col("nearest.distance_km").alias("distance_km"))
@@ -107,7 +110,7 @@ def nearest_station_per_measure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _matched(spark: SparkSession, folder: str) -> DataFrame:
-    return nearest_matches(spark, folder).where(F.col("closest_station").isNotNull())
+    return nearest_matches(spark, folder, matched_only=True)
 
 
 def station_match_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,3 +207,47 @@ def assignment_orphans(spark: SparkSession, folder: str) -> DataFrame:
                      "unknown_station"))
     return (df.withColumn("problem", problem).where(F.col("problem").isNotNull())
             .select("collision_id", "closest_station", "matched_at", "problem"))
+
+
+def fallback_station_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Matchable crashes whose nearest qualified station did not report on the crash day.
+
+    A station's home position is its position on its last reported day. For every dated crash
+    inside the box, the nearest home position over all qualified stations is compared with the
+    station actually used (the nearest one reporting that day); rows where they differ show
+    both, with the extra distance the same-day rule costs (NULL when no station reported).
+    """
+    q = qualified(spark, folder)
+    home = (q.groupBy("station_name")
+            .agg(F.max(F.struct("obs_date", "latitude", "longitude")).alias("__p"))
+            .select("station_name", F.col("__p.latitude").alias("latitude"),
+                    F.col("__p.longitude").alias("longitude"), F.lit(1).alias("__all")))
+    homes = materialize(day_candidates(home, day="__all").select(
+        F.col("stations").alias("homes"), F.lit(1).alias("__all")), MAX_BROADCAST_NAMES,
+        F.size("homes"))
+    crashes = spread(match_input(tables.crashes(spark, folder)))
+    # Every crash day gets the home list, including days on which no station reported.
+    crash_days = crashes.select(F.col("crash_date").alias("day")).distinct()
+    days = materialize_days(
+        crash_days.join(day_candidates(q), "day", "left").withColumn("__all", F.lit(1))
+        .join(homes.for_join(), "__all").drop("__all")
+        .withColumn("stations", F.coalesce("stations", F.array().cast(
+            day_candidates(q).schema["stations"].dataType))))
+    df = crashes.join(days.for_join().withColumnRenamed("day", "__day"),
+                      F.col("crash_date") == F.col("__day"), "left")
+    df = hoisted_point(df, "latitude", "longitude")
+    df = with_nearest(df, F.col("homes"), "__home")
+    df = with_nearest(df, F.col("stations"), "__used")
+    # Written before filtering: a filter on the two results would be pushed below them and
+    # repeat both candidate scans.
+    pairs = materialize(df.select("collision_id", "crash_date", "__home", "__used"),
+                        MAX_BROADCAST_NAMES).df
+    differs = F.col("__used").isNull() | (F.col("__used.name") != F.col("__home.name"))
+    return (pairs.where(F.col("__home").isNotNull() & differs)
+            .select("collision_id", "crash_date",
+                    F.col("__home.name").alias("nearest_station"),
+                    F.col("__home.distance_km").alias("nearest_km"),
+                    F.col("__used.name").alias("used_station"),
+                    F.col("__used.distance_km").alias("used_km"),
+                    (F.col("__used.distance_km") - F.col("__home.distance_km"))
+                    .alias("extra_km")))

@@ -637,3 +637,28 @@ QUERIES.update({
     "dedupe_station_days": DEDUPE_STATION_DAYS_SQL,
     "nearest_station_per_measure": NEAREST_STATION_PER_MEASURE_SQL,
 })
+
+FALLBACK_STATION_MATCHES_SQL = f"""
+WITH {_QUALIFIED},
+home AS (SELECT station_name, arg_max(latitude, (obs_date, latitude, longitude)) AS latitude,
+                arg_max(longitude, (obs_date, latitude, longitude)) AS longitude
+         FROM qualified GROUP BY station_name),
+cands AS (SELECT DISTINCT station_name, obs_date, latitude, longitude FROM qualified),
+rows_ AS (SELECT row_number() OVER () AS rid, c.* FROM crashes c
+          WHERE c.crash_date IS NOT NULL AND {_IN_BOX}),
+h AS (SELECT * FROM (
+        SELECT r.rid, s.station_name,
+               {_dist('r.latitude', 'r.longitude', 's.latitude', 's.longitude')} AS d,
+               row_number() OVER (PARTITION BY r.rid ORDER BY d, s.station_name) AS rn
+        FROM rows_ r CROSS JOIN home s) WHERE rn = 1),
+u AS (SELECT * FROM (
+        SELECT r.rid, s.station_name,
+               {_dist('r.latitude', 'r.longitude', 's.latitude', 's.longitude')} AS d,
+               row_number() OVER (PARTITION BY r.rid ORDER BY d, s.station_name) AS rn
+        FROM rows_ r JOIN cands s ON s.obs_date = r.crash_date) WHERE rn = 1)
+SELECT r.collision_id, r.crash_date, h.station_name AS nearest_station, h.d AS nearest_km,
+       u.station_name AS used_station, u.d AS used_km, u.d - h.d AS extra_km
+FROM rows_ r JOIN h USING (rid) LEFT JOIN u USING (rid)
+WHERE u.station_name IS NULL OR u.station_name <> h.station_name"""
+
+QUERIES["fallback_station_matches"] = FALLBACK_STATION_MATCHES_SQL

@@ -101,6 +101,11 @@ def with_nearest(df: DataFrame, stations: Column, out: str,
         best["idx"].alias("idx")))).drop("__nt")
 
 
+def has_candidates(stations: Column) -> Column:
+    """True when a day's candidate list is present and not empty; never NULL."""
+    return F.coalesce(F.size(stations) > 0, F.lit(False))
+
+
 def entry_at(stations: Column, best: Column) -> Column:
     """The full candidate entry chosen by ``best`` (a struct with ``idx``)."""
     return F.when(best.isNotNull(), F.element_at(stations, best["idx"] + 1))
@@ -109,11 +114,14 @@ def entry_at(stations: Column, best: Column) -> Column:
 def nearest_station(events: DataFrame, days: Materialized | DataFrame,
                     carry: Sequence[str] = (), date: str = "crash_date",
                     lat: str = "latitude", lon: str = "longitude",
-                    box: Box | None = STUDY_BOX, out: str = "nearest") -> DataFrame:
+                    box: Box | None = STUDY_BOX, out: str = "nearest",
+                    matched_only: bool = False) -> DataFrame:
     """Adds ``out`` = nearest same-day candidate struct (``distance_km``, ``name``, ``carry``).
 
     Only events with a date (and inside ``box`` when one is given) are matched; the others get
-    NULL. One output row per input row; duplicate events stay duplicated.
+    NULL. One output row per input row; duplicate events stay duplicated. ``matched_only``
+    keeps just the events that get a station, deciding that from the day's candidate list
+    before the scan (a filter on the result would be pushed below it and repeat the scan).
     """
     day_df = days.for_join() if isinstance(days, Materialized) else days
     joined = spread(events).join(day_df.withColumnRenamed("day", "__day"),
@@ -121,6 +129,8 @@ def nearest_station(events: DataFrame, days: Materialized | DataFrame,
     eligible = F.col(date).isNotNull() & F.col(lat).isNotNull() & F.col(lon).isNotNull()
     if box is not None:
         eligible = eligible & in_box(lat, lon, box)
+    if matched_only:
+        joined = joined.where(eligible & has_candidates(F.col("stations")))
     joined = with_nearest(hoisted_point(joined, lat, lon), F.col("stations"), "__best", eligible)
     best = F.col("__best")
     picked = entry_at(F.col("stations"), best)

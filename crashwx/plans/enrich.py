@@ -26,7 +26,8 @@ from crashwx.operators.quality import qualified_readings
 from crashwx.operators.scopes import fill_scope
 from crashwx.operators.sizing import Materialized, spread
 from crashwx.operators.spatial import (MAX_BROADCAST_CANDIDATES, day_candidates, entry_at,
-                                       hoisted_point, materialize_days, with_nearest)
+                                       has_candidates, hoisted_point, materialize_days,
+                                       with_nearest)
 from crashwx.operators.update import latest_assignments
 from crashwx.schema import (ENRICHED_COLUMNS, MEASURES, QUALIFY_THRESHOLD, REQUIRED,
                             SOURCE_DAILY_MEAN, SOURCE_DEFAULT, SOURCE_NONE, SOURCE_STATION,
@@ -55,9 +56,12 @@ def _attach_days(crashes: DataFrame, days: Materialized) -> DataFrame:
     return spread(crashes).join(day_df, F.col("crash_date") == F.col("__day"), "left").drop("__day")
 
 
-def _apply_rules(df: DataFrame, station: Column, station_name: Column, mean_rule: Column,
-                 window: DateWindow, box: Box, keep: Sequence[str]) -> DataFrame:
-    source = (F.when(station.isNotNull(), F.lit(SOURCE_STATION))
+def _apply_rules(df: DataFrame, station: Column, has_station: Column, station_name: Column,
+                 mean_rule: Column, window: DateWindow, box: Box,
+                 keep: Sequence[str]) -> DataFrame:
+    # ``has_station`` is decided from cheap columns, so that a later filter on the source does
+    # not repeat the candidate scan behind ``station``.
+    source = (F.when(has_station, F.lit(SOURCE_STATION))
               .when(mean_rule & F.col("means").isNotNull(), F.lit(SOURCE_DAILY_MEAN))
               .when(fill_scope(window=window, box=box), F.lit(SOURCE_DEFAULT))
               .otherwise(F.lit(SOURCE_NONE)))
@@ -103,7 +107,9 @@ def enrich(crashes: DataFrame, readings: DataFrame, *, preset: str = "zero_fill"
     mean_rule = F.col("latitude").isNull()
     if preset == "zero_fill":
         mean_rule = mean_rule & in_window("crash_date", window)
-    return _apply_rules(df, station, F.col("__station.name"), mean_rule, window, box, keep)
+    has_station = matchable & has_candidates(F.col("stations"))
+    return _apply_rules(df, station, has_station, F.col("__station.name"), mean_rule, window,
+                        box, keep)
 
 
 def enrich_with_assignments(crashes: DataFrame, readings: DataFrame, assignments: DataFrame,
@@ -127,7 +133,10 @@ def enrich_with_assignments(crashes: DataFrame, readings: DataFrame, assignments
     mean_rule = in_window("crash_date", window) & (
         F.col("latitude").isNull()
         | (in_box("latitude", "longitude", box) & F.col("__assigned").isNull()))
-    return _apply_rules(df, station, F.col("__assigned"), mean_rule, window, box, ())
+    has_station = F.coalesce(F.exists(F.col("stations"),
+                                      lambda s: s["name"] == F.col("__assigned")), F.lit(False))
+    return _apply_rules(df, station, has_station, F.col("__assigned"), mean_rule, window, box,
+                        ())
 
 
 def run_enrichment(spark: SparkSession, crashes_path: str, readings_path: str, output_path: str,
