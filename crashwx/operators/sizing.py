@@ -52,3 +52,15 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def stage(df: DataFrame, name: str = "staged") -> DataFrame:
+    """Write ``df`` under the checkpoint folder and return the stored copy.
+
+    For an expensive intermediate read by several later steps: it is computed once, and its
+    lineage ends at files that survive the loss of an executor.
+    """
+    spark = df.sparkSession
+    path = fresh_work_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

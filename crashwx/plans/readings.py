@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crashwx.functions.dates import parse_date_text
 from crashwx.operators.quality import qualified_readings
+from crashwx.operators.sizing import stage
 from crashwx.schema import MEASURES, QUALIFY_THRESHOLD, REQUIRED, SOURCE_CODES
 from crashwx.sources.batch_lines import output_name, parse_lines
 
@@ -26,5 +27,10 @@ def conform(parsed: DataFrame, codes: dict[str, str] = SOURCE_CODES) -> DataFram
 
 def prepare_readings(lines: DataFrame, threshold: float = QUALIFY_THRESHOLD,
                      required: Sequence[str] = REQUIRED) -> DataFrame:
-    """Parse every batch file, conform the rows, score stations and keep the qualified ones."""
-    return qualified_readings(conform(parse_lines(lines)), threshold, required)
+    """Parse every batch file, conform the rows, score stations and keep the qualified ones.
+
+    The conformed rows are staged once: scoring and the final selection both read them, and
+    parsing is the expensive part.
+    """
+    conformed = stage(conform(parse_lines(lines)), "conformed_readings")
+    return qualified_readings(conformed, threshold, required)
