@@ -4,25 +4,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashwx.functions.dates import parse_date_text
 from crashwx.operators.quality import qualified_readings
 from crashwx.operators.sizing import stage
-from crashwx.schema import MEASURES, QUALIFY_THRESHOLD, REQUIRED, SOURCE_CODES
+from crashwx.schema import MEASURES, QUALIFY_THRESHOLD, REQUIRED, SOURCE_CODES, TEXT_CODES
 from crashwx.sources.batch_lines import output_name, parse_lines
+from crashwx.sources.csv_files import CORRUPT, read_csv_folder
 
 CONFORMED_COLUMNS = ("batch_file", "line_no", "station_id", "station_name", "obs_date",
                      "latitude", "longitude", "elevation", *MEASURES)
 
 
 def conform(parsed: DataFrame, codes: dict[str, str] = SOURCE_CODES) -> DataFrame:
-    """Map parsed source-code columns to the reading schema and parse the date text."""
-    renamed = [F.col(output_name(code)).alias(name) for code, name in codes.items()]
-    return parsed.select("batch_file", "line_no", *renamed,
-                         parse_date_text("date_text").alias("obs_date")).select(
-        *CONFORMED_COLUMNS)
+    """Map parsed source-code columns to the reading schema and parse the date text.
+
+    A code missing from every input file gives a NULL column; ``batch_file`` and ``line_no``
+    are kept when present.
+    """
+    present = set(parsed.columns)
+
+    def source(code: str):
+        name = output_name(code)
+        return F.col(name) if name in present else F.lit(None).cast(
+            "string" if code in TEXT_CODES else "double")
+
+    renamed = [source(code).alias(name) for code, name in codes.items()]
+    keep = [c for c in ("batch_file", "line_no") if c in present]
+    out = parsed.select(*keep, *renamed, parse_date_text(source("DATE")).alias("obs_date"))
+    return out.select(*[c for c in CONFORMED_COLUMNS if c in out.columns])
 
 
 def prepare_readings(lines: DataFrame, threshold: float = QUALIFY_THRESHOLD,
@@ -34,3 +46,17 @@ def prepare_readings(lines: DataFrame, threshold: float = QUALIFY_THRESHOLD,
     """
     conformed = stage(conform(parse_lines(lines)), "conformed_readings")
     return qualified_readings(conformed, threshold, required)
+
+
+def prepare_readings_from_folder(spark: SparkSession, folder: str,
+                                 threshold: float = QUALIFY_THRESHOLD,
+                                 required: Sequence[str] = REQUIRED) -> DataFrame:
+    """The same preparation over a folder of CSV files read directly, each under its header.
+
+    Rows Spark cannot parse under their file's header are left out (see
+    :func:`crashwx.sources.csv_files.read_csv_folder` to inspect them).
+    """
+    rows = read_csv_folder(spark, folder)
+    good = rows.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    conformed = stage(conform(good), "conformed_readings")
+    return qualified_readings(conformed, threshold, required)

@@ -52,9 +52,11 @@ def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """All top-level CSV files of ``folder`` stacked by column name.
 
-    Columns are the header codes in lower case (``DATE`` as ``date_text``); ``STATION``,
-    ``NAME`` and ``DATE`` stay text and every other code is a double. Empty, ``NA`` and
-    ``NULL`` are missing. A folder without CSV files is an error.
+    Columns are ``batch_file`` (the file's name), the header codes in lower case (``DATE`` as
+    ``date_text``; ``STATION``, ``NAME`` and ``DATE`` stay text and every other code is a
+    double) and ``_corrupt_record`` (the raw line of a row Spark could not parse under its
+    header, else NULL). Empty, ``NA`` and ``NULL`` are missing. A folder without CSV files is an
+    error.
     """
     files = list_batch_files(spark, folder)
     if not files:
@@ -73,7 +75,8 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
         for h in header:
             v = F.when(~F.col(h).isin(*MISSING_TOKENS), F.col(h))
             cols.append((v if h in TEXT_CODES else v.try_cast("double")).alias(output_name(h)))
-        frames.append(raw.select(*cols, CORRUPT))
+        frames.append(raw.select(F.col("_metadata.file_name").alias("batch_file"), *cols,
+                                 CORRUPT))
     return union_all(frames)
 
 

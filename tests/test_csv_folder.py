@@ -24,7 +24,7 @@ def test_headers_align_by_name_and_extras_are_ignored(spark, scratch):
     os.makedirs(os.path.join(scratch, "archive"))
     _write(os.path.join(scratch, "archive", "a.csv"), "STATION\nS9\n")
     df = read_csv_folder(spark, scratch)
-    assert set(df.columns) == {"station", "name", "prcp", "tmax", "_corrupt_record"}
+    assert set(df.columns) == {"batch_file", "station", "name", "prcp", "tmax", "_corrupt_record"}
     rows = sorted((r["station"], r["name"], r["prcp"], r["tmax"]) for r in df.collect())
     assert rows == [("S1", "A, \"B\"", None, None), ("S1", "X", 0.5, None),
                     ("S1", "X", 0.5, None), ("S2", None, 1.25, None)]
@@ -43,3 +43,28 @@ def test_written_csv_reads_back(spark, scratch):
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
     with pytest.raises(ValueError):
         write_csv(back.where(F.lit(True)), f"{scratch}/out")
+
+
+def test_folder_preparation_matches_the_line_table_preparation(spark, scratch):
+    """Writing the stored batch lines out as files and preparing the folder gives the same
+    readings as preparing the line table."""
+    from collections import defaultdict
+
+    from crashwx.plans.readings import prepare_readings, prepare_readings_from_folder
+    from crashwx.sources import tables
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    lines = tables.weather_batch_lines(spark, folder)
+    files = defaultdict(dict)
+    for r in lines.collect():
+        files[r["batch_file"]][r["line_no"]] = r["line"]
+    for name, content in files.items():
+        path = os.path.join(scratch, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(content[i] for i in sorted(content)) + "\n")
+    from_lines = prepare_readings(lines).drop("batch_file", "line_no")
+    from_files = prepare_readings_from_folder(spark, scratch).drop("batch_file")
+    # Truncated lines that Spark still reads as short rows are the only allowed difference.
+    extra = from_files.exceptAll(from_lines)
+    assert from_lines.exceptAll(from_files).count() == 0
+    assert extra.count() <= 0.01 * from_lines.count()
