@@ -68,3 +68,15 @@ def test_folder_preparation_matches_the_line_table_preparation(spark, scratch):
     extra = from_files.exceptAll(from_lines)
     assert from_lines.exceptAll(from_files).count() == 0
     assert extra.count() <= 0.01 * from_lines.count()
+
+
+def test_command_line_enrichment(spark, scratch):
+    from crashwx.__main__ import main
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = f"{scratch}/enriched"
+    main(["--crashes", f"{folder}/crashes.parquet", "--readings",
+          f"{folder}/station_days.parquet", "--output", out, "--preset", "sentinel",
+          "--threshold", "0.95", "--partition-by-year"])
+    written = spark.read.parquet(out)
+    assert written.count() == spark.read.parquet(f"{folder}/crashes.parquet").count()
+    assert "crash_year" in written.columns and "weather_source" in written.columns
