@@ -1,6 +1,6 @@
 """Command line: enrich stored crashes with station weather.
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/ckpt -m crashwx \\
+    python -m crashwx \\
         --crashes s3://bucket/crashes --readings s3://bucket/station_days \\
         --output s3://bucket/enriched [--preset sentinel] [--threshold 0.95] \\
         [--after 2012-12-31 --before 2024-01-01] [--box 40 41 -74.5 -73] \\
