@@ -129,3 +129,22 @@ def test_streams_restart_from_their_checkpoints(spark, scratch):
                                 WHERE crash_date IS NOT NULL GROUP BY 1""")
     assert_same(counts.select("crash_date", "crashes").toPandas(), expected)
     assert_same(state.toPandas(), duck(folder, LATEST_CRASH_VERSIONS_SQL))
+
+
+def test_latest_version_is_one_whole_tied_row_on_odd_rows(spark):
+    """Where a collision's newest versions tie on publication time, the result is one of
+    them, whole; never a mix of two rows and never an older version."""
+    import os
+    from crashwx.jobs import crash_records
+    from tests.compare import rows
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
+        return
+    got = crash_records.latest_crash_versions(spark, folder).toPandas()
+    tied = duck(folder, """
+        SELECT c.* FROM crashes c JOIN (SELECT collision_id, max(updated_at) AS mu
+                                        FROM crashes GROUP BY 1) m
+          ON c.collision_id = m.collision_id AND c.updated_at = m.mu""")
+    allowed = set(rows(tied))
+    assert len(got) == tied["collision_id"].nunique()
+    assert all(r in allowed for r in rows(got))
