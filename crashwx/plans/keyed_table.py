@@ -87,12 +87,19 @@ class KeyedTable:
         return stored.join(keys, self.key, "left_semi").drop(BUCKET)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Merge ``rows`` into the table; a row replaces the stored one only if it is newer."""
+        """Merge ``rows`` into the table; a row replaces the stored one only if it is newer.
+
+        The incoming rows are written once first, so an expensive input (an enrichment, a
+        stream batch) is computed a single time for both the bucket list and the merge.
+        """
         cols = rows.columns
-        rows = rows.withColumn(BUCKET, self._bucket())
+        incoming = fresh_work_path(self.spark, "upsert-input")
+        rows.withColumn(BUCKET, self._bucket()).write.parquet(incoming)
+        rows = self.spark.read.parquet(incoming)
         if self.exists():
             touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
             if not touched:
+                _delete(self.spark, incoming)
                 return
             current = (self.spark.read.parquet(self.data_path)
                        .where(F.col(BUCKET).isin(touched)).select(*cols, BUCKET))
@@ -109,6 +116,7 @@ class KeyedTable:
          .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
          .parquet(self.data_path))
         _delete(self.spark, stage)
+        _delete(self.spark, incoming)
 
     def commits(self) -> DataFrame:
         if not _exists(self.spark, self.log_path):
