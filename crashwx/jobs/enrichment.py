@@ -10,7 +10,7 @@ from crashwx.jobs.common import cleaned, latest_crashes, qualified
 from crashwx.jobs.crash_records import reporting_days
 from crashwx.operators.impute import mean_columns
 from crashwx.operators.sizing import materialize
-from crashwx.plans.enrich import enrich, run_enrichment
+from crashwx.plans.enrich import enrich, run_enrichment, weather_days
 from crashwx.plans.incremental import (enrich_increment, merge_daily_batches, publish_days,
                                        read_enriched)
 from crashwx.plans.keyed_table import KeyedTable
@@ -130,13 +130,14 @@ def incremental_enrichment_restart(spark: SparkSession, folder: str,
     records = tables.crashes(spark, folder)
     readings = tables.station_days(spark, folder)
     t = KeyedTable(spark, table or fresh_work_path(spark, "enriched_incremental"))
+    days = weather_days(readings)
     cuts = _split_points(records, runs)
     for i, cut in enumerate(cuts):
-        enrich_increment(t, records, readings, upto=cut, commit=(i != 1))
+        enrich_increment(t, records, readings, upto=cut, commit=(i != 1), days=days)
         if i == 1:
-            enrich_increment(t, records, readings, upto=cut)
-    enrich_increment(t, records, readings)
-    enrich_increment(t, records, readings)
+            enrich_increment(t, records, readings, upto=cut, days=days)
+    enrich_increment(t, records, readings, days=days)
+    enrich_increment(t, records, readings, days=days)
     return read_enriched(t)
 
 
