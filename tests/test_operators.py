@@ -233,3 +233,24 @@ def test_qualified_stations_rank_best_first(spark, sf_dir):
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
     keys = [(-r["completeness"], r["station_name"]) for r in rows]
     assert keys == sorted(keys) and all(r["completeness"] >= 0.9 for r in rows)
+
+
+@pytest.mark.parametrize("job", ["same_day_candidates", "approx_nearest_station",
+                                 "nearest_station_per_measure", "audit_station_assignments"])
+def test_matching_jobs_broadcast_the_day_table(spark, sf_dir, job):
+    """Crash rows stay where they are scanned: the small day table is broadcast, no pairs are
+    formed by a cartesian product and no row goes through Python."""
+    df = getattr(matching, job)(spark, sf_dir)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("job", ["impute_daily_means", "crash_scope_flags",
+                                 "needed_weather_dates"])
+def test_day_level_jobs_broadcast_the_day_list(spark, sf_dir, job):
+    from crashwx.jobs import crash_records, enrichment
+    fn = getattr(enrichment, job, None) or getattr(crash_records, job)
+    plan = fn(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
