@@ -13,7 +13,7 @@ from crashwx.operators.sizing import materialize
 from crashwx.plans.enrich import enrich, run_enrichment, weather_days
 from crashwx.plans.incremental import (enrich_increment, merge_daily_batches, publish_days,
                                        read_enriched)
-from crashwx.plans.keyed_table import KeyedTable
+from crashwx.plans.keyed_table import KeyedTable, suggested_buckets
 from crashwx.schema import CRASH_COLUMNS, ENRICHED_COLUMNS, MEASURES, STUDY_WINDOW
 from crashwx.sources import tables
 from crashwx.sources.sinks import write_table
@@ -129,7 +129,8 @@ def incremental_enrichment_restart(spark: SparkSession, folder: str,
     """
     records = tables.crashes(spark, folder)
     readings = tables.station_days(spark, folder)
-    t = KeyedTable(spark, table or fresh_work_path(spark, "enriched_incremental"))
+    t = KeyedTable(spark, table or fresh_work_path(spark, "enriched_incremental"),
+                   buckets=suggested_buckets(spark, table_path(folder, "crashes")))
     days = weather_days(readings)
     cuts = _split_points(records, runs)
     for i, cut in enumerate(cuts):
@@ -149,7 +150,8 @@ def merge_crash_updates_incremental(spark: SparkSession, folder: str,
     restart or a rerun skips them.
     """
     records = tables.crashes(spark, folder)
-    t = KeyedTable(spark, table or fresh_work_path(spark, "crashes_current"))
+    t = KeyedTable(spark, table or fresh_work_path(spark, "crashes_current"),
+                   buckets=suggested_buckets(spark, table_path(folder, "crashes")))
     days = publish_days(spark, records)
     step = max(1, -(-len(days) // runs))
     for start in range(0, len(days), step):

@@ -36,6 +36,17 @@ def _delete(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def suggested_buckets(spark: SparkSession, source_path: str,
+                      target_bytes: int = 2 * 1024 ** 3, minimum: int = 8,
+                      maximum: int = 65536) -> int:
+    """A bucket count giving about ``target_bytes`` of the source per bucket (stored size)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(source_path)
+    size = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(
+        p).getLength()
+    return max(minimum, min(maximum, -(-int(size) // target_bytes)))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the (possibly distributed) file system."""
     return _exists(spark, path)
@@ -57,7 +68,7 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str = "collision_id",
-                 order: str = "updated_at", buckets: int = 64, files_per_bucket: int = 4):
+                 order: str = "updated_at", buckets: int = 64, files_per_bucket: int = 2):
         self.spark, self.path, self.key, self.order, self.buckets = (
             spark, path.rstrip("/"), key, order, buckets)
         self.files_per_bucket = files_per_bucket

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from crashwx.operators.versions import latest_versions
 from crashwx.plans.enrich import enrich, weather_days
-from crashwx.plans.keyed_table import KeyedTable, path_exists
+from crashwx.plans.keyed_table import KeyedTable, path_exists, suggested_buckets
 from crashwx.schema import ENRICHED_COLUMNS, QUALIFY_THRESHOLD
 
 
@@ -62,10 +62,14 @@ def run_upserts(feed: DataFrame, table: KeyedTable,
     query.awaitTermination()
 
 
+def _table(spark: SparkSession, path: str, feed_path: str) -> KeyedTable:
+    return KeyedTable(spark, path, buckets=suggested_buckets(spark, feed_path))
+
+
 def stream_current_state(spark: SparkSession, feed_path: str, schema, table_path: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Current state of every crash, maintained from the stream; returns the table."""
-    table = KeyedTable(spark, table_path)
+    table = _table(spark, table_path, feed_path)
     run_upserts(read_feed(spark, feed_path, schema, max_files_per_trigger), table)
     return table.read()
 
@@ -83,7 +87,7 @@ def stream_daily_counts(spark: SparkSession, feed_path: str, schema, table_path:
     is counted twice.
     """
     root = table_path.rstrip("/")
-    state = KeyedTable(spark, f"{root}/state")
+    state = _table(spark, f"{root}/state", feed_path)
     counts_root = f"{root}/daily_counts"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -125,7 +129,7 @@ def stream_enriched(spark: SparkSession, feed_path: str, schema, readings: DataF
                     table_path: str, max_files_per_trigger: int | None = None,
                     **enrich_options) -> DataFrame:
     """Enriched current state of every crash, upserted as records are published."""
-    table = KeyedTable(spark, table_path)
+    table = _table(spark, table_path, feed_path)
     days = weather_days(readings, enrich_options.get("preset", "zero_fill"),
                         enrich_options.get("threshold", QUALIFY_THRESHOLD))
 
