@@ -13,8 +13,9 @@ from crashwx.jobs.common import cleaned, qualified
 from crashwx.operators.crash_records import match_input
 from crashwx.operators.groups import sort_by_date
 from crashwx.operators.sizing import materialize, spread
-from crashwx.operators.spatial import (candidate_pairs, day_candidates, entry_at, hoisted_point,
-                                       materialize_days, nearest_station, scored, with_nearest)
+from crashwx.operators.spatial import (candidate_pairs, candidate_terms, day_candidates,
+                                       entry_at, hoisted_point, materialize_days,
+                                       nearest_station, term_km, with_nearest)
 from crashwx.operators.spatial_grid import approx_nearest
 from crashwx.operators.update import latest_assignments
 from crashwx.schema import FIFTEEN_MILES_KM, MEASURES
@@ -89,12 +90,13 @@ def nearest_station_per_measure(spark: SparkSession, folder: str) -> DataFrame:
         "collision_id", "crash_date", "latitude", "longitude")
     df = spread(crashes).join(days.for_join().withColumnRenamed("day", "__day"),
                               F.col("crash_date") == F.col("__day"), "left")
-    df = hoisted_point(df, "latitude", "longitude").withColumn("__scored",
-                                                               scored(F.col("stations")))
+    # Candidates are ranked by the haversine term; only each measure's winner becomes km.
+    df = hoisted_point(df, "latitude", "longitude").withColumn(
+        "__terms", candidate_terms(F.col("stations")))
     stations = F.col("stations")
 
     def per_measure(m: str):
-        having = F.filter(F.col("__scored"),
+        having = F.filter(F.col("__terms"),
                           lambda x: F.element_at(stations, x["idx"] + 1)[m].isNotNull())
         return F.array_min(having).alias(m)
 
@@ -104,7 +106,7 @@ def nearest_station_per_measure(spark: SparkSession, folder: str) -> DataFrame:
         best = F.col(m)
         return F.struct(F.lit(m).alias("measure"), best["name"].alias("station_name"),
                         entry_at(stations, best)[m].alias("value"),
-                        best["distance_km"].alias("distance_km"))
+                        term_km(best["term"]).alias("distance_km"))
 
     return df.select("collision_id", F.inline(F.array(*[row(m) for m in MEASURES])))
 

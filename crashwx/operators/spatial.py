@@ -78,6 +78,18 @@ def scored(stations: Column) -> Column:
         _km(_haversine_term(s)).alias("distance_km"), s["name"].alias("name"), i.alias("idx")))
 
 
+def candidate_terms(stations: Column) -> Column:
+    """Every candidate as ``struct(term, name, idx)``: the haversine term, which orders
+    candidates exactly as their distance does. Needs :func:`hoisted_point` columns."""
+    return F.transform(stations, lambda s, i: F.struct(
+        _haversine_term(s).alias("term"), s["name"].alias("name"), i.alias("idx")))
+
+
+def term_km(term: Column) -> Column:
+    """Great-circle km from a haversine term."""
+    return _km(term)
+
+
 def nearest_term(stations: Column) -> Column:
     """The nearest candidate as ``struct(term, name, idx)``, ranked by the haversine term,
     which orders candidates exactly as the distance does (ties to the smaller name, then the
