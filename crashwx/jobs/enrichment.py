@@ -21,7 +21,7 @@ from crashwx.sources.tables import table_path
 from crashwx.sources.workspace import fresh_work_path
 
 # Day tables (one row per day) up to this many rows are broadcast.
-MAX_BROADCAST_DAYS = 5_000_000
+MAX_BROADCAST_DAYS = 1_000_000
 
 
 def enrich_crashes_zero_fill(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from crashwx.sources import tables
 WITH_WEATHER = (SOURCE_STATION, SOURCE_DAILY_MEAN)
 RATIO_CONDITIONS = ("precipitation", "snowfall", "fog", "thunder", "sleet", "high_winds")
 REGRESSION_TERMS = ("precipitation", "snowfall", "avg_temp", "fog", "thunder")
-MAX_BROADCAST_DAYS = 5_000_000
+MAX_BROADCAST_DAYS = 1_000_000
 
 
 def _enriched(spark, folder):

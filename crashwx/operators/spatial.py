@@ -19,8 +19,9 @@ from crashwx.functions.geo import in_box
 from crashwx.operators.sizing import Materialized, materialize, spread
 from crashwx.schema import EARTH_RADIUS_KM, STUDY_BOX, Box
 
-# Day tables with up to this many candidate entries in all are broadcast.
-MAX_BROADCAST_CANDIDATES = 2_000_000
+# Day tables with up to this many candidate entries in all are broadcast: with the 14 measures
+# carried an entry takes about 250 bytes in memory, so the limit keeps a broadcast near 125 MB.
+MAX_BROADCAST_CANDIDATES = 500_000
 
 
 def day_candidates(readings: DataFrame, carry: Sequence[str] = (), name: str = "station_name",

@@ -30,7 +30,7 @@ _DECIMAL = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)$"
 _BOM = "﻿"
 
 # Header files up to this many are broadcast to the data lines.
-MAX_BROADCAST_FILES = 1_000_000
+MAX_BROADCAST_FILES = 200_000
 
 
 def is_batch_file(path: Column) -> Column:
