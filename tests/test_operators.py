@@ -254,3 +254,13 @@ def test_day_level_jobs_broadcast_the_day_list(spark, sf_dir, job):
     fn = getattr(enrichment, job, None) or getattr(crash_records, job)
     plan = fn(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_enrichment_without_broadcast_gives_the_same_rows(spark):
+    """Past the broadcast limit the day table is joined with a shuffle; results are unchanged."""
+    from tests.compare import assert_same
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    crashes, readings = tables.crashes(spark, folder), tables.station_days(spark, folder)
+    small = enrich(crashes, readings).toPandas()
+    shuffled = enrich(crashes, readings, max_broadcast=0)
+    assert_same(shuffled.toPandas(), small)
