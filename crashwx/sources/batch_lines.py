@@ -60,13 +60,19 @@ def batch_headers(lines: DataFrame) -> DataFrame:
 
 
 def _checked(lines: DataFrame, codes: Sequence[str] = BATCH_CODES) -> DataFrame:
-    """Data lines of batch files with their header, fields and ``reason`` (NULL when good).
+    """Data lines of batch files with their header, fields and ``reason`` (NULL when good)."""
+    data = lines.where(is_batch_file(F.col("batch_file")) & (F.col("line_no") > 1))
+    return check_lines(data, batch_headers(lines), codes)
+
+
+def check_lines(data: DataFrame, heads: DataFrame,
+                codes: Sequence[str] = BATCH_CODES) -> DataFrame:
+    """Check data lines (``batch_file``, ``line_no``, ``line``) against their file's header.
 
     Everything that depends only on the header (the position of each code, which positions
     must hold numbers) is computed once per file on the small header table; each line then
-    needs one tokenisation and direct array lookups.
+    needs one tokenisation and direct array lookups. Empty lines are skipped.
     """
-    heads = batch_headers(lines)
     numeric = F.transform(F.col("columns"), lambda c: ~c.isin(*TEXT_CODES))
     heads = heads.select(
         F.col("batch_file").alias("__file"), "columns", "has_bom",
@@ -74,8 +80,7 @@ def _checked(lines: DataFrame, codes: Sequence[str] = BATCH_CODES) -> DataFrame:
         *[F.array_position(F.col("columns"), F.lit(c)).cast("int").alias(f"__pos_{i}")
           for i, c in enumerate(codes)])
     headers = materialize(heads, MAX_BROADCAST_FILES)
-    data = spread(lines.where(is_batch_file(F.col("batch_file")) & (F.col("line_no") > 1)
-                              & (F.col("line") != "")))
+    data = spread(data.where(F.col("line") != ""))
     df = data.join(headers.for_join(), F.col("batch_file") == F.col("__file"), "inner")
     df = df.withColumn("fields", F.transform(split_fields(F.col("line")), unquote))
     numeric_bad = F.exists(
@@ -98,9 +103,15 @@ def output_name(code: str) -> str:
     return "date_text" if code == "DATE" else code.lower()
 
 
-def parse_lines(lines: DataFrame, codes: Sequence[str] = BATCH_CODES) -> DataFrame:
-    """One typed row per well-formed data line; text codes stay strings, others are doubles."""
-    good = _checked(lines, codes).where(F.col("reason").isNull())
+def parse_lines(lines: DataFrame, codes: Sequence[str] = BATCH_CODES,
+                checked: DataFrame | None = None) -> DataFrame:
+    """One typed row per well-formed data line; text codes stay strings, others are doubles.
+
+    ``checked`` takes lines already checked by :func:`check_lines` (as for files read
+    directly); otherwise ``lines`` is a table of file lines.
+    """
+    checked = checked if checked is not None else _checked(lines, codes)
+    good = checked.where(F.col("reason").isNull())
     cols = []
     for code in codes:
         v = _value(codes, code)
@@ -108,9 +119,10 @@ def parse_lines(lines: DataFrame, codes: Sequence[str] = BATCH_CODES) -> DataFra
     return good.select("batch_file", "line_no", *cols)
 
 
-def bad_lines(lines: DataFrame) -> DataFrame:
+def bad_lines(lines: DataFrame, checked: DataFrame | None = None) -> DataFrame:
     """Malformed data lines with the first reason that applies and the original text."""
-    return (_checked(lines).where(F.col("reason").isNotNull())
+    checked = checked if checked is not None else _checked(lines)
+    return (checked.where(F.col("reason").isNotNull())
             .select("batch_file", "line_no", "reason", "line"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from crashwx.schema import MISSING_TOKENS, TEXT_CODES
 from crashwx.operators.groups import union_all
-from crashwx.sources.batch_lines import output_name
+from crashwx.sources.batch_lines import check_lines, output_name
 
 CORRUPT = "_corrupt_record"
 
@@ -75,8 +75,8 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
         for h in header:
             v = F.when(~F.col(h).isin(*MISSING_TOKENS), F.col(h))
             cols.append((v if h in TEXT_CODES else v.try_cast("double")).alias(output_name(h)))
-        frames.append(raw.select(F.col("_metadata.file_name").alias("batch_file"), *cols,
-                                 CORRUPT))
+        name = F.url_decode(F.col("_metadata.file_name")).alias("batch_file")
+        frames.append(raw.select(name, *cols, CORRUPT))
     return union_all(frames)
 
 
@@ -102,3 +102,38 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     numeric = [c for i, c in enumerate(cleaned.columns) if fails[f"c{i}"] == 0]
     return cleaned.select(*[F.col(c).try_cast("double").alias(c) if c in numeric else F.col(c)
                             for c in cleaned.columns])
+
+
+def landing_lines(spark: SparkSession, folder: str):
+    """The data lines of the folder's CSV files checked against each file's header.
+
+    Lines are read with Spark's distributed text reader (files split across tasks as usual);
+    a file's header line is recognised by its text, and line numbers are not known (NULL).
+    Feed the result to :func:`crashwx.sources.batch_lines.parse_lines` or ``bad_lines`` as
+    ``checked`` to get typed rows or the malformed lines with their reason.
+    """
+    files = list_batch_files(spark, folder)
+    if not files:
+        raise ValueError(f"no CSV file in {folder!r}")
+    heads = spark.createDataFrame(
+        [(f.rsplit("/", 1)[-1], list(read_header(spark, f)), _first_line(spark, f))
+         for f in files], "batch_file string, columns array<string>, header string")
+    text = (spark.read.text(files)
+            .select(F.url_decode(F.col("_metadata.file_name")).alias("batch_file"),
+                    F.regexp_replace("value", "^﻿", "").alias("line")))
+    data = (text.join(F.broadcast(heads.select("batch_file", "header")), "batch_file")
+            .where(F.col("line") != F.col("header"))
+            .select("batch_file", F.lit(None).cast("int").alias("line_no"), "line"))
+    return check_lines(data, heads.select("batch_file", "columns",
+                                          F.lit(False).alias("has_bom")))
+
+
+def _first_line(spark: SparkSession, path: str) -> str:
+    p, fs = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return (reader.readLine() or "").removeprefix("﻿")
+    finally:
+        stream.close()

@@ -80,3 +80,29 @@ def test_command_line_enrichment(spark, scratch):
     written = spark.read.parquet(out)
     assert written.count() == spark.read.parquet(f"{folder}/crashes.parquet").count()
     assert "crash_year" in written.columns and "weather_source" in written.columns
+
+
+def test_folder_lines_parse_and_quarantine_like_the_line_table(spark, scratch):
+    """Files written from the stored lines give the same good rows and the same bad lines."""
+    from collections import defaultdict
+
+    from crashwx.sources import tables
+    from crashwx.sources.batch_lines import bad_lines, parse_lines
+    from crashwx.sources.csv_files import landing_lines
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    lines = tables.weather_batch_lines(spark, folder)
+    files = defaultdict(dict)
+    for r in lines.collect():
+        files[r["batch_file"]][r["line_no"]] = r["line"]
+    for name, content in files.items():
+        path = os.path.join(scratch, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(content[i] for i in sorted(content)) + "\n")
+    checked = landing_lines(spark, scratch)
+    got = parse_lines(None, checked=checked).drop("line_no")
+    want = parse_lines(lines).drop("line_no")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    got_bad = bad_lines(None, checked=checked).drop("line_no")
+    want_bad = bad_lines(lines).drop("line_no")
+    assert got_bad.exceptAll(want_bad).count() == 0 and want_bad.exceptAll(got_bad).count() == 0
