@@ -139,7 +139,8 @@ def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.5, max_repea
               .withColumn("place", F.col("slot") % F.col("blocks")))
     # A source's last block is shorter and closes each pass; the others change their order.
     last = F.col("blocks") - 1
-    order = _permuted(F.least("place", last - 1), F.greatest(last, F.lit(1)), F.col("number") + F.col("round") * 1_000_003 + seed)
+    order = _permuted(F.greatest(F.least("place", last - 1), F.lit(0)), F.greatest(last, F.lit(1)),
+                      F.col("number") + F.col("round") * 1_000_003 + seed)
     filled = filled.select(
         "shard", "slot", "number", "round", F.when(F.col("place") == last, last).otherwise(order).alias("block"),
         F.least(F.lit(block_words), F.round("target").cast("long") - F.col("round") * F.col("source_size")
