@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashwx.llm import byte_bpe, mixing, near_duplicates, quality, repeated_text
+from crashwx.llm import (byte_bpe, language_id, mixing, near_duplicates, quality, repeated_text, sharding,
+                         vector_search)
 from crashwx.sources.tables import load_table
 
 #: Sources weigh 3, 1, 2, 3, 1, 2, ... in the order of their names.
 SOURCE_WEIGHTS = (3, 1, 2)
+SHARDS = tuple(f"shard-{i:04d}" for i in range(256))
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -62,3 +64,26 @@ def repeated_text_cuts(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(removed, F.lit(0)).alias("n_removed"),
         F.coalesce(F.size("spans"), F.lit(0)).cast("long").alias("n_spans"),
         F.sha2(repeated_text.without_spans(F.col("text"), F.col("spans")), 256).alias("kept_sha256"))
+
+
+def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """The output shard of every document, out of 256."""
+    docs = load_table(spark, folder, "documents").select("doc_id", "source", "n_chars")
+    return sharding.assign_shards(docs, SHARDS).select("doc_id", "source", "n_chars", "slot", "shard")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labelled two thirds that are not held out."""
+    def held_out(id_column: str) -> Column:
+        return F.crc32(F.col(id_column).cast("string").cast("binary")) % 3 == 1
+
+    docs = load_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = language_id.train(docs.filter(~held_out("doc_id")))
+    return language_id.predict(docs, model).select(
+        F.col("id").alias("doc_id"), held_out("id").alias("held_out"),
+        F.col("language").alias("lang_pred"), "score", "accepted")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest inner product."""
+    return vector_search.top_inner_products(load_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
