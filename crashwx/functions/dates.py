@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO day, optionally followed by a time of day that is dropped.
-_ISO_DAY = r"^(\d{4}-\d{2}-\d{2})(?:[ T].*)?$"
+_ISO_DAY = r"^(\d{4}-\d{2}-\d{2})(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?$"
 
 
 def parse_date_text(c: Column | str, strict: bool = False) -> Column:

@@ -28,16 +28,25 @@ def haversine_km(lat1: Column | str, lon1: Column | str, lat2: Column | str,
     return F.lit(radius_km) * 2 * F.asin(F.sqrt(a))
 
 
+def inside_box(lat: Column | str, lon: Column | str, box: Box = STUDY_BOX) -> Column:
+    """:func:`in_box` for filters: plain comparisons, which the file reader can apply (NULL fails)."""
+    lat, lon = _col(lat), _col(lon)
+    return ((lat > box.lat_min) & (lat < box.lat_max)
+            & (lon > box.lon_min) & (lon < box.lon_max))
+
+
+def inside_window(day: Column | str, window: DateWindow = STUDY_WINDOW) -> Column:
+    """:func:`in_window` for filters, as plain comparisons."""
+    day = _col(day)
+    return (day > F.lit(window.after)) & (day < F.lit(window.before))
+
+
 def in_box(lat: Column | str, lon: Column | str, box: Box = STUDY_BOX) -> Column:
     """True when the point lies strictly inside ``box``; never NULL (a NULL or NaN fails)."""
-    lat, lon = _col(lat), _col(lon)
-    inside = ((lat > box.lat_min) & (lat < box.lat_max)
-              & (lon > box.lon_min) & (lon < box.lon_max)
-              & ~F.isnan(lat) & ~F.isnan(lon))
-    return F.coalesce(inside, F.lit(False))
+    # NaN sorts above every number, so it fails the upper bounds.
+    return F.coalesce(inside_box(lat, lon, box), F.lit(False))
 
 
 def in_window(day: Column | str, window: DateWindow = STUDY_WINDOW) -> Column:
     """True when ``window.after < day < window.before``; never NULL."""
-    day = _col(day)
-    return F.coalesce((day > F.lit(window.after)) & (day < F.lit(window.before)), F.lit(False))
+    return F.coalesce(inside_window(day, window), F.lit(False))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, LongType, StringType, StructField,
                                StructType)
 
-from crashwx.functions.geo import in_box
+from crashwx.functions.geo import in_box, inside_box
 from crashwx.functions.nulls import nan_to_null
 from crashwx.jobs.common import cleaned, qualified
 from crashwx.operators.crash_records import match_input
@@ -43,7 +43,7 @@ def nearest_matches(spark: SparkSession, folder: str, matched_only: bool = False
 
     ``matched_only`` keeps only rows that get a station.
     """
-    crashes = tables.crashes(spark, folder).where(in_box("latitude", "longitude"))
+    crashes = tables.crashes(spark, folder).where(inside_box("latitude", "longitude"))
     matched = nearest_station(crashes.select("collision_id", "crash_date", "latitude",
                                              "longitude"),
                               station_days_table(spark, folder), matched_only=matched_only)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashwx.functions.geo import in_box
+from crashwx.functions.geo import inside_box
 from crashwx.jobs.common import cleaned, latest_crashes
 from crashwx.jobs.enrichment import enriched_latest
 from crashwx.operators import reports as rp
@@ -162,7 +162,7 @@ def hour_of_week_profile(spark: SparkSession, folder: str) -> DataFrame:
 def crash_heatmap_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Crashes per 0.01-degree grid cell and year inside the study box."""
     c = latest_crashes(spark, folder, "crash_date", "latitude", "longitude").where(
-        F.col("crash_date").isNotNull() & in_box("latitude", "longitude"))
+        F.col("crash_date").isNotNull() & inside_box("latitude", "longitude"))
     return (c.groupBy(F.year("crash_date").alias("year"),
                       F.floor(F.col("latitude") * 100).cast("int").alias("cell_lat"),
                       F.floor(F.col("longitude") * 100).cast("int").alias("cell_lon"))

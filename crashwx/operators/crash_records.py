@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashwx.functions.geo import in_box, in_window
+from crashwx.functions.geo import in_box, in_window, inside_box
 from crashwx.schema import STUDY_BOX, STUDY_WINDOW, Box, DateWindow
 
 # Validation outcomes, in the order they are tested.
@@ -34,8 +34,8 @@ def duplicate_report(crashes: DataFrame, key: str = "collision_id",
 
 
 def delay_seconds(date: str = "crash_date", ts: str = "updated_at") -> Column:
-    """Seconds from midnight UTC starting ``date`` to ``ts``, independent of the session zone."""
-    return F.unix_seconds(F.col(ts)) - F.unix_date(F.col(date)).cast("bigint") * 86400
+    """Seconds, with fractions, from midnight UTC starting ``date`` to ``ts``, in any session zone."""
+    return F.unix_micros(F.col(ts)) / 1_000_000 - F.unix_date(F.col(date)).cast("bigint") * 86400
 
 
 def lateness_by_month(crashes: DataFrame, late_days: int = 30) -> DataFrame:
@@ -63,5 +63,5 @@ def validation_status(box: Box = STUDY_BOX, window: DateWindow = STUDY_WINDOW) -
 def match_input(crashes: DataFrame, box: Box = STUDY_BOX) -> DataFrame:
     """Id, date and coordinates of crashes with a date and a location strictly inside ``box``."""
     return (crashes.where(F.col("crash_date").isNotNull()
-                          & in_box("latitude", "longitude", box))
+                          & inside_box("latitude", "longitude", box))
             .select("collision_id", "crash_date", "latitude", "longitude"))

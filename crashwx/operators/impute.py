@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashwx.functions.geo import in_window
+from crashwx.functions.geo import inside_window
 from crashwx.functions.nulls import nan_to_null
 from crashwx.schema import MEASURES, DateWindow
 
@@ -26,7 +26,7 @@ def daily_means(readings: DataFrame, window: DateWindow | None = None, day: str
     applied before the aggregation and reaches the scan).
     """
     if window is not None:
-        readings = readings.where(in_window(day, window))
+        readings = readings.where(inside_window(day, window))
     aggs = mean_columns(measures, skip_nan)
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))

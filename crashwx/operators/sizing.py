@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -48,6 +49,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A large input already arrives in many splits and is returned unchanged (no shuffle); a small
     file read as one split would otherwise leave all but one core idle.
     """
+    # Counting the partitions of an aggregated or joined input would run its shuffle, and the query
+    # would then run it again; such an input is spread by that shuffle already.
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    if re.search(r"\b(Aggregate|Join|Window|Sort|Repartition|Deduplicate|Distinct)\b", plan):
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df

@@ -162,6 +162,7 @@ def run_enrichment(spark: SparkSession, crashes_path: str, readings_path: str, o
     if partition_by_year:
         enriched = enriched.withColumn("crash_year", F.year("crash_date"))
         partition = ["crash_year"]
-    write_table(enriched, output_path, partition_by=partition)
+    write_table(enriched, output_path, partition_by=partition,
+                inputs=filter(None, (crashes_path, readings_path, assignments_path)))
     out = spark.read.parquet(output_path)
     return out.drop("crash_year") if partition_by_year else out

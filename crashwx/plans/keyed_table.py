@@ -1,17 +1,19 @@
 """A current-state table keyed by id, maintained by idempotent upserts.
 
-The table is partitioned into hash buckets of the key. An upsert reads only the buckets its
-rows touch, keeps the newest row per key (``max`` of ``struct(order, ...)``, so ties resolve the
-same way every time), cuts the lineage with a reliable checkpoint and replaces just those
-buckets (dynamic partition overwrite). Applying the same rows twice, or applying batches in any
-order, leaves the same table, so a run that died half-way can simply be repeated.
-
-A commit log beside the table records what each run applied (a high-water mark or batch
-names); a restart reads it to continue after the last committed run.
+The table is split into hash buckets of the key, a number fixed when it is created and stored with
+it. An upsert reads only the buckets its rows touch, keeps the newest row per key (on equal times the
+stored one) and writes those buckets to new folders. One small layout file then names the folder
+that is current for every bucket. A run that stops before that file is complete changes nothing, and
+one repeated after it changes nothing more.
+
+Replaced folders are removed if this object wrote them; others stay, unread, until the owner of the
+table clears them. A commit log beside the table records what each run applied (a high-water mark or
+batch names); a restart reads it to continue after the last committed run.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,8 @@ from crashwx.operators.versions import latest_versions
 from crashwx.sources.workspace import fresh_work_path
 
 BUCKET = "__bucket"
+VERSION = "__version"
+_STORED = "__stored"
 
 COMMIT_SCHEMA = StructType([
     StructField("run", LongType()), StructField("high_water", TimestampType()),
@@ -62,7 +66,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 class KeyedTable:
     """Parquet table at ``path`` holding one row per ``key``: the row with the greatest ``order``.
 
-    ``buckets`` is fixed for the life of a table; choose it so that one bucket holds a few GB.
+    ``buckets`` counts for a new table only, so that one bucket holds a few GB; an existing table keeps
+    the number it was created with.
     Each rewritten bucket is written by ``files_per_bucket`` tasks, so no single task carries a
     whole bucket.
     """
@@ -74,12 +79,36 @@ class KeyedTable:
         self.files_per_bucket = files_per_bucket
         self.data_path = f"{self.path}/data"
         self.log_path = f"{self.path}/_commits"
+        self.layout_path = f"{self.path}/_layout"
+        self._written: set[str] = set()
+        if self.exists():
+            self.buckets = self._layout().first()["buckets"]
+
+    def _layouts(self) -> list[str]:
+        """The complete layout files, oldest first."""
+        if not _exists(self.spark, self.layout_path):
+            return []
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.layout_path)
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = sorted(entry.getPath().getName() for entry in fs.listStatus(folder))
+        return [n for n in names if _exists(self.spark, f"{self.layout_path}/{n}/_SUCCESS")]
+
+    def _layout(self) -> DataFrame:
+        """Rows (bucket, version, buckets): the current folder of every bucket that has rows."""
+        return self.spark.read.parquet(f"{self.layout_path}/{self._layouts()[-1]}")
 
     def exists(self) -> bool:
-        return _exists(self.spark, self.data_path)
+        return bool(self._layouts())
+
+    def _stored(self, touched: Iterable[int] | None = None) -> DataFrame:
+        """Current rows with their bucket, of all buckets or of the ``touched`` ones."""
+        rows, layout = self.spark.read.parquet(self.data_path), self._layout()
+        if touched is not None:
+            rows, layout = rows.where(F.col(BUCKET).isin(touched)), layout.where(F.col(BUCKET).isin(touched))
+        return rows.join(F.broadcast(layout.select(BUCKET, VERSION)), [BUCKET, VERSION], "left_semi").drop(VERSION)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.data_path).drop(BUCKET)
+        return self._stored().drop(BUCKET)
 
     def _bucket(self):
         return F.pmod(F.xxhash64(self.key), F.lit(self.buckets))
@@ -93,9 +122,8 @@ class KeyedTable:
         if not self.exists():
             return self.spark.createDataFrame([], rows.select(*rows.columns).schema)
         touched = sorted(r[0] for r in rows.select(self._bucket().alias("b")).distinct().collect())
-        stored = self.spark.read.parquet(self.data_path).where(F.col(BUCKET).isin(touched))
         keys = rows.select(self.key).distinct()
-        return stored.join(keys, self.key, "left_semi").drop(BUCKET)
+        return self._stored(touched).join(keys, self.key, "left_semi").drop(BUCKET)
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge ``rows`` into the table; a row replaces the stored one only if it is newer.
@@ -105,30 +133,37 @@ class KeyedTable:
         """
         cols = rows.columns
         incoming = fresh_work_path(self.spark, "upsert-input")
-        rows.withColumn(BUCKET, self._bucket()).write.parquet(incoming)
-        rows = self.spark.read.parquet(incoming)
+        rows.withColumn(BUCKET, self._bucket().cast("int")).write.parquet(incoming)
+        rows = self.spark.read.parquet(incoming).withColumn(_STORED, F.lit(0))
+        touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
+        before = {}
         if self.exists():
-            touched = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
+            before = {r[BUCKET]: r[VERSION] for r in self._layout().collect()}
             if not touched:
                 _delete(self.spark, incoming)
                 return
-            current = (self.spark.read.parquet(self.data_path)
-                       .where(F.col(BUCKET).isin(touched)).select(*cols, BUCKET))
-            rows = current.unionByName(rows)
-        merged = latest_versions(rows, self.key, self.order, [*cols, BUCKET])
-        # Stage the merged buckets before replacing them: the merge reads the very files the
-        # write replaces, so its lineage must end at a written copy.
-        stage = fresh_work_path(self.spark, "upsert-stage")
-        merged.write.parquet(stage)
-        merged = self.spark.read.parquet(stage)
+            rows = self._stored(touched).select(*cols, BUCKET).withColumn(_STORED, F.lit(1)).unionByName(rows)
+        # Packed right after the time, the mark lets the stored row win a tie.
+        merged = latest_versions(rows, self.key, self.order, [_STORED, *cols, BUCKET]).drop(_STORED)
         spread_key = F.pmod(F.xxhash64(F.col(self.key), F.lit("file")),
                             F.lit(self.files_per_bucket))
-        (merged.repartition(BUCKET, spread_key).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
-         .parquet(self.data_path))
-        _delete(self.spark, stage)
+        version = f"v{uuid.uuid4().hex}"
+        (merged.repartition(BUCKET, spread_key).write.partitionBy(BUCKET)
+         .parquet(f"{self.data_path}/{VERSION}={version}"))
+        self._switch({**before, **dict.fromkeys(touched, version)})
+        for bucket in touched:
+            if before.get(bucket) in self._written:
+                _delete(self.spark, f"{self.data_path}/{VERSION}={before[bucket]}/{BUCKET}={bucket}")
+        self._written.add(version)
         _delete(self.spark, incoming)
 
+    def _switch(self, versions: dict[int, str]) -> None:
+        """Make ``versions`` (bucket to folder) current, by one file that counts once complete."""
+        rows = [(bucket, version, self.buckets) for bucket, version in sorted(versions.items())]
+        number = int(self._layouts()[-1].split("-")[0]) + 1 if self.exists() else 0
+        (self.spark.createDataFrame(rows, f"{BUCKET} int, {VERSION} string, buckets int").coalesce(1)
+         .write.parquet(f"{self.layout_path}/{number:012d}-{uuid.uuid4().hex}"))
+
     def commits(self) -> DataFrame:
         if not _exists(self.spark, self.log_path):
             return self.spark.createDataFrame([], COMMIT_SCHEMA)

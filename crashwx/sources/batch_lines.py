@@ -7,7 +7,7 @@ measured small; every data line is tokenised with a regular expression, checked,
 looked up by header name. Files never pass whole through one task or the driver.
 
 A field is either a double-quoted text (commas allowed, a doubled quote is one quote) or a run
-of characters without comma or quote. Empty, ``NA`` and ``NULL`` are missing.
+of characters without comma, in which every quote is closed. Empty, ``NA`` and ``NULL`` are missing.
 """
 
 from __future__ import annotations
@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 from crashwx.operators.sizing import materialize, spread
 from crashwx.schema import BATCH_CODES, MISSING_TOKENS, TEXT_CODES
 
-_FIELD = r'"(?:[^"]|"")*"|[^",]*'
+# A comma is put before each line, so that every field, an empty first one too, follows a comma. The
+# possessive quantifiers keep the matcher from recursing, however long a field is.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"(?=,|$)'
+_PLAIN = r'[^",]*+(?:"[^",]*+"[^",]*+)*+'
 # A whole line of well-formed fields.
-_WELL_FORMED = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
-# One field per match; group 1 is the raw field text.
-_TOKEN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+_WELL_FORMED = rf"^(?:,(?:{_QUOTED}|{_PLAIN}))*+$"
+# One field per match; group 1 is the raw field text. An unclosed quote runs to the next comma.
+_TOKEN = rf",({_QUOTED}|[^,]*+)"
 # A decimal number: optional sign, digits with an optional fraction, or a bare fraction.
 _DECIMAL = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)$"
 _BOM = "﻿"
@@ -40,7 +43,7 @@ def is_batch_file(path: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The raw (still quoted) fields of a CSV line."""
-    return F.regexp_extract_all(line, F.lit(_TOKEN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_TOKEN), 1)
 
 
 def unquote(field: Column) -> Column:
@@ -86,7 +89,7 @@ def check_lines(data: DataFrame, heads: DataFrame,
     numeric_bad = F.exists(
         F.arrays_zip(F.col("__numeric").alias("n"), F.col("fields").alias("v")),
         lambda z: z["n"] & ~z["v"].isin(*MISSING_TOKENS) & ~z["v"].rlike(_DECIMAL))
-    reason = (F.when(~F.col("line").rlike(_WELL_FORMED), F.lit("unclosed_quote"))
+    reason = (F.when(~F.concat(F.lit(","), F.col("line")).rlike(_WELL_FORMED), F.lit("unclosed_quote"))
               .when(F.size("fields") != F.size("columns"), F.lit("field_count"))
               .when(numeric_bad, F.lit("bad_number")))
     return df.withColumn("reason", reason).drop("__file", "__numeric")

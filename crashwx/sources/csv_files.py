@@ -12,7 +12,7 @@ from __future__ import annotations
 import csv
 import io
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -36,6 +36,11 @@ def list_batch_files(spark: SparkSession, folder: str, suffix: str = ".csv") ->
                   if st.isFile() and st.getPath().getName().endswith(suffix))
 
 
+def _file_name() -> Column:
+    """The name of the file a row comes from; a plus sign in it stands for itself."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
 def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     """Column names of one file's first line (byte-order mark dropped, quotes removed)."""
     p, fs = _fs(spark, path)
@@ -75,7 +80,7 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
         for h in header:
             v = F.when(~F.col(h).isin(*MISSING_TOKENS), F.col(h))
             cols.append((v if h in TEXT_CODES else v.try_cast("double")).alias(output_name(h)))
-        name = F.url_decode(F.col("_metadata.file_name")).alias("batch_file")
+        name = _file_name().alias("batch_file")
         frames.append(raw.select(name, *cols, CORRUPT))
     return union_all(frames)
 
@@ -119,7 +124,7 @@ def landing_lines(spark: SparkSession, folder: str):
         [(f.rsplit("/", 1)[-1], list(read_header(spark, f)), _first_line(spark, f))
          for f in files], "batch_file string, columns array<string>, header string")
     text = (spark.read.text(files)
-            .select(F.url_decode(F.col("_metadata.file_name")).alias("batch_file"),
+            .select(_file_name().alias("batch_file"),
                     F.regexp_replace("value", "^﻿", "").alias("line")))
     data = (text.join(F.broadcast(heads.select("batch_file", "header")), "batch_file")
             .where(F.col("line") != F.col("header"))

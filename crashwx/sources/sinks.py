@@ -2,35 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def _norm(path: str) -> str:
-    p = path.rstrip("/")
-    for prefix in ("file://", "file:"):
-        if p.startswith(prefix):
-            p = p[len(prefix):]
-    return p
+def _qualified(spark: SparkSession, path: str, encoded: bool = False) -> str:
+    """``path`` with its file system and full folder; ``encoded`` for the URIs Spark reports."""
+    jvm = spark.sparkContext._jvm
+    raw = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path) if encoded else path)
+    fs = raw.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(raw).toString().rstrip("/")
 
 
-def refuse_self_overwrite(df: DataFrame, path: str) -> None:
-    """Raise before anything is deleted when ``path`` holds a file that ``df`` reads."""
-    dest = _norm(path)
-    for f in df.inputFiles():
-        src = _norm(f)
-        if src == dest or src.startswith(dest + "/"):
+def refuse_self_overwrite(df: DataFrame, path: str, inputs: Iterable[str] = ()) -> None:
+    """Raise before anything is deleted when ``path`` holds, or lies in, an input of ``df``.
+
+    ``inputs`` names the original tables of a result that was staged on the way, since its plan
+    then shows only the staged files.
+    """
+    spark = df.sparkSession
+    dest = _qualified(spark, path)
+    sources = [_qualified(spark, f, encoded=True) for f in df.inputFiles()]
+    for src in [*sources, *(_qualified(spark, p) for p in inputs)]:
+        if f"{src}/".startswith(f"{dest}/") or f"{dest}/".startswith(f"{src}/"):
             raise ValueError(f"refusing to overwrite {path!r}: it is an input of this result")
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
-                mode: str = "overwrite", dynamic: bool = False, fmt: str = "parquet") -> None:
+                mode: str = "overwrite", dynamic: bool = False, fmt: str = "parquet",
+                inputs: Iterable[str] = ()) -> None:
     """Write ``df`` as a table folder, replacing earlier output.
 
     ``dynamic=True`` replaces only the partitions present in ``df`` and keeps the others.
     """
-    refuse_self_overwrite(df, path)
+    refuse_self_overwrite(df, path, inputs)
     w = df.write.mode(mode).format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -39,12 +45,14 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     w.save(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False,
+              inputs: Iterable[str] = ()) -> None:
     """Comma-separated UTF-8 with a header, doubled-quote escaping, replacing earlier output.
 
     ``single_file`` coalesces to one part file; only for results known to be small.
     """
-    refuse_self_overwrite(df, path)
+    refuse_self_overwrite(df, path, inputs)
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "").option("emptyValue", '""').csv(path))
