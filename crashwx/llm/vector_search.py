@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 
 QUERIES_PER_PASS = 20_000
 SEEDS = 512
-_BLOCK_CELLS = 2_000_000
+_BLOCK_CELLS = 1_000_000
+#: Competitive vectors whose remaining terms are gathered at once.
+_PROBES = 50_000
 
 
 def _matrix(lists: pa.ListArray, width: int, scale: int) -> np.ndarray:
@@ -61,7 +63,10 @@ def best_in_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, que
     partial = (queries * essential) @ vectors.T
     rest = np.where(essential, 0, most).sum(axis=1)
     query, vector = np.nonzero(partial + rest[:, None] >= floors[:, None])
-    scores = partial[query, vector] + np.einsum("ij,ij->i", np.where(essential, 0, queries)[query], vectors[vector])
+    scores, others = partial[query, vector], np.where(essential, 0, queries)
+    for start in range(0, len(query), _PROBES):
+        own = slice(start, start + _PROBES)
+        scores[own] += np.einsum("ij,ij->i", others[query[own]], vectors[vector[own]])
     keep = (scores >= floors[query]) & (ids[vector] != query_ids[query])
     return query[keep], vector[keep], scores[keep]
 
