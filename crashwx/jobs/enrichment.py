@@ -11,10 +11,13 @@ from crashwx.jobs.crash_records import reporting_days
 from crashwx.operators.impute import mean_columns
 from crashwx.operators.sizing import materialize
 from crashwx.plans.enrich import enrich, run_enrichment, weather_days
+from crashwx.plans.from_batches import enrich_from_readings
 from crashwx.plans.incremental import (enrich_increment, merge_daily_batches, publish_days,
                                        read_enriched)
 from crashwx.plans.keyed_table import KeyedTable, suggested_buckets
-from crashwx.schema import CRASH_COLUMNS, ENRICHED_COLUMNS, MEASURES, STUDY_WINDOW
+from crashwx.plans.readings import prepare_readings
+from crashwx.schema import (CRASH_COLUMNS, ENRICHED_COLUMNS, FIFTEEN_MILES_KM, MEASURES,
+                            STUDY_WINDOW)
 from crashwx.sources import tables
 from crashwx.sources.sinks import write_table
 from crashwx.sources.tables import table_path
@@ -51,6 +54,27 @@ def enrich_with_assignment_file(spark: SparkSession, folder: str) -> DataFrame:
                           assignments_path=loaded)
 
 
+def enrich_distance_capped(spark: SparkSession, folder: str,
+                           max_km: float = FIFTEEN_MILES_KM) -> DataFrame:
+    """Crashes enriched without stations beyond ``max_km``; the day's means take their place."""
+    enriched = enrich(tables.crashes(spark, folder), tables.station_days(spark, folder),
+                      max_km=max_km, means_for="unmatched", keep=("distance_km",))
+    return enriched.select("collision_id", "crash_date", "latitude", "longitude",
+                           "closest_station", "distance_km", *MEASURES, "weather_source")
+
+
+def enrich_faulty_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes enriched with the day's means wherever the location is missing or faulty."""
+    return enrich(tables.crashes(spark, folder), tables.station_days(spark, folder),
+                  means_for="faulty")
+
+
+def enrich_from_weather_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """From the downloaded weather files to enriched crashes in one run, through named tables."""
+    return enrich_from_readings(spark, prepare_readings(tables.weather_batch_lines(spark, folder)),
+                                tables.crashes(spark, folder), fresh_work_path(spark, "from_batches"))
+
+
 def enriched_latest(spark: SparkSession, folder: str, keep=()) -> DataFrame:
     """The latest version of each collision, enriched (zero-fill preset), as a lazy plan."""
     latest = latest_crashes(spark, folder, "crash_date", "latitude", "longitude", *keep)

@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, LongType, StringType, StructField,
                                StructType)
 
-from crashwx.functions.geo import in_box, inside_box
+from crashwx.functions.geo import in_box, inside_box, inside_window
 from crashwx.functions.nulls import nan_to_null
-from crashwx.jobs.common import cleaned, qualified
+from crashwx.jobs.common import cleaned, latest_crashes, qualified
 from crashwx.operators.crash_records import match_input
 from crashwx.operators.groups import sort_by_date
-from crashwx.operators.sizing import materialize, spread
-from crashwx.operators.spatial import (candidate_pairs, candidate_terms, day_candidates,
+from crashwx.operators.quality import keep_stations, station_completeness
+from crashwx.operators.reports import street
+from crashwx.operators.sizing import materialize, spread, stage
+from crashwx.operators.spatial import (MAX_BROADCAST_CANDIDATES, candidate_pairs, candidate_terms, day_candidates,
                                        entry_at, hoisted_point, materialize_days,
                                        nearest_station, term_km, with_nearest)
 from crashwx.operators.spatial_grid import approx_nearest
 from crashwx.operators.update import latest_assignments
-from crashwx.schema import FIFTEEN_MILES_KM, MEASURES
+from crashwx.schema import FIFTEEN_MILES_KM, MEASURES, QUALIFY_THRESHOLD
 from crashwx.sources import tables
 from crashwx.sources.sinks import write_csv
 from crashwx.sources.workspace import fresh_work_path
@@ -29,6 +31,10 @@ MATCH_SCHEMA = StructType([
     StructField("closest_station", StringType()), StructField("distance_km", DoubleType()),
 ])
 
+# Measures in which skipped stations are compared with the weather used.
+TESTED_MEASURES = ("precipitation", "snowfall", "snow_depth", "avg_temp", "max_temp", "min_temp")
+TEN_MILES_KM = 16.09344
+
 # Distinct station names up to this many are broadcast for membership checks.
 MAX_BROADCAST_NAMES = 1_000_000
 
@@ -230,11 +236,12 @@ def fallback_station_matches(spark: SparkSession, folder: str) -> DataFrame:
     crashes = spread(match_input(tables.crashes(spark, folder)))
     # Every crash day gets the home list, including days on which no station reported.
     crash_days = crashes.select(F.col("crash_date").alias("day")).distinct()
-    days = materialize_days(
+    days = materialize(
         crash_days.join(day_candidates(q), "day", "left").withColumn("__all", F.lit(1))
         .join(homes.for_join(), "__all").drop("__all")
         .withColumn("stations", F.coalesce("stations", F.array().cast(
-            day_candidates(q).schema["stations"].dataType))))
+            day_candidates(q).schema["stations"].dataType))),
+        MAX_BROADCAST_CANDIDATES, F.size("stations") + F.size("homes"))
     df = crashes.join(days.for_join().withColumnRenamed("day", "__day"),
                       F.col("crash_date") == F.col("__day"), "left")
     df = hoisted_point(df, "latitude", "longitude")
@@ -253,3 +260,93 @@ def fallback_station_matches(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("__used.distance_km").alias("used_km"),
                     (F.col("__used.distance_km") - F.col("__home.distance_km"))
                     .alias("extra_km")))
+
+
+def station_reading_staleness(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each qualified station had been silent before each crash day.
+
+    Every report opens a stretch of days that lasts to the station's next report. The stretches are
+    laid out day by day and joined with the crash days, so no station meets a day twice.
+    """
+    reports = qualified(spark, folder).select("station_name", "obs_date").distinct()
+    crash_days = tables.crashes(spark, folder).select("crash_date").where("crash_date IS NOT NULL")
+    first, last = crash_days.agg(F.min("crash_date"), F.max("crash_date")).first()
+    following = F.lead("obs_date").over(Window.partitionBy("station_name").orderBy("obs_date"))
+    after = (reports.where("obs_date IS NOT NULL")
+             .select("station_name", F.col("obs_date").alias("last_report"), following.alias("next_report")))
+    before = reports.groupBy("station_name").agg(F.min("obs_date").alias("next_report")).select(
+        "station_name", F.lit(None).cast("date").alias("last_report"), "next_report")
+    end = F.lit(last).cast("date")
+    stretches = after.union(before).select(
+        "*", F.greatest(F.date_add("last_report", 1), F.lit(first).cast("date")).alias("from"),
+        F.least("next_report", end).alias("to")).where("from <= to")
+    silent = stretches.select("station_name", "last_report", "next_report",
+                              F.explode(F.sequence("from", "to")).alias("crash_date"))
+    matches = (_matched(spark, folder).groupBy(F.col("closest_station").alias("station_name"), "crash_date")
+               .agg(F.count(F.lit(1)).alias("matches")))
+    return (silent.join(crash_days.distinct(), "crash_date")
+            .join(matches, ["station_name", "crash_date"], "left")
+            .select("station_name", "crash_date", "last_report",
+                    F.date_diff("crash_date", "last_report").alias("days_since"),
+                    F.coalesce(F.col("crash_date") == F.col("next_report"), F.lit(False)).alias("reported"),
+                    F.coalesce("matches", F.lit(0)).alias("matches")))
+
+
+def recover_crash_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes without a valid location, placed at the mean position of crashes at their corner.
+
+    A corner is a pair of streets in either order and any spelling of case and blanks.
+    """
+    latest = latest_crashes(spark, folder, "crash_date", "latitude", "longitude", "on_street", "cross_street")
+    streets = F.array(street("on_street"), street("cross_street"))
+    corner = F.when(streets[0].isNotNull() & streets[1].isNotNull() & (streets[0] != streets[1]),
+                    F.to_json(F.array_sort(streets)))
+    crashes = stage(latest.select("collision_id", "crash_date", "latitude", "longitude", corner.alias("corner"),
+                                  in_box("latitude", "longitude").alias("located")), "crash_corners")
+    corners = (crashes.where("located AND corner IS NOT NULL").groupBy("corner")
+               .agg(F.count(F.lit(1)).alias("corner_crashes"), F.avg("latitude").alias("latitude"),
+                    F.avg("longitude").alias("longitude")))
+    # Crashes without a corner get a key of their own, so that they do not all meet in one task.
+    lost = crashes.where("NOT located").select(
+        "collision_id", "crash_date", F.coalesce("corner", F.col("collision_id").cast("string")).alias("corner"))
+    placed = nearest_station(lost.join(corners, "corner", "left"), station_days_table(spark, folder), box=None)
+    return placed.select("collision_id", "crash_date", F.coalesce("corner_crashes", F.lit(0)).alias("corner_crashes"),
+                         "latitude", "longitude", F.col("nearest.name").alias("closest_station"))
+
+
+def skipped_station_error(spark: SparkSession, folder: str) -> DataFrame:
+    """How far readings of the skipped stations lie from the weather a crash there would be given.
+
+    Each reading is compared with the nearest qualified station of its day and with the day's mean,
+    by measure and distance band.
+    """
+    used = cleaned(spark, folder).where(inside_window("obs_date"))
+    places = (used.groupBy("station_name", "obs_date")
+              .agg(F.collect_set(F.struct("latitude", "longitude")).alias("__at"),
+                   *[F.avg(m).alias(m) for m in TESTED_MEASURES])
+              .select("station_name", "obs_date", F.inline("__at"), *TESTED_MEASURES))
+    means = used.groupBy(F.col("obs_date").alias("day")).agg(
+        F.struct(*[F.avg(m).alias(m) for m in TESTED_MEASURES]).alias("means"))
+    days = materialize_days(day_candidates(places, carry=TESTED_MEASURES).join(means, "day"))
+    readings = tables.station_days(spark, folder)
+    skipped = station_completeness(readings).where(F.col("completeness") < QUALIFY_THRESHOLD)
+    tested = keep_stations(readings, skipped).where(
+        inside_box("latitude", "longitude") & inside_window("obs_date"))
+    df = tested.join(days.for_join(), F.col("obs_date") == F.col("day"))
+    df = with_nearest(hoisted_point(df, "latitude", "longitude"), F.col("stations"), "__best")
+    given, km = entry_at(F.col("stations"), F.col("__best")), F.col("__best.distance_km")
+
+    def compared(m: str):
+        value = nan_to_null(m)
+        if m == "avg_temp":
+            value = F.when(value != 0, value)
+        return F.struct(F.lit(m).alias("measure"), F.abs(value - F.col("__given")[m]).alias("station"),
+                        F.abs(value - F.col("means")[m]).alias("mean"))
+
+    band = (F.when(km <= TEN_MILES_KM, "to 10 miles").when(km <= FIFTEEN_MILES_KM, "10 to 15 miles")
+            .otherwise("over 15 miles"))
+    errors = df.withColumns({"__given": given, "band": band}).select(
+        "band", F.inline(F.array(*[compared(m) for m in TESTED_MEASURES])))
+    return (errors.where(F.col("station").isNotNull()).groupBy("measure", "band")
+            .agg(F.count(F.lit(1)).alias("readings"), F.avg("station").alias("station_error"),
+                 F.avg("mean").alias("mean_error")))

@@ -147,7 +147,8 @@ _DEFAULTS = ", ".join(
 
 
 def _enrich_sql(clean: str, mean_window: bool, source: str = "crashes",
-                extra: tuple[str, ...] = (), prefix: str = "") -> str:
+                extra: tuple[str, ...] = (), prefix: str = "",
+                means_for: str = "c.latitude IS NULL", max_km: float = 1e9) -> str:
     """Enrichment of every row of ``source`` (a table or CTE name) by the nearest station."""
     window = f"{_IN_WINDOW} AND " if mean_window else ""
     more = "".join(f", c.{x}" for x in extra)
@@ -169,11 +170,11 @@ ruled AS (
          {", ".join(f"b.{m} AS st_{m}" for m in _MEASURES)},
          {", ".join(f"dm.{m} AS dm_{m}" for m in _MEASURES)},
          CASE WHEN b.station_name IS NOT NULL THEN 'station'
-              WHEN {window}c.latitude IS NULL AND dm.obs_date IS NOT NULL THEN 'daily_mean'
+              WHEN {window}({means_for}) AND dm.obs_date IS NOT NULL THEN 'daily_mean'
               WHEN {_IN_WINDOW} AND ({_IN_BOX} OR c.latitude IS NULL OR c.latitude = 0)
                 THEN 'default'
-              ELSE 'none' END AS src{more}
-  FROM all_rows c LEFT JOIN best b USING (rid) LEFT JOIN day_means dm
+              ELSE 'none' END AS src, b.d AS distance_km{more}
+  FROM all_rows c LEFT JOIN best b ON b.rid = c.rid AND b.d <= {max_km} LEFT JOIN day_means dm
     ON dm.obs_date = c.crash_date),
 enriched AS (
   SELECT collision_id, crash_date, latitude, longitude, closest_station, {_DEFAULTS},
@@ -662,3 +663,58 @@ FROM rows_ r JOIN h USING (rid) LEFT JOIN u USING (rid)
 WHERE u.station_name IS NULL OR u.station_name <> h.station_name"""
 
 QUERIES["fallback_station_matches"] = FALLBACK_STATION_MATCHES_SQL
+
+ENRICH_DISTANCE_CAPPED_SQL = _enrich_sql(
+    _CLEAN_ZERO, True, means_for=f"c.latitude IS NULL OR {_IN_BOX}", max_km=24.14016) + f"""
+SELECT collision_id, crash_date, latitude, longitude, closest_station, distance_km, {_DEFAULTS},
+       src AS weather_source FROM ruled"""
+
+ENRICH_FAULTY_LOCATIONS_SQL = _enrich_sql(
+    _CLEAN_ZERO, True, means_for=f"({_IN_BOX}) IS NOT TRUE") + "\nSELECT * FROM enriched"
+
+STATION_READING_STALENESS_SQL = f"""
+WITH {_QUALIFIED}, {_NEAREST},
+days AS (SELECT DISTINCT crash_date FROM crashes WHERE crash_date IS NOT NULL),
+reports AS (SELECT DISTINCT station_name, obs_date FROM qualified),
+served AS (SELECT closest_station, crash_date, count(*) AS n FROM matches GROUP BY 1, 2)
+SELECT s.station_name, d.crash_date, r.obs_date AS last_report,
+       CAST(d.crash_date - r.obs_date AS INTEGER) AS days_since,
+       today.obs_date IS NOT NULL AS reported, coalesce(served.n, 0) AS matches
+FROM (SELECT DISTINCT station_name FROM qualified) s CROSS JOIN days d
+ASOF LEFT JOIN reports r ON r.station_name = s.station_name AND d.crash_date > r.obs_date
+LEFT JOIN reports today ON today.station_name = s.station_name AND today.obs_date = d.crash_date
+LEFT JOIN served ON served.closest_station = s.station_name AND served.crash_date = d.crash_date"""
+
+_TESTED = ("precipitation", "snowfall", "snow_depth", "avg_temp", "max_temp", "min_temp")
+
+SKIPPED_STATION_ERROR_SQL = f"""
+WITH {_QUALIFIED}, {_CLEAN_ZERO}, {_DAY_MEANS},
+tested AS (
+  SELECT row_number() OVER () AS rid, c.* FROM (SELECT *, obs_date AS crash_date FROM station_days) c
+  WHERE station_name IS NOT NULL AND station_name NOT IN (SELECT station_name FROM qualified_names)
+    AND {_IN_BOX} AND {_IN_WINDOW}),
+best AS (
+  SELECT * FROM (
+    SELECT t.rid, s.station_name, s.obs_date,
+           {_dist('t.latitude', 't.longitude', 's.latitude', 's.longitude')} AS d,
+           row_number() OVER (PARTITION BY t.rid ORDER BY d, s.station_name) AS rn
+    FROM tested t JOIN cleaned s ON s.obs_date = t.obs_date) WHERE rn = 1),
+given AS (SELECT station_name, obs_date, {", ".join(f"avg({m}) AS {m}" for m in _TESTED)}
+          FROM cleaned GROUP BY 1, 2),
+errors AS ({" UNION ALL ".join(f"""
+  SELECT '{m}' AS measure, b.d, abs(t.{m} - g.{m}) AS e, abs(t.{m} - dm.{m}) AS me
+  FROM tested t JOIN best b USING (rid)
+  JOIN given g ON g.station_name = b.station_name AND g.obs_date = b.obs_date
+  JOIN day_means dm ON dm.obs_date = t.obs_date
+  WHERE {_OK.format(f"t.{m}")}{" AND t.avg_temp != 0" if m == "avg_temp" else ""}""" for m in _TESTED)})
+SELECT measure, CASE WHEN d <= 16.09344 THEN 'to 10 miles' WHEN d <= 24.14016 THEN '10 to 15 miles'
+                     ELSE 'over 15 miles' END AS band,
+       count(*) AS readings, avg(e) AS station_error, avg(me) AS mean_error
+FROM errors GROUP BY 1, 2"""
+
+QUERIES.update({
+    "enrich_distance_capped": ENRICH_DISTANCE_CAPPED_SQL,
+    "enrich_faulty_locations": ENRICH_FAULTY_LOCATIONS_SQL,
+    "station_reading_staleness": STATION_READING_STALENESS_SQL,
+    "skipped_station_error": SKIPPED_STATION_ERROR_SQL,
+})

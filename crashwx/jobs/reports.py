@@ -12,7 +12,7 @@ from crashwx.operators import reports as rp
 from crashwx.operators.calendar import calendar_days
 from crashwx.operators.impute import daily_means
 from crashwx.operators.regression import ols_fit
-from crashwx.operators.sizing import materialize
+from crashwx.operators.sizing import materialize, stage
 from crashwx.schema import SOURCE_DAILY_MEAN, SOURCE_STATION, STUDY_WINDOW
 from crashwx.sources import tables
 
@@ -109,6 +109,25 @@ def crash_count_weather_regression(spark: SparkSession, folder: str) -> DataFram
     return spark.createDataFrame(rows, "term string, coefficient double, n_days bigint")
 
 
+def weather_adjusted_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes per day for each calendar month, as counted and with weather held equal.
+
+    A least-squares fit gives every month its own level beside linear weather effects; the adjusted
+    figure is a month's level at the mean weather of all days.
+    """
+    days = stage(_weather_day_samples(spark, folder).select(
+        F.month("day").alias("month"), "crashes", *REGRESSION_TERMS), "weather_day_samples")
+    months = [f"month_{m}" for m in range(1, 13)]
+    flagged = days.select("crashes", *REGRESSION_TERMS, *[
+        (F.col("month") == i).cast("double").alias(m) for i, m in enumerate(months, 1)])
+    effects, _ = ols_fit(flagged, "crashes", [*months, *REGRESSION_TERMS], intercept=False)
+    typical = days.agg(*[F.avg(t).alias(t) for t in REGRESSION_TERMS]).first()
+    weather = sum(effects[t] * (typical[t] or 0.0) for t in REGRESSION_TERMS)
+    level = F.element_at(F.array(*[F.lit(effects[m] + weather) for m in months]), F.col("month"))
+    return (days.groupBy("month").agg(F.count(F.lit(1)).alias("days"), F.avg("crashes").alias("per_day"))
+            .withColumn("adjusted_per_day", level))
+
+
 def crashes_by_borough_month(spark: SparkSession, folder: str) -> DataFrame:
     """Crashes per normalised district and month; unknown districts grouped together."""
     c = latest_crashes(spark, folder, "crash_date", "borough").where(

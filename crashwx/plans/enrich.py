@@ -37,6 +37,12 @@ from crashwx.sources.sinks import write_table
 PRESETS = ("zero_fill", "sentinel")
 
 
+def _mean_scopes(box: Box) -> dict[str, Column]:
+    """Which crashes without a station get the day's means, by the name of the rule."""
+    inside, no_latitude = in_box("latitude", "longitude", box), F.col("latitude").isNull()
+    return {"no_latitude": no_latitude, "unmatched": no_latitude | inside, "faulty": ~inside}
+
+
 def weather_days(readings: DataFrame, preset: str = "zero_fill",
                  threshold: float = QUALIFY_THRESHOLD, required: Sequence[str] = REQUIRED,
                  max_broadcast: int = MAX_BROADCAST_CANDIDATES) -> Materialized:
@@ -85,7 +91,8 @@ def enrich(crashes: DataFrame, readings: DataFrame, *, preset: str = "zero_fill"
            threshold: float = QUALIFY_THRESHOLD, window: DateWindow = STUDY_WINDOW,
            box: Box = STUDY_BOX, keep: Sequence[str] = (),
            max_broadcast: int = MAX_BROADCAST_CANDIDATES,
-           days: Materialized | None = None) -> DataFrame:
+           days: Materialized | None = None, max_km: float | None = None,
+           means_for: str = "no_latitude") -> DataFrame:
     """Enrich every crash row (repeats kept) with the weather of its nearest reporting station.
 
     ``preset="zero_fill"`` follows the update script: readings zero-filled with the zero-average
@@ -94,6 +101,10 @@ def enrich(crashes: DataFrame, readings: DataFrame, *, preset: str = "zero_fill"
     readings, and daily means for NULL-latitude crashes of any date. ``keep`` names extra crash
     columns to carry through. ``days`` reuses a day table already built by :func:`weather_days`
     with the same preset and threshold (as a stream does for every micro-batch).
+
+    Stations farther than ``max_km`` are ignored. ``means_for`` widens the daily means: ``unmatched``
+    adds crashes in the box that got no station, ``faulty`` takes every crash whose location is missing
+    or not in the box. ``keep`` may name ``distance_km``, the distance to the station used.
     """
     if preset not in PRESETS:
         raise ValueError(f"unknown preset {preset!r}; use one of {PRESETS}")
@@ -103,11 +114,17 @@ def enrich(crashes: DataFrame, readings: DataFrame, *, preset: str = "zero_fill"
     matchable = (F.col("crash_date").isNotNull() & in_box("latitude", "longitude", box))
     df = with_nearest(hoisted_point(df, "latitude", "longitude"), F.col("stations"), "__best",
                       matchable)
-    station = entry_at(F.col("stations"), F.col("__best"))
-    mean_rule = F.col("latitude").isNull()
+    best = F.col("__best")
+    has_station = matchable & has_candidates(F.col("stations"))
+    if max_km is not None:
+        df = df.withColumn("__best", F.when(best["distance_km"] <= max_km, best))
+        has_station = best.isNotNull()
+    if "distance_km" in keep:
+        df = df.withColumn("distance_km", best["distance_km"])
+    station = entry_at(F.col("stations"), best)
+    mean_rule = _mean_scopes(box)[means_for]
     if preset == "zero_fill":
         mean_rule = mean_rule & in_window("crash_date", window)
-    has_station = matchable & has_candidates(F.col("stations"))
     return _apply_rules(df, station, has_station, F.col("__station.name"), mean_rule, window,
                         box, keep)
 
@@ -127,6 +144,28 @@ def enrich_with_assignments(crashes: DataFrame, readings: DataFrame, assignments
     assigned = latest_assignments(assignments).select(
         F.col("collision_id").alias("__aid"), F.col("closest_station").alias("__assigned"))
     df = crashes.join(assigned, F.col("collision_id") == F.col("__aid"), "left").drop("__aid")
+    return _from_assigned(df, days, window, box)
+
+
+def enrich_with_matches(crashes: DataFrame, readings: DataFrame, matches: DataFrame, *,
+                        threshold: float = QUALIFY_THRESHOLD, window: DateWindow = STUDY_WINDOW,
+                        box: Box = STUDY_BOX) -> DataFrame:
+    """Enrich crashes from the table of an earlier matching step.
+
+    ``matches`` holds ``closest_station`` once for every matched id, date and place, so that each
+    version of a crash record finds its own match.
+    """
+    keys = ["collision_id", "crash_date", "latitude", "longitude"]
+    same = F.lit(True)
+    for key in keys:
+        same = same & F.col(f"c.{key}").eqNullSafe(F.col(f"m.{key}"))
+    df = (crashes.select(*keys).alias("c").join(matches.alias("m"), same, "left")
+          .select("c.*", F.col("m.closest_station").alias("__assigned")))
+    return _from_assigned(df, weather_days(readings, "zero_fill", threshold), window, box)
+
+
+def _from_assigned(df: DataFrame, days: Materialized, window: DateWindow, box: Box) -> DataFrame:
+    """Enrich crashes that carry the name of their station in ``__assigned``."""
     df = _attach_days(df, days)
     same = F.filter(F.col("stations"), lambda s: s["name"] == F.col("__assigned"))
     station = F.when(F.col("__assigned").isNotNull(), F.array_min(same))

@@ -12,7 +12,7 @@ from crashwx.operators.quality import qualified_readings
 from crashwx.operators.sizing import stage
 from crashwx.schema import MEASURES, QUALIFY_THRESHOLD, REQUIRED, SOURCE_CODES, TEXT_CODES
 from crashwx.sources.batch_lines import output_name, parse_lines
-from crashwx.sources.csv_files import CORRUPT, read_csv_folder
+from crashwx.sources.csv_files import landing_lines
 
 CONFORMED_COLUMNS = ("batch_file", "line_no", "station_id", "station_name", "obs_date",
                      "latitude", "longitude", "elevation", *MEASURES)
@@ -51,12 +51,10 @@ def prepare_readings(lines: DataFrame, threshold: float = QUALIFY_THRESHOLD,
 def prepare_readings_from_folder(spark: SparkSession, folder: str,
                                  threshold: float = QUALIFY_THRESHOLD,
                                  required: Sequence[str] = REQUIRED) -> DataFrame:
-    """The same preparation over a folder of CSV files read directly, each under its header.
+    """The same preparation, by the same rules, over a folder of CSV files.
 
-    Rows Spark cannot parse under their file's header are left out (see
-    :func:`crashwx.sources.csv_files.read_csv_folder` to inspect them).
+    Malformed lines are left out; :func:`crashwx.sources.batch_lines.bad_lines` lists them.
     """
-    rows = read_csv_folder(spark, folder)
-    good = rows.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    good = parse_lines(None, checked=landing_lines(spark, folder))
     conformed = stage(conform(good), "conformed_readings")
     return qualified_readings(conformed, threshold, required)

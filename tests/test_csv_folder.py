@@ -63,11 +63,9 @@ def test_folder_preparation_matches_the_line_table_preparation(spark, scratch):
         with open(path, "w", encoding="utf-8", newline="") as f:
             f.write("\n".join(content[i] for i in sorted(content)) + "\n")
     from_lines = prepare_readings(lines).drop("batch_file", "line_no")
-    from_files = prepare_readings_from_folder(spark, scratch).drop("batch_file")
-    # Truncated lines that Spark still reads as short rows are the only allowed difference.
-    extra = from_files.exceptAll(from_lines)
+    from_files = prepare_readings_from_folder(spark, scratch).drop("batch_file", "line_no")
     assert from_lines.exceptAll(from_files).count() == 0
-    assert extra.count() <= 0.01 * from_lines.count()
+    assert from_files.exceptAll(from_lines).count() == 0
 
 
 def test_command_line_enrichment(spark, scratch):
