@@ -80,6 +80,20 @@ def test_command_line_enrichment(spark, scratch):
     assert "crash_year" in written.columns and "weather_source" in written.columns
 
 
+def test_command_line_starts_from_a_csv_folder(spark, scratch):
+    from crashwx.__main__ import main
+    # Made-up batch file: one complete station on one day.
+    os.makedirs(f"{scratch}/landing")
+    _write(f"{scratch}/landing/a+b.csv", "NAME,DATE,LATITUDE,LONGITUDE,PRCP,SNOW,TMAX,TMIN\n"
+           "Hill,2020-01-01,40.7,-74.0,0.5,0,40,30\n")
+    spark.sql("SELECT 1L AS collision_id, DATE'2020-01-01' AS crash_date, 40.71D AS latitude, -74.0D AS longitude "
+              "UNION ALL SELECT 2L, DATE'2020-01-01', NULL, NULL").write.parquet(f"{scratch}/crashes")
+    main(["--crashes", f"{scratch}/crashes", "--weather-csv", f"{scratch}/landing", "--output", f"{scratch}/run"])
+    rows = spark.table("enriched_crashes").orderBy("collision_id").collect()
+    assert [(r["closest_station"], r["avg_temp"], r["weather_source"]) for r in rows] == [
+        ("Hill", 35.0, "station"), (None, 35.0, "daily_mean")]
+
+
 def test_folder_lines_parse_and_quarantine_like_the_line_table(spark, scratch):
     """Files written from the stored lines give the same good rows and the same bad lines."""
     from collections import defaultdict
