@@ -6,8 +6,9 @@
    Two documents with similarity 0.8 share no bucket with probability below one in ten million.
 2. Documents with equal sets are one representative from then on, so thousands of copies cost one.
 3. A bucket links its members to one centre, not to each other, and each link is confirmed on
-   the full shingle sets. Where a bucket's members then still lie in several groups, the pairs
-   across groups that could reach the similarity are confirmed too, so no link is lost to a centre.
+   the full shingle sets. Where a bucket's members then still lie in several groups, they are
+   compared with each other inside tasks, in cells of bounded size, so no link is lost to a centre.
+   A cell returns only the links that join its groups, never its pairs.
 4. Confirmed links are merged into groups named after their smallest document id.
 
 Nulls and odd rows: a null or blank text has no shingles and is linked with nothing; a text with
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,9 @@ from crashwx.operators.sizing import stage
 
 BINS = 128
 BAND_ROWS = 4
+#: Shingles that documents compared in one task may have, each document counting as MEMBER_COST more.
+CELL_COST = 500_000
+MEMBER_COST = 500
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -98,39 +103,48 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                  .filter(100 * F.col("shared") >= percent * either).select("a", "b"), "links")
 
 
-def _mixed(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The ``members`` of buckets that still hold several groups, with their group, stored."""
-    grouped = (members.join(groups, "id", "left")
-               .withColumn("component", F.coalesce("component", "id")))
-    mixed = (grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter("low != high").select("bucket"))
-    return stage(grouped.join(mixed, "bucket"), "mixed-buckets")
-
+def _cells(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of buckets that still hold several groups, dealt into cells of bounded size.
 
-def _linkable(mixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Members that could reach the similarity with another one, with their ``size`` and ``common``.
-
-    A shingle that only one of these documents has can never be shared, so ``common`` (the others)
-    bounds every intersection. Strongly edited copies drop out here, before any pair is formed.
+    A bucket over ``CELL_COST`` is cut into parts, and every two parts share a cell, so that each pair
+    of its members meets in a cell. Buckets of two documents were settled by their link to the centre.
     """
-    own = (sets.join(mixed.select("id").distinct(), "id", "left_semi")
-           .select("id", F.explode("shingles").alias("shingle"))
-           .groupBy("shingle").agg(F.count("*").alias("holders"), F.min("id").alias("id"))
-           .filter("holders = 1").groupBy("id").agg(F.count("*").alias("own")))
-    bounds = (sets.select("id", F.size("shingles").cast("long").alias("size")).distinct()
-              .join(own, "id", "left")
-              .select("id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
-              .filter(100 * F.col("common") >= percent * F.col("size")))
-    return stage(mixed.select("bucket", "id").join(bounds, "id"), "linkable-members")
-
-
-def _pairs_across(mixed: DataFrame, percent: int) -> DataFrame:
-    """Every pair of a bucket's members in different groups whose bounds allow the similarity."""
-    shared = F.least("x.common", "y.common")
-    return (mixed.alias("x").join(mixed.alias("y"), (F.col("x.bucket") == F.col("y.bucket"))
-                                  & (F.col("x.component") < F.col("y.component"))
-                                  & (100 * shared >= percent * (F.col("x.size") + F.col("y.size") - shared)))
-            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+    grouped = (members.join(groups, "id", "left")
+               .withColumn("component", F.coalesce("component", "id")))
+    split = (grouped.groupBy("bucket")
+             .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
+                  F.ceil(F.sum(F.col("n_shingles") + MEMBER_COST) / CELL_COST).alias("parts"))
+             .filter("low != high AND n > 2").select("bucket", "parts"))
+    part = F.pmod(F.xxhash64("id"), "parts")
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
+                      lambda other: (other != F.col("part")) | (F.col("parts") == 1))
+    return (grouped.join(split, "bucket").withColumn("part", part).withColumn("other", F.explode(others))
+            .select("bucket", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"),
+                    "id", "component"))
+
+
+def _links_across(cell: pa.Table, percent: int) -> pa.Table:
+    """Links that join the groups of a cell: at most one fewer than it has groups."""
+    cell = cell.combine_chunks()
+    ids, groups = (cell.column(name).to_numpy().copy() for name in ("id", "component"))
+    shingles = cell.column("shingles")
+    sizes = pc.list_value_length(shingles).to_numpy().astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    distinct, codes = np.unique(pc.list_flatten(shingles).to_numpy(), return_inverse=True)
+    held = np.zeros(len(distinct), dtype=np.uint8)
+    links = []
+    for i, (start, size) in enumerate(zip(starts, sizes)):
+        own = codes[start:start + size]
+        held[own] = 1
+        shared = np.add.reduceat(held[codes], starts, dtype=np.int64)
+        held[own] = 0
+        near = np.flatnonzero((100 * shared >= percent * (size + sizes - shared)) & (groups != groups[i]))
+        if len(near):
+            joined, first = np.unique(groups[near], return_index=True)
+            links += [(ids[i], ids[j]) for j in near[first]]
+            groups[np.isin(groups, joined)] = groups[i]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
+                     "b": pa.array([b for _, b in links], pa.int64())})
 
 
 def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -147,7 +161,7 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     same_set = ["set_sum", "set_fold", "n_shingles"]
     firsts = stage(sketches.filter("n_shingles > 0").groupBy(*same_set)
                    .agg(F.min("id").alias("first"), F.any_value("buckets").alias("buckets")), "distinct-sets")
-    rows = firsts.select(F.col("first").alias("id"), F.explode("buckets").alias("bucket"))
+    rows = firsts.select(F.col("first").alias("id"), "n_shingles", F.explode("buckets").alias("bucket"))
     centres = rows.groupBy("bucket").agg(F.min("id").alias("centre"), F.max("id").alias("last")).filter("centre != last")
     members = stage(rows.join(stage(centres.select("bucket", "centre"), "centres"), "bucket"), "bucket-members")
     sets = stage(texts.join(members.select("id").distinct(), "id", "left_semi")
@@ -156,10 +170,11 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     stars = members.filter("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
     links = _confirmed(stars, sets, percent)
     groups = connected(links)
-    linkable = _linkable(_mixed(members.select("bucket", "id"), groups), sets, percent)
-    more = _confirmed(_pairs_across(_mixed(linkable, groups), percent), sets, percent)
+    cells = _cells(members, groups).join(sets, "id")
+    more = stage(cells.groupBy("bucket", "one", "two").applyInArrow(
+        lambda cell: _links_across(cell, percent), "a long, b long"), "links")
     if more.take(1):
-        groups = connected(links.union(more))
+        groups = connected(groups.toDF("a", "b").union(more))
     named = stage(firsts.select(*same_set, "first").join(groups.withColumnRenamed("id", "first"), "first", "left")
                   .select(*same_set, F.coalesce("component", "first").alias("component_id")), "named-sets")
     return (sketches.select("id", *same_set).join(named, same_set, "left")

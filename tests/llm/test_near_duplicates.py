@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from crashwx.llm import near_duplicates
 from crashwx.llm.near_duplicates import drop_near_duplicates, duplicate_groups
 
 
@@ -49,6 +50,27 @@ def test_groups_match_brute_force(spark, width):
     assert {i: r["n_shingles"] for i, r in found.items()} == {i: len(shingles(t, width)) for i, t in rows}
 
 
+def test_crowded_buckets_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CELL_COST", 9000)
+    rows = made_up_rows()
+    found = duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=4).collect()
+    assert {r["id"]: r["component_id"] for r in found} == brute_force(rows, 4)
+
+
+def test_links_between_edited_copies_are_not_lost(spark):
+    """Every copy has two changed words, so only copies changed at close places are linked."""
+    draw = random.Random(5)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(150):
+        words = list(base)
+        for place in draw.sample(range(120), 2):
+            words[place] = f"x{draw.randrange(10**6)}"
+        rows.append((i, " ".join(words)))
+    found = duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=4).collect()
+    assert {r["id"]: r["component_id"] for r in found} == brute_force(rows, 4)
+
+
 def test_one_document_of_a_group_stays(spark):
     text = " ".join(f"word{i}" for i in range(60))
     docs = spark.createDataFrame([(3, text, "a", 1), (2, text + " end", None, 2), (None, text, "c", 3), (9, "other", "d", 4),
