@@ -10,7 +10,8 @@ best rows are merged at the end. Pruning never drops a result.
 
 Queries are broadcast in passes of bounded size. Vectors that are null, empty or hold null or
 non-finite components take no part; shorter vectors count as zero in the components they lack. Ties
-go to the smaller id; a query is never its own result; rows that share an id are all ranked.
+go to the smaller id; a query is never its own result; rows that share an id are all ranked, but ask
+only once (with the smallest of their vectors).
 """
 
 from __future__ import annotations
@@ -110,13 +111,14 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, scale:
     usable = F.forall(F.col(vector_column), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = (vectors.filter(F.col(id_column).isNotNull() & (F.size(vector_column) > 0) & usable)
             .select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"), is_query.alias("asks")))
-    asking = rows.filter("asks")
+    # A repeated query asks once; otherwise its copies would raise its floor and fill its ranks twice.
+    asking = rows.filter("asks").groupBy("id").agg(F.min("vector").alias("vector"))
     size = asking.agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("width")).first()
     passes = max(1, -(-size["n"] // queries_per_pass))
     results = []
     for turn in range(passes):
         # Each pass holds about queries_per_pass queries, drawn by hash.
-        own = asking.filter(F.pmod(F.xxhash64("id"), F.lit(passes)) == turn).select("id", "vector").toArrow().combine_chunks()
+        own = asking.filter(F.pmod(F.xxhash64("id"), F.lit(passes)) == turn).toArrow().combine_chunks()
         if not own.num_rows:
             continue
         ids = own.column("id").to_numpy()

@@ -131,3 +131,14 @@ def test_search_matches_brute_force(spark):
     few = top_inner_products(table.filter("vec_id < 3"), F.lit(True))
     assert few.count() == 6
     assert top_inner_products(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_repeated_query_rows_ask_once(spark):
+    """Copies of a query are neither its results nor a reason to return fewer or doubled ones."""
+    draw = np.random.default_rng(8)
+    vectors = [(i, draw.normal(size=8).tolist()) for i in range(60)]
+    table = spark.createDataFrame(vectors + [vectors[0]] * 30, "vec_id long, embedding array<double>")
+    whole = {i: np.floor(64 * np.array(v)) for i, v in vectors}
+    ranked = sorted((-int(whole[0] @ whole[i]), i) for i in range(1, 60))[:20]
+    found = top_inner_products(table, F.col("vec_id") % 2 == 0).filter("query_id = 0").collect()
+    assert {tuple(r) for r in found} == {(0, r + 1, i, -s) for r, (s, i) in enumerate(ranked)} and len(found) == 20
