@@ -5,8 +5,8 @@ that can be sorted apart without losing a match:
 
 1. Every window of ``min_bytes`` bytes picks its anchor, the 64-byte string inside it with the
    smallest hash. Equal windows pick equal anchors, so repeats can only meet under one anchor. The
-   neighbouring windows with one anchor form a *stretch* of text; an anchor with a single stretch
-   needs no further work.
+   neighbouring windows with one anchor form a *stretch* of text. An anchor with a single stretch
+   needs no further work, unless it stands in it more than once, as in a word said over and over.
 2. Equal stretches are merged and counted; the text of one of them is fetched for each.
 3. The stretches of an anchor are sorted in one suffix array. A stack scan over the common-prefix
    lengths of neighbouring suffixes visits the tree of common prefixes; a node whose occurrences
@@ -36,13 +36,17 @@ from crashwx.operators.sizing import stage
 ANCHOR_BYTES = 64
 #: Different stretches of one anchor that a single task may sort.
 MAX_STRETCHES = 5_000
-_STRETCH = "id long, first long, windows int, anchor long, stretch long"
+_STRETCH = "id long, first long, windows int, anchor long, again boolean, stretch long"
 _REPEAT = "anchor long, stretch long, start int, length int, repeat long"
 
 
 def _stretches(data: np.ndarray, offsets: np.ndarray, min_bytes: int
-               ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Document, first window, number of windows and anchor hash of every stretch."""
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Document, first window, number of windows and anchor hash of every stretch.
+
+    The last array tells whether the anchor stands at more than one place of the stretch. Only then
+    can the stretch hold equal windows.
+    """
     width = min(ANCHOR_BYTES, (min_bytes + 1) // 2)
     span = min_bytes - width + 1
     starts = np.arange(max(0, len(data) - width + 1))
@@ -58,10 +62,12 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, min_bytes: int
         changes = np.flatnonzero(np.concatenate(([True], lowest[1:] != lowest[:-1], [True])))
         # Periodic text can keep one anchor for long: no stretch has more than ``min_bytes`` windows.
         first = np.concatenate([np.arange(a, b, min_bytes) for a, b in zip(changes[:-1], changes[1:])])
-        found.append((np.full(len(first), doc), first,
-                      np.diff(np.append(first, len(lowest))), lowest[first]))
+        windows = np.diff(np.append(first, len(lowest)))
+        again = np.array([np.count_nonzero(own[a:b] == own_anchor) > 1 for a, b, own_anchor in zip(
+            first, first + windows + span - 1, lowest[first])])
+        found.append((np.full(len(first), doc), first, windows, lowest[first], again))
     if not found:
-        return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.int64, np.uint64))
+        return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.int64, np.uint64, np.bool_))
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
@@ -69,12 +75,12 @@ def _find_stretches(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterat
     for batch in batches:
         for part in small_slices(batch, "text"):
             data, offsets = text_bytes(part.column("text"))
-            doc, first, windows, anchor = _stretches(data, offsets, min_bytes)
+            doc, first, windows, anchor, again = _stretches(data, offsets, min_bytes)
             begin = offsets[doc] + first
             yield pa.record_batch({
                 "id": part.column("id").take(pa.array(doc)),
                 "first": pa.array(first, pa.int64()), "windows": pa.array(windows, pa.int32()),
-                "anchor": pa.array(anchor.view(np.int64)),
+                "anchor": pa.array(anchor.view(np.int64)), "again": pa.array(again),
                 "stretch": pa.array(span_hashes(data, begin, begin + windows + min_bytes - 1).view(np.int64))})
 
 
@@ -221,8 +227,9 @@ def repeat_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).filter("id IS NOT NULL")
     found = stage(texts.filter(F.octet_length("text") >= min_bytes).mapInArrow(
         lambda batches: _find_stretches(batches, min_bytes), _STRETCH), "stretches")
-    often = found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    found = stage(found.join(often, "anchor"), "repeated-stretches")
+    often = (found.groupBy("anchor").agg(F.count("*").alias("n"), F.max("again").alias("again"))
+             .filter("n > 1 OR again").select("anchor"))
+    found = stage(found.drop("again").join(often, "anchor"), "repeated-stretches")
     distinct = stage(found.groupBy("anchor", "stretch").agg(
         F.count("*").alias("copies"), F.min(F.struct("id", "first", "windows")).alias("one")), "distinct-stretches")
     wanted = (distinct.select("one.id", F.struct("one.first", "one.windows", "anchor", "stretch", "copies").alias("row"))

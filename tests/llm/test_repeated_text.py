@@ -29,7 +29,9 @@ def made_up_texts():
     passage, other = words(90), words(45)
     return [None, "", "short", passage, words(30) + passage + words(20), other + words(9) + other,
             words(40) + passage[5:60] + words(3) + other[2:], "a" * 300, "x" + "ab" * 60, "ab" * 50 + "y",
-            words(200), passage, passage[:-1] + "q", "ééé" + passage[30:] + "é" * 70]
+            words(200), passage, passage[:-1] + "q", "ééé" + passage[30:] + "é" * 70,
+            # Runs that stand nowhere else and are hardly longer than one window of 20 bytes.
+            "-" * 21, "=" * 25, words(30) + "*" * 30 + words(30), "no " * 9, words(25) + "xyz" * 9 + words(5)]
 
 
 def kept_bytes(spark, texts, min_bytes, **options):
