@@ -5,16 +5,28 @@ entries of a host become validity intervals, each ending where the next begins.
 by the interval that holds its fetch date, of the longest listed host that covers it.
 
 Days and hosts are joined, not captures: a host with a third of all pages asks once a day. Captures
-with a null or unreadable URL or without a date are not blocked. If a host is both blocked and allowed
+with a null URL, a URL without a host or no date are not blocked. If a host is both blocked and allowed
 on one date, it is blocked. Entries without host or date are ignored. Columns of the same names as
 the result's (``host``, ``rule``, ``blocked``) are replaced.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Scheme, user and then the host, in brackets or up to its port. Like browsers, a backslash counts as a slash.
+_HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.\-]*:)?[/\\]{2}(?:[^/\\?#]*@)?(\[[^\]/\\?#]*\]|[^\s:/\\?#]*)"
+
+
+def url_host(url: Column) -> Column:
+    """The host of a URL in lower case, null if there is none.
+
+    Only the part before the path is read, since crawled URLs often hold characters in their paths
+    and queries, or underscores in their hosts, for which a strict parser refuses them.
+    """
+    return F.nullif(F.lower(F.regexp_replace(F.regexp_extract(url, _HOST, 1), r"\.$", "")), F.lit(""))
+
 
 def validity(entries: DataFrame) -> DataFrame:
     """Intervals (rule, blocked, since, until) from entries (host, listed_on, blocked)."""
@@ -28,8 +40,7 @@ def validity(entries: DataFrame) -> DataFrame:
 def judge_captures(captures: DataFrame, entries: DataFrame, url_column: str = "url",
                    date_column: str = "fetched_on") -> DataFrame:
     """Add ``host``, the listed host that decided (``rule``, null for none) and ``blocked``."""
-    host = F.lower(F.regexp_replace(F.try_parse_url(F.col(url_column), F.lit("HOST")), r"\.$", ""))
-    pages = captures.drop("rule", "blocked").withColumn("host", host)
+    pages = captures.drop("rule", "blocked").withColumn("host", url_host(F.col(url_column)))
     day = F.to_date(F.col(date_column))
     labels = F.split("host", r"\.")
     asked = (pages.filter(F.col("host").isNotNull() & day.isNotNull()).groupBy("host", day.alias("day")).agg(F.lit(1).alias("one"))

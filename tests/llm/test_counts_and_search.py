@@ -57,6 +57,20 @@ def test_captures_follow_the_list_of_their_day(spark):
     assert judge_captures(captures, entries.limit(0)).filter("blocked").count() == 0
 
 
+def test_hosts_of_urls_that_break_the_standard(spark):
+    entries = spark.createDataFrame([("example.com", datetime.date(2024, 1, 1), True)], "host string, listed_on date, blocked boolean")
+    # Made-up URLs as crawls hold them.
+    hosts = {"http://bad.example.com/a|b": "bad.example.com", "http://example.com/a b": "example.com", "http://example.com/100%": "example.com",
+             "http://example.com?q={x}": "example.com", "https://my_shop.example.com:8080#a": "my_shop.example.com",
+             " HTTP://me:pass@Example.com.:80/x@other.org": "example.com", "http://example.com\\@other.org": "example.com",
+             "//example.com/x": "example.com", "http://other.org/?u=http://example.com/": "other.org", "http://[::1]:80/x|y": "[::1]",
+             "http://example.com@other.org/{x}": "other.org", "http:///example.com": None, "mailto:me@example.com": None, "example.com/a": None}
+    captures = spark.createDataFrame([(u, datetime.date(2024, 1, 2)) for u in hosts], "url string, fetched_on date")
+    rows = judge_captures(captures, entries).collect()
+    assert {r["url"]: r["host"] for r in rows} == hosts
+    assert all(r["blocked"] == (r["host"] or "").endswith("example.com") for r in rows)
+
+
 def rank_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], jobs.RANK_FILE)
 
