@@ -120,9 +120,11 @@ def gram_weights(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id",
     total = counts.agg(F.coalesce(F.sum("corpus"), F.lit(0)).alias("corpus"),
                        F.coalesce(F.sum("target"), F.lit(0)).alias("target")).first()
 
-    # The target leans on the corpus as if it held PRIOR_GRAMS more grams distributed like it.
+    # The target leans on the corpus as if it held PRIOR_GRAMS more grams distributed like it. One gram
+    # more is added to both the found and the expected count: a rare gram that a small target lacks by
+    # chance says little against a text, a common one that it lacks says much.
     corpus = F.col("corpus") / F.lit(max(1, total["corpus"]))
-    weight = F.log((F.col("target") + PRIOR_GRAMS * corpus) / (total["target"] + PRIOR_GRAMS)) - F.log(corpus)
+    weight = F.log((F.col("target") + PRIOR_GRAMS * corpus + 1) / ((total["target"] + PRIOR_GRAMS) * corpus + 1))
     weights = [0.0] * BUCKETS
     for row in counts.select("bucket", weight.alias("weight")).collect():  # a row a bucket at most
         weights[row["bucket"]] = round(row["weight"], 5)

@@ -31,6 +31,18 @@ def test_counts_match_plain_python(spark):
         assert r["kept"] == (not r["base_failed"])
 
 
+def test_rare_words_do_not_count_as_junk_in_a_small_table(spark):
+    draw = random.Random(3)
+
+    def prose(end=""):
+        return " ".join("".join(draw.choice(("ba", "ce", "di", "fo", "gu", "le", "mi", "no")) for _ in range(5)) + end for _ in range(150))
+
+    # Made-up text of words that hardly occur twice; junk has a stray symbol at every word.
+    docs = spark.createDataFrame([(i, prose("%%" if i % 10 == 0 else "")) for i in range(200)], "doc_id long, text string")
+    kept = drop_low_quality(docs, docs.filter("doc_id % 10 IN (1, 2, 3)"))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [i for i in range(200) if i % 10]
+
+
 def test_junk_is_rejected_and_good_text_stays(spark):
     draw = random.Random(2)
 
