@@ -88,13 +88,13 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def train(docs: DataFrame, text_column: str = "text", language_column: str = "lang", id_column: str = "doc_id",
-          per_language: int = 600, max_languages: int = 200, precision: float = 0.99) -> LanguageModel | None:
-    """Learn from the labelled rows of ``docs``; the most frequent languages count, if there are many."""
+          per_language: int = 600, precision: float = 0.99) -> LanguageModel | None:
+    """Learn every language that labels a row of ``docs``."""
     labelled = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("language")
                            ).filter((F.octet_length("text") >= 4) & F.col("language").isNotNull())
-    common = labelled.groupBy("language").count().orderBy(F.desc("count"), "language").limit(max_languages)
+    sizes = labelled.groupBy("language").count()
     draw = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1_000_000)) < 1e6 * per_language / F.col("count")
-    rows = (labelled.join(F.broadcast(common), "language").filter(draw).select("language", "text")
+    rows = (labelled.join(F.broadcast(sizes), "language").filter(draw).select("language", "text")
             .mapInArrow(_sample_subwords, "language string, subwords array<int>").collect())
     if not rows:
         return None
@@ -102,7 +102,8 @@ def train(docs: DataFrame, text_column: str = "text", language_column: str = "la
     languages = sorted({r["language"] for r in rows})
     inputs = np.array([r["subwords"] for r in rows], dtype=np.int64)
     goal = np.array([languages.index(r["language"]) for r in rows])
-    held = np.arange(len(rows)) % 5 == 4
+    # The first row of each language always trains, so that none is only held back.
+    held = (np.arange(len(rows)) % 5 == 4) & (np.diff(goal, prepend=-1) == 0)
     vectors, weights, bias = _train(inputs[~held], goal[~held], len(languages))
     table = vectors @ weights
     check = held if held.any() else ~held

@@ -128,6 +128,13 @@ def test_languages_of_odd_texts(spark):
     assert {r["language"] for r in predict(docs, None).collect()} == {"und"}
 
 
+def test_every_label_is_learned(spark):
+    docs = spark.createDataFrame([(i, f"{chr(0x4e00 + i % 230)} " * 9, f"l{i % 230:03d}") for i in range(4600)], "doc_id long, text string, lang string")
+    model = train(docs)
+    assert model.languages == [f"l{i:03d}" for i in range(230)]
+    assert predict(docs, model).filter("language = format_string('l%03d', id % 230)").count() > 0.95 * 4600
+
+
 def test_search_matches_brute_force(spark):
     draw = np.random.default_rng(6)
     vectors = draw.normal(0, 0.2, (700, 12)).astype(np.float32)
