@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashwx.llm import (byte_bpe, language_id, mixing, near_duplicates, quality, repeated_text, sharding,
-                         vector_search)
+from crashwx.llm import (byte_bpe, collocations, jaccard_join, language_id, mixing, near_duplicates, quality,
+                         repeated_text, sharding, vector_search)
 from crashwx.sources.tables import load_table
 
 #: Sources weigh 3, 1, 2, 3, 1, 2, ... in the order of their names.
@@ -87,3 +87,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest inner product."""
     return vector_search.top_inner_products(load_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def similar_text_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document by links of 85 % common shingles of four words."""
+    groups = jaccard_join.similar_groups(load_table(spark, folder, "documents"), shingle_words=4, percent=85)
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
+
+
+def top_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    best = collocations.top_collocations(load_table(spark, folder, "documents"))
+    return best.withColumnRenamed("language", "lang")
