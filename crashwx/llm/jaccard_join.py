@@ -6,8 +6,9 @@ therefore works with groups of similar documents and opens a group only where it
 1. Documents with equal shingle sets are one from then on. Those that share their smallest shingle hash form a
    group; large groups are cut into parts that fit a task. Members are compared inside their group.
 2. The matrix says which groups hold a shingle. Two sets with ``percent`` in common also share one of their
-   rarest shingles, so only the rarest 15 % of a set (at 85) are looked up and about 8 % are entered. How rare a
-   shingle is follows from counts over all documents; shingles of one linked group alone are left out.
+   rarest shingles, and more than 5 % of them if 5 % more are taken: at 85, the rarest 20 % of a set are looked up
+   and 13 % are entered. How rare a shingle is follows from counts over all documents; shingles that only one
+   linked group holds are left out.
 3. A document is sent to the groups it found. There, the union of the group's shingles bounds what any member
    can share with it; only where that bound reaches ``percent`` are the members compared, on full sets.
 
@@ -92,9 +93,10 @@ def _rarest(batches: Iterator[pa.RecordBatch], width: int, percent: int, classes
             chosen, indexed = [], []
             for own in _sets(part.column("text"), width):
                 n = len(own)
+                extra = n * (100 - percent) // 300
                 by_rarity = own[np.argsort(classes[(own % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")]
-                chosen.append(by_rarity[:n + 1 + (-percent * n) // 100].view(np.int64))
-                indexed.append(n + 1 + (-2 * percent * n) // (100 + percent))
+                chosen.append(by_rarity[:n + 1 + (-percent * n) // 100 + extra].view(np.int64))
+                indexed.append(n + 1 + (-2 * percent * n) // (100 + percent) + extra)
             yield pa.record_batch({"id": part.column("id"), "tokens": pa.array(chosen, pa.list_(pa.int64())),
                                    "indexed": pa.array(indexed, pa.int64())})
 
@@ -157,16 +159,21 @@ def _load(of: str = "n_shingles") -> Column:
 
 
 def _partner_groups(entries: DataFrame, components: DataFrame, percent: int, asks: Column) -> DataFrame:
-    """Pairs of a document and a group that share a rare shingle, fit in size and aren't linked yet."""
+    """Pairs of a document and a group that share enough rare shingles, fit in size and aren't linked yet.
+
+    A partner of n shingles shares more than n (100 - percent) / 300 of those looked up and entered.
+    """
     named = entries.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     matrix = named.filter("in_matrix").groupBy("token", "part").agg(
         F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"),
         F.min("component").alias("low"), F.max("component").alias("high"))
     apart = (F.col("low") != F.col("high")) | (F.col("low") != F.col("component"))
     fits = (F.col("smallest") <= F.col("n_shingles")) & (100 * F.col("largest") >= percent * F.col("n_shingles"))
+    least_partner = F.greatest("smallest", F.ceil(percent * F.col("n_shingles") / 100))
     return (named.filter(asks).select("token", "id", "n_shingles", "component", F.col("part").alias("own"))
             .join(matrix, "token").filter((F.col("part") != F.col("own")) & apart & fits)
-            .select("id", "n_shingles", "part").distinct())
+            .groupBy("id", "n_shingles", "part").agg(F.count("*").alias("shared"), F.min(least_partner).alias("partner"))
+            .filter(F.col("shared") > F.floor(F.col("partner") * (100 - percent) / 300)).select("id", "n_shingles", "part"))
 
 
 def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 4,
