@@ -36,6 +36,8 @@ BLOCK_BYTES = 1 << 23
 SHARD_ENTRIES = 4_000_000
 #: Groups that the words of a language are numbered in.
 NUMBERING_GROUPS = 4096
+#: Groups that the phrases of a language are ranked in before the overall ranking.
+RANKING_GROUPS = 256
 _ROUNDS = 4
 _MIN_HALF_BITS = 20
 _BREAKS = np.zeros(256, dtype=bool)
@@ -266,7 +268,11 @@ def top_collocations(docs: DataFrame, text_column: str = "text", language_column
                      per_language: int = 2000) -> DataFrame:
     """The ``per_language`` best phrases of each language with their ``rank``; ties go to the more frequent
     phrase, then to the one first in byte order."""
-    order = Window.partitionBy("language").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (collocations(docs, text_column, language_column, min_count)
-            .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= per_language)
-            .select("language", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
+    best = [F.desc("score"), F.desc("a"), "phrase"]
+    scored = collocations(docs, text_column, language_column, min_count)
+    # Ranked in groups first, so that no task sorts all phrases of a language.
+    group = Window.partitionBy("language", F.pmod(F.xxhash64("phrase"), F.lit(RANKING_GROUPS))).orderBy(*best)
+    leading = scored.withColumn("place", F.row_number().over(group)).filter(F.col("place") <= per_language)
+    ranked = leading.withColumn("rank", F.row_number().over(Window.partitionBy("language").orderBy(*best)).cast("long"))
+    return (ranked.filter(F.col("rank") <= per_language)
+            .select("language", "rank", "phrase", "a", "l", "r", "n", "score"))
