@@ -3,17 +3,17 @@
 Comparing every two documents is out of reach, and so is a list of all documents that hold a shingle. The join
 therefore works with groups of similar documents and opens a group only where it can hold a partner:
 
-1. Documents with equal shingle sets are one from then on. Those that share their smallest shingle hash form a
-   group; large groups are cut into parts that fit a task. Members are compared inside their group.
-2. The matrix says which groups hold a shingle. Two sets with ``percent`` in common also share one of their
-   rarest shingles, and more than 5 % of them if 5 % more are taken: at 85, the rarest 20 % of a set are looked up
-   and 13 % are entered. How rare a shingle is follows from counts over all documents; shingles that only one
-   linked group holds are left out.
-3. A document is sent to the groups it found. There, the union of the group's shingles bounds what any member
-   can share with it; only where that bound reaches ``percent`` are the members compared, on full sets.
-
-First one document of every linked group looks for partners, then all others whose group is still apart, so
-that thousands of near copies aren't compared with each other. A task returns links that join groups, never
+1. Documents with equal shingle sets are one from then on. Two sets with ``percent`` in common share some of
+   their rarest shingles: at 85, more than 5 % of a set are both among the rarest 20 % of one and the rarest 13 % of
+   the other. How rare a shingle is follows from counts over all documents.
+2. Every document joins the one with which it shares most rare shingles. These groups of similar documents are cut
+   into parts that fit a task, and members are compared inside their part.
+3. The matrix says which groups hold a rare shingle. A document is sent to the groups with which it shares enough
+   of them. There, the union of the group's shingles bounds what any member can share with it; only where that
+   bound reaches ``percent`` are the members compared, on full sets.
+
+First one document of every linked group looks for partners elsewhere, then all others whose group is still apart,
+so that thousands of near copies aren't compared with each other. A task returns links that join groups, never
 all pairs; no link between different sets is lost, since no step is approximate beyond 64-bit hashes.
 
 Nulls and odd rows: a null or blank text has no shingles and is linked with nothing; a text with fewer words than
@@ -51,7 +51,7 @@ def _sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Size, digest and smallest hash of every set; then, under a null id, how often frequent shingles occur."""
+    """Size and digest of every set; then, under a null id, how often frequent shingles occur."""
     totals = np.zeros(COUNTERS, dtype=np.int64)
     for batch in batches:
         for part in small_slices(batch, "text"):
@@ -71,7 +71,6 @@ def _sketch_rows(ids: pa.Array, sets: list[np.ndarray], counters: np.ndarray | N
         "id": ids, "n_shingles": column([len(s) for s in sets]),
         "set_sum": column([s.sum(dtype=np.uint64) for s in sets]),
         "set_fold": column([mix(s).sum(dtype=np.uint64) for s in sets]),
-        "least": column([s[0] if len(s) else 0 for s in sets]),
         "counters": pa.array([counters] * len(sets), pa.list_(pa.int64())),
         "counts": pa.array([counts] * len(sets), pa.list_(pa.int64()))})
 
@@ -158,6 +157,33 @@ def _load(of: str = "n_shingles") -> Column:
     return F.ceil(F.sum(F.col(of) + DOCUMENT_COST) / CELL_COST)
 
 
+def _enough(shared: str, n: Column, percent: int) -> Column:
+    """Whether two sets share as many of their rare shingles as partners of ``n`` shingles do."""
+    return F.col(shared) > F.floor(n * (100 - percent) / 300)
+
+
+def _grouped(entries: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Partition similar documents: each joins the one with which it shares most rare shingles.
+
+    For every shingle only the document with the smallest id can be joined, so nothing here grows faster than the
+    entries. Returns the entries whose shingle some other document holds, and the groups, both with their ``part``.
+    """
+    shared = materialize(entries.groupBy("token").agg(
+        F.min(F.when(F.col("in_matrix"), F.col("id"))).alias("centre"), F.min("id").alias("low"), F.max("id").alias("high"))
+        .filter("centre IS NOT NULL AND low != high").select("token", "centre"), MAX_BROADCAST_TOKENS)
+    entries = stage(entries.join(shared.for_join(), "token"), "shared-shingles")
+    nearest = (entries.groupBy("id", "n_shingles", "centre").agg(F.count("*").alias("shared"))
+               .withColumn("centre", F.when(_enough("shared", F.col("n_shingles"), percent), F.col("centre")))
+               .groupBy("id", "n_shingles").agg(F.max_by("centre", F.when(F.col("centre").isNotNull(), F.struct(
+                   "shared", -F.col("centre")))).alias("centre"))
+               .withColumn("centre", F.coalesce("centre", "id")))
+    nearest = stage(nearest, "nearest")
+    sizes = nearest.groupBy("centre").agg(F.count("*").alias("size"), _load().alias("parts"))
+    groups = stage(join_weighted(nearest, sizes, ["centre"], "size").select(
+        "id", "n_shingles", F.xxhash64("centre", F.pmod(F.xxhash64("id"), "parts")).alias("part"), "size"), "groups")
+    return stage(entries.drop("centre").join(groups.select("id", "part"), "id"), "grouped-shingles"), groups
+
+
 def _partner_groups(entries: DataFrame, components: DataFrame, percent: int, asks: Column) -> DataFrame:
     """Pairs of a document and a group that share enough rare shingles, fit in size and aren't linked yet.
 
@@ -173,7 +199,7 @@ def _partner_groups(entries: DataFrame, components: DataFrame, percent: int, ask
     return (named.filter(asks).select("token", "id", "n_shingles", "component", F.col("part").alias("own"))
             .join(matrix, "token").filter((F.col("part") != F.col("own")) & apart & fits)
             .groupBy("id", "n_shingles", "part").agg(F.count("*").alias("shared"), F.min(least_partner).alias("partner"))
-            .filter(F.col("shared") > F.floor(F.col("partner") * (100 - percent) / 300)).select("id", "n_shingles", "part"))
+            .filter(_enough("shared", F.col("partner"), percent)).select("id", "n_shingles", "part"))
 
 
 def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 4,
@@ -186,15 +212,18 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).filter("id IS NOT NULL")
     sketches = stage(texts.mapInArrow(
         lambda batches: _sketches(batches, shingle_words), "id long, n_shingles long, set_sum long, set_fold long, "
-        "least long, counters array<long>, counts array<long>"), "sketches")
+        "counters array<long>, counts array<long>"), "sketches")
     classes = _frequency_classes(sketches)
     sketches = sketches.filter("id IS NOT NULL").drop("counters", "counts")
     same_set = ["set_sum", "set_fold", "n_shingles"]
-    firsts = stage(sketches.filter("n_shingles > 0").groupBy(*same_set).agg(
-        F.min("id").alias("id"), F.min("least").alias("least")), "distinct-sets")
-    sizes = firsts.groupBy("least").agg(F.count("*").alias("size"), _load().alias("parts"))
-    groups = stage(join_weighted(firsts, sizes, ["least"], "size").select(
-        "id", "n_shingles", F.xxhash64("least", F.pmod(F.xxhash64("id"), "parts")).alias("part"), "size"), "groups")
+    firsts = stage(sketches.filter("n_shingles > 0").groupBy(*same_set).agg(F.min("id").alias("id")), "distinct-sets")
+    rare = texts.mapInArrow(lambda batches: _rarest(batches, shingle_words, percent, classes),
+                            "id long, tokens array<long>, indexed long")
+    entries = stage(rare.join(firsts.select("id", "n_shingles"), "id")
+                    .select("id", "n_shingles", F.posexplode("tokens").alias("place", "token"), "indexed")
+                    .select("id", "n_shingles", "token", (F.col("place") < F.col("indexed")).alias("in_matrix")),
+                    "rare-shingles")
+    entries, groups = _grouped(entries, percent)
 
     def sets_of(ids: DataFrame) -> DataFrame:
         needed = stage(ids.select("id").distinct(), "needed-sets")
@@ -207,22 +236,10 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links = _compare(cells, none, sets_of(shared), percent)
     components = connected(links)
 
-    rare = texts.mapInArrow(lambda batches: _rarest(batches, shingle_words, percent, classes),
-                            "id long, tokens array<long>, indexed long")
-    entries = stage(rare.join(groups.drop("size"), "id").select(
-        "id", "n_shingles", "part", F.posexplode("tokens").alias("place", "token"), "indexed").select(
-        "id", "n_shingles", "part", "token", (F.col("place") < F.col("indexed")).alias("in_matrix")), "rare-shingles")
-    owners = entries.join(components, "id", "left").select("token", "in_matrix", F.coalesce("component", "id").alias("c"))
-    contested = materialize(owners.groupBy("token").agg(
-        F.min("c").alias("low"), F.max("c").alias("high"), F.max("in_matrix").alias("found"))
-        .filter("found AND low != high").select("token"), MAX_BROADCAST_TOKENS)
-    entries = stage(entries.join(contested.for_join(), "token"), "contested-shingles")
-    first_of_group = F.col("id") == F.col("component")
-    leaders = components
-    for asks in (first_of_group, ~F.col("led")):
-        marked = entries.join(leaders.select("id", (F.col("id") == F.col("component")).alias("led")), "id", "left").fillna(
-            True, ["led"])
-        pairs = stage(_partner_groups(marked, components, percent, asks), "partner-groups")
+    leaders = entries.select("id").distinct().join(components, "id", "left").filter("component IS NULL OR id = component")
+    entries = entries.join(stage(leaders.select("id", F.lit(True).alias("leads")), "leaders"), "id", "left")
+    for asks in (F.col("leads").isNotNull(), F.col("leads").isNull()):
+        pairs = stage(_partner_groups(entries, components, percent, asks), "partner-groups")
         load = stage(pairs.groupBy("part").agg(_load().alias("chunks")), "partner-load")
         asking = pairs.join(load, "part").select("part", F.pmod(F.xxhash64("id"), "chunks").cast("int").alias("chunk"),
                                                  "id", F.lit(True).alias("asks"), F.lit(False).alias("member"))
