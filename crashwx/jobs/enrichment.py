@@ -15,11 +15,13 @@ from crashwx.plans.from_batches import enrich_from_readings
 from crashwx.plans.incremental import (enrich_increment, merge_daily_batches, publish_days,
                                        read_enriched)
 from crashwx.plans.keyed_table import KeyedTable, suggested_buckets
-from crashwx.plans.readings import prepare_readings
+from crashwx.plans.readings import conform, prepare_readings
+from crashwx.plans.refresh import EnrichedState
 from crashwx.schema import (CRASH_COLUMNS, ENRICHED_COLUMNS, FIFTEEN_MILES_KM, MEASURES,
                             STUDY_WINDOW)
 from crashwx.sources import tables
-from crashwx.sources.sinks import write_table
+from crashwx.sources.batch_lines import parse_lines
+from crashwx.sources.sinks import replace_changed_partitions, write_table
 from crashwx.sources.tables import table_path
 from crashwx.sources.workspace import fresh_work_path
 
@@ -85,15 +87,27 @@ def enrich_latest_crashes(spark: SparkSession, folder: str, output: str | None =
                           ) -> DataFrame:
     """Current state of each collision enriched, stored partitioned by crash year.
 
-    Undated crashes land in their own (default) partition; only partitions present in the new
-    result are replaced.
+    Undated crashes land in their own partition. A run to an existing ``output`` writes only the years
+    whose rows differ, and empties those that no crash falls into any more.
     """
     path = output or fresh_work_path(spark, "enriched_latest")
     df = enriched_latest(spark, folder).withColumn("crash_year", F.year("crash_date"))
-    write_table(df, path, partition_by=["crash_year"], dynamic=True)
+    replace_changed_partitions(df, path, "crash_year")
     return spark.read.parquet(path).select(*ENRICHED_COLUMNS)
 
 
+def refresh_enrichment_new_readings(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The enriched current state after further weather files arrived, and which crashes they changed.
+
+    The state is built from the stored readings, then takes in the readings of the downloaded files.
+    """
+    enriched = EnrichedState(spark, state or fresh_work_path(spark, "enriched_state"),
+                             buckets=suggested_buckets(spark, table_path(folder, "crashes")))
+    enriched.build(tables.crashes(spark, folder), tables.station_days(spark, folder))
+    enriched.refresh(conform(parse_lines(tables.weather_batch_lines(spark, folder))))
+    return enriched.read().select(*ENRICHED_COLUMNS, (F.col("revision") > 0).alias("changed"))
+
+
 def _scope_days(spark: SparkSession, folder: str):
     """Per reporting day: the day's windowed means of cleaned rows (NULL outside the window)."""
     days = (cleaned(spark, folder).groupBy(F.col("obs_date").alias("__day"))

@@ -5,6 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
+
+from crashwx.operators.sizing import stage
 
 
 def _qualified(spark: SparkSession, path: str, encoded: bool = False) -> str:
@@ -45,6 +49,40 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     w.save(path)
 
 
+def _partition_digests(df: DataFrame, column: str) -> dict:
+    """For every value of ``column``, a digest of its rows in any order; doubles count to nine decimals."""
+    values = [F.round(f.name, 9) if isinstance(f.dataType, DoubleType) else F.col(f.name)
+              for f in sorted(df.schema.fields, key=lambda f: f.name) if f.name != column]
+    # Nulls are marked, since a hash passes over them.
+    row = F.xxhash64(*values, F.concat(*[value.isNull().cast("string") for value in values]))
+    rows = df.groupBy(column).agg(F.count("*"), F.sum(row.cast("decimal(38,0)"))).collect()
+    return {value: tuple(digest) for value, *digest in rows}
+
+
+def replace_changed_partitions(df: DataFrame, path: str, column: str) -> list:
+    """Store ``df`` partitioned by ``column``, a few distinct values, writing only partitions that differ.
+
+    Partitions that ``df`` has no rows for any more are left empty. Returns the values written or emptied.
+    """
+    spark = df.sparkSession
+    new = stage(df, "partitions")
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(root):
+        write_table(new, path, partition_by=[column], inputs=df.inputFiles())
+        return sorted(_partition_digests(new, column), key=str)
+    digests, stored = _partition_digests(new, column), _partition_digests(spark.read.parquet(path), column)
+    changed = [value for value, digest in digests.items() if stored.get(value) != digest]
+    if changed:
+        same = [F.col(column).eqNullSafe(F.lit(value)) for value in changed]
+        write_table(new.where(F.array_contains(F.array(*same), True)), path, partition_by=[column], dynamic=True,
+                    inputs=df.inputFiles())
+    emptied = [value for value in stored if value not in digests]
+    for value in emptied:
+        name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        new.limit(0).drop(column).write.mode("overwrite").parquet(f"{path}/{column}={name}")
+    return sorted(changed + emptied, key=str)
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False,
               inputs: Iterable[str] = ()) -> None:
     """Comma-separated UTF-8 with a header, doubled-quote escaping, replacing earlier output.
