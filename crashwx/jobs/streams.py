@@ -10,6 +10,7 @@ from crashwx.sources.tables import table_path
 from crashwx.sources.workspace import fresh_work_path
 from crashwx.streaming.crash_stream import (stream_current_state, stream_daily_counts,
                                             stream_enriched)
+from crashwx.streaming.weather_stream import WeatherIntake
 
 
 def _feed(spark: SparkSession, folder: str):
@@ -35,3 +36,10 @@ def stream_enrich_crashes(spark: SparkSession, folder: str) -> DataFrame:
     path, schema = _feed(spark, folder)
     return stream_enriched(spark, path, schema, tables.station_days(spark, folder),
                            fresh_work_path(spark, "stream_enriched"))
+
+
+def stream_weather_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings and quarantined lines of the weather files, taken in as a stream of lines."""
+    intake = WeatherIntake(spark, fresh_work_path(spark, "weather_intake"))
+    intake.run(table_path(folder, "weather_batch_lines"))
+    return intake.lines()

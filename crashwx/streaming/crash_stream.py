@@ -19,6 +19,9 @@ from crashwx.plans.enrich import enrich, weather_days
 from crashwx.plans.keyed_table import KeyedTable, path_exists, suggested_buckets
 from crashwx.schema import ENRICHED_COLUMNS, QUALIFY_THRESHOLD
 
+#: Files that one micro-batch takes at most, so that a backlog is worked off in portions.
+MAX_FILES_PER_TRIGGER = 1000
+
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """``path`` as the streaming file source accepts it.
@@ -33,7 +36,7 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def read_feed(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None
+def read_feed(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
               ) -> DataFrame:
     """The published crash records at ``path`` (Parquet files) as a stream in stored order."""
     reader = spark.readStream.schema(schema)
@@ -67,7 +70,7 @@ def _table(spark: SparkSession, path: str, feed_path: str) -> KeyedTable:
 
 
 def stream_current_state(spark: SparkSession, feed_path: str, schema, table_path: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Current state of every crash, maintained from the stream; returns the table."""
     table = _table(spark, table_path, feed_path)
     run_upserts(read_feed(spark, feed_path, schema, max_files_per_trigger), table)
@@ -75,7 +78,7 @@ def stream_current_state(spark: SparkSession, feed_path: str, schema, table_path
 
 
 def stream_daily_counts(spark: SparkSession, feed_path: str, schema, table_path: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Collisions per crash day of their latest versions, corrected as records arrive.
 
     Each micro-batch reduces its records to the newest version per collision, looks up the
@@ -126,7 +129,7 @@ def stream_daily_counts(spark: SparkSession, feed_path: str, schema, table_path:
 
 
 def stream_enriched(spark: SparkSession, feed_path: str, schema, readings: DataFrame,
-                    table_path: str, max_files_per_trigger: int | None = None,
+                    table_path: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
                     **enrich_options) -> DataFrame:
     """Enriched current state of every crash, upserted as records are published."""
     table = _table(spark, table_path, feed_path)
