@@ -63,7 +63,8 @@ def repeated_text_cuts(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
         F.coalesce(removed, F.lit(0)).alias("n_removed"),
         F.coalesce(F.size("spans"), F.lit(0)).cast("long").alias("n_spans"),
-        F.sha2(repeated_text.without_spans(F.col("text"), F.col("spans")), 256).alias("kept_sha256"))
+        F.sha2(repeated_text.without_spans(F.col("text"), F.col("spans")), 256).alias("kept_sha256"),
+        repeated_text.readable_rest(F.col("text"), F.col("spans")).alias("text"))
 
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:

@@ -273,16 +273,20 @@ def without_spans(text: Column, spans: Column) -> Column:
     return F.when(spans.isNull(), data).otherwise(F.array_join(gaps, "").cast("binary"))
 
 
+def readable_rest(text: Column, spans: Column) -> Column:
+    """The text outside ``spans``, as a string. A character that a cut runs through goes with it."""
+    kept = without_spans(text, spans).cast("string")
+    whole = F.when(F.is_valid_utf8(kept), kept).otherwise(F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit("")))
+    return F.when(spans.isNull(), text).otherwise(whole)
+
+
 def drop_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  min_bytes: int = 400) -> DataFrame:
     """``docs`` with every repeated string cut out of the texts; rows and columns stay as they are.
 
-    All occurrences go. A character that a cut runs through goes with it.
+    All occurrences go.
     """
     spans = repeated_spans(repeat_groups(docs, id_column, text_column, min_bytes)).select(
         F.col("id").alias(id_column), F.col("spans").alias("repeated_spans_of_text"))
-    kept = without_spans(F.col(text_column), F.col("repeated_spans_of_text")).cast("string")
-    whole = F.when(F.is_valid_utf8(kept), kept).otherwise(
-        F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit("")))
-    return (docs.join(spans, id_column, "left").withColumn(text_column, F.when(
-        F.col("repeated_spans_of_text").isNull(), F.col(text_column)).otherwise(whole)).select(*docs.columns))
+    rest = readable_rest(F.col(text_column), F.col("repeated_spans_of_text"))
+    return docs.join(spans, id_column, "left").withColumn(text_column, rest).select(*docs.columns)
