@@ -12,6 +12,7 @@ from crashwx.functions.nulls import nan_to_null
 from crashwx.jobs.common import cleaned, latest_crashes, qualified
 from crashwx.operators.crash_records import match_input
 from crashwx.operators.groups import sort_by_date
+from crashwx.operators.interpolation import interpolate, withheld_errors
 from crashwx.operators.quality import keep_stations, station_completeness
 from crashwx.operators.reports import street
 from crashwx.operators.sizing import materialize, spread, stage
@@ -88,6 +89,24 @@ def approx_nearest_station(spark: SparkSession, folder: str) -> DataFrame:
                           F.col("nearest.distance_km").alias("distance_km"))
 
 
+def _measured_days(spark: SparkSession, folder: str):
+    """Day table of the qualified stations' raw values; NaN and a zero average temperature are missing."""
+    raw = qualified(spark, folder).withColumns({m: nan_to_null(m) for m in TESTED_MEASURES})
+    raw = raw.withColumn("avg_temp", F.nullif(F.col("avg_temp"), F.lit(0.0)))
+    return materialize_days(day_candidates(raw, carry=TESTED_MEASURES))
+
+
+def interpolate_crash_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Weather at every matchable crash from the four nearest stations that reported each measure."""
+    crashes = match_input(tables.crashes(spark, folder)).select("collision_id", "crash_date", "latitude", "longitude")
+    return interpolate(crashes, _measured_days(spark, folder), TESTED_MEASURES)
+
+
+def weather_estimate_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """How far three estimates of local weather lie from readings withheld from them."""
+    return withheld_errors(_measured_days(spark, folder).df, TESTED_MEASURES)
+
+
 def nearest_station_per_measure(spark: SparkSession, folder: str) -> DataFrame:
     """Per matchable crash and measure, the value of the nearest station that reported it."""
     raw = qualified(spark, folder).withColumns({m: nan_to_null(m) for m in MEASURES})
