@@ -39,10 +39,10 @@ from crashwx.operators.sizing import materialize, stage
 #: Shingles of the documents that one task compares, each document counting as DOCUMENT_COST more.
 CELL_COST = 400_000
 DOCUMENT_COST = 400
-#: Counters for how many documents hold a shingle; only counters far above the average are passed on.
+#: Counters for how many documents hold a shingle; a task passes on those above twice its average.
 COUNTERS = 1 << 20
 #: Shared shingles of different groups that may be broadcast (about 16 bytes each).
-MAX_BROADCAST_TOKENS = 2_000_000
+MAX_BROADCAST_TOKENS = 500_000
 
 
 def _sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -58,7 +58,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
             sets = _sets(part.column("text"), width)
             totals += np.bincount((np.concatenate(sets) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
             yield _sketch_rows(part.column("id"), sets)
-    often = np.flatnonzero(totals > 4 * totals.mean() + 16)
+    often = np.flatnonzero(totals > 2 * totals.mean())
     yield _sketch_rows(pa.array([None], pa.int64()), [np.zeros(0, dtype=np.uint64)], often, totals[often])
 
 
