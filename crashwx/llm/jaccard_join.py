@@ -39,8 +39,11 @@ from crashwx.operators.sizing import materialize, stage
 #: Shingles of the documents that one task compares, each document counting as DOCUMENT_COST more.
 CELL_COST = 400_000
 DOCUMENT_COST = 400
-#: Counters for how many documents hold a shingle; a task passes on those above twice its average.
-COUNTERS = 1 << 20
+#: Counters for how many documents hold a shingle, stored and summed in blocks.
+COUNTERS = 1 << 21
+COUNTER_BLOCK = 1 << 14
+#: Groups in which the counters of many tasks are summed first.
+LANES = 1000
 #: Shared shingles of different groups that may be broadcast (about 16 bytes each).
 MAX_BROADCAST_TOKENS = 500_000
 
@@ -51,18 +54,22 @@ def _sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Size and digest of every set; then, under a null id, how often frequent shingles occur."""
+    """Size and digest of every set; then, under a null id, how many sets hold the shingles of each counter."""
     totals = np.zeros(COUNTERS, dtype=np.int64)
     for batch in batches:
         for part in small_slices(batch, "text"):
             sets = _sets(part.column("text"), width)
-            totals += np.bincount((np.concatenate(sets) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+            np.add.at(totals, _counters(np.concatenate(sets)), 1)
             yield _sketch_rows(part.column("id"), sets)
-    often = np.flatnonzero(totals > 2 * totals.mean())
-    yield _sketch_rows(pa.array([None], pa.int64()), [np.zeros(0, dtype=np.uint64)], often, totals[often])
+    for block, counts in enumerate(totals.reshape(-1, COUNTER_BLOCK)):
+        yield _sketch_rows(pa.array([None], pa.int64()), [np.zeros(0, dtype=np.uint64)], block, counts)
 
 
-def _sketch_rows(ids: pa.Array, sets: list[np.ndarray], counters: np.ndarray | None = None,
+def _counters(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _sketch_rows(ids: pa.Array, sets: list[np.ndarray], block: int | None = None,
                  counts: np.ndarray | None = None) -> pa.RecordBatch:
     def column(values):
         return pa.array(np.array(values, dtype=np.uint64).view(np.int64))
@@ -71,17 +78,26 @@ def _sketch_rows(ids: pa.Array, sets: list[np.ndarray], counters: np.ndarray | N
         "id": ids, "n_shingles": column([len(s) for s in sets]),
         "set_sum": column([s.sum(dtype=np.uint64) for s in sets]),
         "set_fold": column([mix(s).sum(dtype=np.uint64) for s in sets]),
-        "counters": pa.array([counters] * len(sets), pa.list_(pa.int64())),
+        "block": pa.array([block] * len(sets), pa.int64()),
         "counts": pa.array([counts] * len(sets), pa.list_(pa.int64()))})
 
 
+def _summed(blocks: pa.Table) -> pa.Table:
+    counts = blocks.column("counts").combine_chunks().flatten().to_numpy().reshape(-1, COUNTER_BLOCK).sum(axis=0)
+    return pa.table({"block": blocks.column("block").slice(0, 1), "counts": pa.array([counts], pa.list_(pa.int64()))})
+
+
 def _frequency_classes(sketches: DataFrame) -> np.ndarray:
-    """For every counter, the binary magnitude of its count; 0 for those far from frequent."""
-    entries = sketches.filter("id IS NULL").select(F.explode(F.arrays_zip("counters", "counts")).alias("entry"))
-    sums = entries.groupBy("entry.counters").agg(F.sum("entry.counts").alias("n")).toArrow()
-    classes = np.zeros(COUNTERS, dtype=np.uint8)
-    classes[sums.column("counters").to_numpy()] = np.log2(np.maximum(sums.column("n").to_numpy(), 1)) + 1
-    return classes
+    """For every counter, the binary magnitude of its excess over the usual count; 0 within the usual spread."""
+    blocks = (sketches.filter("id IS NULL").groupBy("block", F.pmod(F.xxhash64("counts"), F.lit(LANES)))
+              .applyInArrow(_summed, "block long, counts array<long>")
+              .groupBy("block").applyInArrow(_summed, "block long, counts array<long>").toArrow())
+    totals = np.zeros((COUNTERS // COUNTER_BLOCK, COUNTER_BLOCK), dtype=np.int64)
+    for block, counts in zip(blocks.column("block").to_pylist(), blocks.column("counts")):
+        totals[block] = counts.values.to_numpy()
+    low, usual = np.percentile(totals, (16, 50))
+    excess = totals.ravel() - usual
+    return np.where(excess > 3 * (usual - low), np.log2(np.maximum(excess, 1)) + 1, 0).astype(np.uint8)
 
 
 def _rarest(batches: Iterator[pa.RecordBatch], width: int, percent: int, classes: np.ndarray
@@ -93,7 +109,7 @@ def _rarest(batches: Iterator[pa.RecordBatch], width: int, percent: int, classes
             for own in _sets(part.column("text"), width):
                 n = len(own)
                 extra = n * (100 - percent) // 300
-                by_rarity = own[np.argsort(classes[(own % np.uint64(COUNTERS)).astype(np.int64)], kind="stable")]
+                by_rarity = own[np.argsort(classes[_counters(own)], kind="stable")]
                 chosen.append(by_rarity[:n + 1 + (-percent * n) // 100 + extra].view(np.int64))
                 indexed.append(n + 1 + (-2 * percent * n) // (100 + percent) + extra)
             yield pa.record_batch({"id": part.column("id"), "tokens": pa.array(chosen, pa.list_(pa.int64())),
@@ -212,9 +228,9 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).filter("id IS NOT NULL")
     sketches = stage(texts.mapInArrow(
         lambda batches: _sketches(batches, shingle_words), "id long, n_shingles long, set_sum long, set_fold long, "
-        "counters array<long>, counts array<long>"), "sketches")
+        "block long, counts array<long>"), "sketches")
     classes = _frequency_classes(sketches)
-    sketches = sketches.filter("id IS NOT NULL").drop("counters", "counts")
+    sketches = sketches.filter("id IS NOT NULL").drop("block", "counts")
     same_set = ["set_sum", "set_fold", "n_shingles"]
     firsts = stage(sketches.filter("n_shingles > 0").groupBy(*same_set).agg(F.min("id").alias("id")), "distinct-sets")
     rare = texts.mapInArrow(lambda batches: _rarest(batches, shingle_words, percent, classes),
