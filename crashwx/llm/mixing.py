@@ -35,7 +35,7 @@ LANES = 512
 
 @dataclass(frozen=True)
 class Mix:
-    """``documents``: id, source, size, source_size, target, and ``start``, the place of its first
+    """``documents``: id, row, source, size, source_size, target, and ``start``, the place of its first
     word in its source. ``pieces``: the parts of documents in every slot of every shard."""
 
     documents: DataFrame
@@ -82,10 +82,10 @@ def _permuted(index: pd.Series, count: pd.Series, key: pd.Series) -> pd.Series:
     return pd.Series(permuted(index.to_numpy(), count.to_numpy(), key.to_numpy()))
 
 
-def _laid_out(docs: DataFrame, id_column: str, text_column: str, source_column: str) -> DataFrame:
+def _laid_out(docs: DataFrame, id_column: str, text_column: str, source_column: str, row: Column) -> DataFrame:
     """``docs`` without texts, each with the number of words before it in its source."""
     sized = stage(docs.select(
-        F.col(id_column).alias("id"), F.col(source_column).cast("string").alias("source"),
+        F.col(id_column).alias("id"), row.alias("row"), F.col(source_column).cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
         .withColumn("lane", F.pmod(F.xxhash64("id"), F.lit(LANES)).cast("int")), "document-sizes")
     # The running sum goes lane by lane, so that a large source is not summed by one task.
@@ -93,10 +93,10 @@ def _laid_out(docs: DataFrame, id_column: str, text_column: str, source_column:
     before = Window.partitionBy("source").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
     lanes = stage(lanes.select("source", "lane", F.coalesce(F.sum("lane_size").over(before), F.lit(0))
                                .alias("lane_start")), "lane-starts").alias("l")
-    within = Window.partitionBy("source", "lane").orderBy("id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "lane").orderBy("id", "size", "row").rowsBetween(Window.unboundedPreceding, -1)
     return (sized.withColumn("offset", F.coalesce(F.sum("size").over(within), F.lit(0))).alias("d")
             .join(lanes, F.col("d.source").eqNullSafe(F.col("l.source")) & (F.col("d.lane") == F.col("l.lane")))
-            .select("d.id", "d.source", "d.size", (F.col("lane_start") + F.col("offset")).alias("start")))
+            .select("d.id", "d.row", "d.source", "d.size", (F.col("lane_start") + F.col("offset")).alias("start")))
 
 
 def _draw(batches: Iterator[pd.DataFrame], shares: np.ndarray, seed: int) -> Iterator[pd.DataFrame]:
@@ -108,10 +108,14 @@ def _draw(batches: Iterator[pd.DataFrame], shares: np.ndarray, seed: int) -> Ite
 
 def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.5, max_repeats: int = 2,
         id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
-        block_words: int = BLOCK_WORDS, seed: int = 0) -> Mix:
-    """Mix ``docs`` to ``share`` times their size; ``weights`` repeat over the sorted sources."""
+        block_words: int = BLOCK_WORDS, seed: int = 0, row_column: str | None = None) -> Mix:
+    """Mix ``docs`` to ``share`` times their size; ``weights`` repeat over the sorted sources.
+
+    ``row_column`` names a column that tells rows with equal ids apart; the result carries it as ``row``.
+    """
     spark = docs.sparkSession
-    laid = stage(_laid_out(docs, id_column, text_column, source_column), "laid-out")
+    laid = stage(_laid_out(docs, id_column, text_column, source_column,
+                           F.col(row_column) if row_column else F.lit(None).cast("long")), "laid-out")
     rows = laid.groupBy("source").agg(F.sum("size").alias("size")).collect()
     rows.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     sizes = [r["size"] for r in rows]
@@ -124,7 +128,7 @@ def mix(docs: DataFrame, weights: Sequence[float], share: float = 1.5, max_repea
         [(i, r["source"], r["size"], float(t), b, n) for i, (r, t, b, n) in enumerate(zip(rows, goal, blocks, slots))],
         "number int, source string, source_size long, target double, blocks long, slots long")
     documents = (laid.alias("d").join(F.broadcast(sources.alias("s")), F.col("d.source").eqNullSafe(F.col("s.source")))
-                 .select("id", "d.source", "number", "size", "source_size", "target", "start"))
+                 .select("id", "row", "d.source", "number", "size", "source_size", "target", "start"))
 
     shares = np.array(slots) / max(1, sum(slots))
     drawn = spark.range(-(-sum(slots) // SHARD_BLOCKS)).mapInPandas(
@@ -172,18 +176,28 @@ def _cut(text: Column, parts: Column) -> Column:
         words, (p["first_word"] + 1).cast("int"), p["n_words"].cast("int")))), "")
 
 
+def _unused(name: str, docs: DataFrame) -> str:
+    """``name``, lengthened until no column of ``docs`` has it."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def mixed_documents(docs: DataFrame, weights: Sequence[float], id_column: str = "doc_id",
                     text_column: str = "text", **options) -> DataFrame:
     """The mix as documents: a row for each pass that took words of a document, columns as in ``docs``.
 
-    Documents taken whole keep their text; of others the row holds the taken words. Rows that share
-    an id appear as often as they were drawn together.
+    Documents taken whole keep their text; of others the row holds the taken words. The rows are numbered
+    once, in a stored copy, so that rows with a common or null id each yield their own words.
     """
-    mixed = mix(docs, weights, id_column=id_column, text_column=text_column, **options)
-    draws = (mixed.pieces.groupBy("number", "start", "id", "round")
+    row, draw = _unused("row", docs), _unused("draw", docs)
+    docs_by_row = stage(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
+    mixed = mix(docs_by_row, weights, id_column=id_column, text_column=text_column, row_column=row, **options)
+    draws = (mixed.pieces.groupBy("number", "start", "round")
              .agg(F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("parts"), F.sum("n_words").alias("n"))
-             .join(mixed.documents.filter("size > 0").select("number", "start", "size"), ["number", "start"])
-             .select(F.col("id").alias("drawn_id"), F.struct("parts", (F.col("n") == F.col("size")).alias("whole")).alias("draw")))
-    text = F.when(F.col("draw.whole"), F.col(text_column)).otherwise(_cut(F.col(text_column), F.col("draw.parts")))
-    return (docs.join(draws, F.col(id_column).eqNullSafe(F.col("drawn_id")))
-            .withColumn(text_column, text).select(*docs.columns))
+             .join(mixed.documents.filter("size > 0").select("number", "start", "size", "row"), ["number", "start"])
+             .select(F.col("row").alias(row), F.struct("parts", (F.col("n") == F.col("size")).alias("whole")).alias(draw)))
+    own = F.col(draw)
+    text = F.when(own["whole"], F.col(text_column)).otherwise(_cut(F.col(text_column), own["parts"]))
+    return docs_by_row.join(draws, row).withColumn(text_column, text).select(*docs.columns)

@@ -51,6 +51,17 @@ def test_mixed_documents_hold_the_taken_words(spark):
     assert seen == {k: v for k, v in taken.items() if v}
 
 
+def test_rows_with_a_common_id_yield_their_own_words(spark):
+    rows = [(7, "a " * 90, 1), (7, "b " * 90, 2), (7, "b " * 90, 3), (7, "c " * 30, 4), (None, "d " * 50, 5), (None, "e " * 50, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, draw int").selectExpr("*", "'web' AS source", "0 AS row")
+    taken = {}
+    for r in mixed_documents(docs, (1,), block_words=16).collect():
+        taken[r["draw"]] = taken.get(r["draw"], 0) + len(r["text"].split())
+        assert set(r["text"].split()) == {rows[r["draw"] - 1][1][0]}
+    assert sum(taken.values()) == 600
+    assert all(len(text.split()) <= taken[n] <= 2 * len(text.split()) for _, text, n in rows)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert words_taken(mix(docs, (1,))).count() == 0
