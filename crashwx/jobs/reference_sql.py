@@ -718,3 +718,106 @@ QUERIES.update({
     "station_reading_staleness": STATION_READING_STALENESS_SQL,
     "skipped_station_error": SKIPPED_STATION_ERROR_SQL,
 })
+
+
+_NEIGHBOUR_DIFFERENCES = f"""
+points AS (
+  SELECT DISTINCT station_name, obs_date, latitude, longitude, measure, value
+  FROM (SELECT *, 'max_temp' AS measure, max_temp AS value FROM station_days
+        UNION ALL SELECT *, 'min_temp', min_temp FROM station_days)
+  WHERE station_name IS NOT NULL AND {_OK.format('value')}),
+differences AS (
+  SELECT p.station_name, p.obs_date, p.measure, p.value, count(*) AS neighbours,
+         p.value - median(o.value) AS difference
+  FROM points p JOIN points o ON o.obs_date = p.obs_date AND o.measure = p.measure
+   AND o.station_name != p.station_name
+   AND {_dist('p.latitude', 'p.longitude', 'o.latitude', 'o.longitude')} <= 50
+  GROUP BY p.station_name, p.obs_date, p.measure, p.latitude, p.longitude, p.value HAVING count(*) >= 3)"""
+
+NEIGHBOUR_READING_OUTLIERS_SQL = f"""
+WITH {_NEIGHBOUR_DIFFERENCES},
+centred AS (
+  SELECT d.*, abs(difference - centre) AS away
+  FROM differences d
+  JOIN (SELECT station_name, measure, median(difference) AS centre FROM differences GROUP BY ALL)
+  USING (station_name, measure)),
+scored AS (
+  SELECT c.*, 0.6745 * away / spread AS score
+  FROM centred c JOIN (SELECT station_name, measure, median(away) AS spread FROM centred GROUP BY ALL)
+  USING (station_name, measure) WHERE spread > 1e-9)
+SELECT station_name, obs_date, measure, value, neighbours, difference, score FROM scored WHERE score > 3.5"""
+
+# Both parts of every split, with their own means of the standardised values.
+STATION_LEVEL_SHIFTS_SQL = f"""
+WITH {_NEIGHBOUR_DIFFERENCES},
+daily AS (
+  SELECT station_name, measure, obs_date, avg(difference) AS d FROM differences GROUP BY ALL),
+z AS (
+  SELECT *, (d - avg(d) OVER s) / nullif(stddev_samp(d) OVER s, 0) AS z, count(*) OVER s AS days
+  FROM daily WINDOW s AS (PARTITION BY station_name, measure)
+  QUALIFY max(d) OVER s - min(d) OVER s > 1e-9),
+splits AS (
+  SELECT station_name, measure, days, obs_date AS shift_date, avg(d) OVER rest - avg(d) OVER before AS shift,
+         count(*) OVER before * pow(avg(z) OVER before, 2) + count(*) OVER rest * pow(avg(z) OVER rest, 2) AS score,
+         count(*) OVER before AS i
+  FROM z WINDOW
+    before AS (PARTITION BY station_name, measure ORDER BY obs_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+    rest AS (PARTITION BY station_name, measure ORDER BY obs_date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
+best AS (
+  SELECT *, max(score) OVER (PARTITION BY station_name, measure) AS statistic FROM splits WHERE i > 0)
+SELECT station_name, measure, days, shift_date, shift, statistic FROM best WHERE score >= statistic - 1e-9
+QUALIFY row_number() OVER (PARTITION BY station_name, measure ORDER BY shift_date) = 1"""
+
+_STREET = r"upper(regexp_replace(trim(on_street, E' \t\n\r\f\x0B'), '\s+', ' ', 'g'))"
+_LATEST = """
+latest AS (
+  SELECT * FROM crashes QUALIFY row_number() OVER (PARTITION BY collision_id ORDER BY updated_at DESC) = 1)"""
+
+MISSPELT_STREET_NAMES_SQL = f"""
+WITH RECURSIVE {_LATEST},
+streets AS (
+  SELECT street, count(*) AS crashes, string_split(street, ' ') AS words
+  FROM (SELECT {_STREET} AS street FROM latest) WHERE street != '' GROUP BY street),
+compared AS (
+  SELECT a.street, b.street AS other, b.crashes,
+         list_filter(list_zip(a.words, b.words), lambda p: p[1] != p[2]) AS differing
+  FROM streets a JOIN streets b ON len(a.words) = len(b.words) AND b.crashes >= 10 * a.crashes),
+links AS (
+  SELECT street, other FROM (SELECT *, differing[1][1] AS v, differing[1][2] AS w FROM compared WHERE len(differing) = 1)
+  WHERE length(v) >= 5 AND length(w) >= 5 AND NOT regexp_matches(v || w, '[0-9]') AND damerau_levenshtein(v, w) = 1
+  QUALIFY row_number() OVER (PARTITION BY street ORDER BY crashes DESC, other) = 1),
+followed AS (
+  SELECT street, street AS reached FROM streets
+  UNION ALL SELECT f.street, l.other FROM followed f JOIN links l ON l.street = f.reached),
+named AS (
+  SELECT street, reached AS street_group FROM followed WHERE reached NOT IN (SELECT street FROM links))
+SELECT street, crashes, street_group, CAST(sum(crashes) OVER (PARTITION BY street_group) AS BIGINT) AS group_crashes
+FROM named JOIN streets USING (street)"""
+
+SECONDARY_CRASHES_SQL = f"""
+WITH RECURSIVE {_LATEST},
+located AS (
+  SELECT collision_id, latitude, longitude, {_STREET} AS street,
+         crash_date + CAST(lpad(crash_time, 5, '0') || ':00' AS TIME) AS moment
+  FROM latest c WHERE {_IN_BOX} AND regexp_full_match(crash_time, '([01]?[0-9]|2[0-3]):[0-5][0-9]')),
+links AS (
+  SELECT b.collision_id, a.collision_id AS primary_id,
+         CAST(date_diff('minute', a.moment, b.moment) AS INTEGER) AS minutes_after,
+         {_dist('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} AS distance_km
+  FROM located a JOIN located b ON a.street = b.street AND a.street != ''
+   AND b.moment > a.moment AND b.moment <= a.moment + INTERVAL 60 MINUTE
+  WHERE distance_km <= 1.609344
+  QUALIFY row_number() OVER (PARTITION BY b.collision_id
+                             ORDER BY minutes_after, distance_km, a.collision_id) = 1),
+followed AS (
+  SELECT collision_id, primary_id AS reached FROM links
+  UNION ALL SELECT f.collision_id, l.primary_id FROM followed f JOIN links l ON l.collision_id = f.reached)
+SELECT l.*, f.reached AS first_id FROM links l JOIN followed f USING (collision_id)
+WHERE f.reached NOT IN (SELECT collision_id FROM links)"""
+
+QUERIES.update({
+    "neighbour_reading_outliers": NEIGHBOUR_READING_OUTLIERS_SQL,
+    "station_level_shifts": STATION_LEVEL_SHIFTS_SQL,
+    "misspelt_street_names": MISSPELT_STREET_NAMES_SQL,
+    "secondary_crashes": SECONDARY_CRASHES_SQL,
+})

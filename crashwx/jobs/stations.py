@@ -10,6 +10,7 @@ from crashwx.jobs.common import cleaned, qualified
 from crashwx.operators import stations as st
 from crashwx.operators.calendar import calendar_days
 from crashwx.operators.impute import daily_means
+from crashwx.operators.neighbours import level_shifts, neighbour_differences, outliers
 from crashwx.operators.quality import (qualified_stations as keep_qualified, rank_by_completeness,
                                        station_completeness as completeness)
 from crashwx.operators.regression import ols_fit, predict
@@ -132,3 +133,13 @@ def avg_temp_model_imputation(spark: SparkSession, folder: str) -> DataFrame:
                    & ~is_missing("max_temp") & ~is_missing("min_temp"))
     return need.select("station_name", "obs_date", "max_temp", "min_temp",
                        predict(coef).alias("predicted"))
+
+
+def neighbour_reading_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Temperatures that the stations around contradict: the likely entry errors of any station."""
+    return outliers(neighbour_differences(tables.station_days(spark, folder), ("max_temp", "min_temp")))
+
+
+def station_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """The day on which each station's temperatures most likely moved to another level."""
+    return level_shifts(neighbour_differences(tables.station_days(spark, folder), ("max_temp", "min_temp")))
