@@ -20,6 +20,7 @@ from crashwx.operators.spatial import (MAX_BROADCAST_CANDIDATES, candidate_pairs
                                        entry_at, hoisted_point, materialize_days,
                                        nearest_station, term_km, with_nearest)
 from crashwx.operators.spatial_grid import approx_nearest
+from crashwx.operators.thresholds import threshold_tradeoff
 from crashwx.operators.update import latest_assignments
 from crashwx.schema import FIFTEEN_MILES_KM, MEASURES, QUALIFY_THRESHOLD
 from crashwx.sources import tables
@@ -369,3 +370,10 @@ def skipped_station_error(spark: SparkSession, folder: str) -> DataFrame:
     return (errors.where(F.col("station").isNotNull()).groupBy("measure", "band")
             .agg(F.count(F.lit(1)).alias("readings"), F.avg("station").alias("station_error"),
                  F.avg("mean").alias("mean_error")))
+
+
+def completeness_threshold_tradeoff(spark: SparkSession, folder: str,
+                                    thresholds: tuple[float, ...] = (0, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 1)) -> DataFrame:
+    """What each completeness threshold costs in stations, distance and gaps, to choose one by."""
+    crashes = match_input(tables.crashes(spark, folder)).select("crash_date", "latitude", "longitude")
+    return threshold_tradeoff(crashes, tables.station_days(spark, folder), thresholds)

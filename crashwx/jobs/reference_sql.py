@@ -821,3 +821,46 @@ QUERIES.update({
     "misspelt_street_names": MISSPELT_STREET_NAMES_SQL,
     "secondary_crashes": SECONDARY_CRASHES_SQL,
 })
+
+SNOW_EPISODE_CRASHES_SQL = f"""
+WITH {_QUALIFIED}, {_CLEAN_ZERO}, {_LATEST},
+days AS (
+  SELECT obs_date, avg(snowfall) AS snowfall,
+         (SELECT count(*) FROM latest WHERE crash_date = obs_date) AS crashes
+  FROM cleaned WHERE obs_date BETWEEN DATE '2013-01-01' AND DATE '2023-12-31' GROUP BY obs_date),
+snow AS (
+  SELECT *, (SELECT avg(o.crashes) FROM days o WHERE o.snowfall = 0
+             AND abs(date_diff('day', o.obs_date, s.obs_date)) IN (7, 14, 21, 28)) AS usual,
+         obs_date NOT IN (SELECT obs_date + 1 FROM days WHERE snowfall > 0) AS begins
+  FROM days s WHERE snowfall > 0),
+runs AS (SELECT *, count(*) FILTER (WHERE begins) OVER (ORDER BY obs_date) AS run FROM snow)
+SELECT min(obs_date) AS first_day, max(obs_date) AS last_day, count(*) AS days, sum(snowfall) AS snowfall,
+       CAST(sum(crashes) AS BIGINT) AS crashes, CASE WHEN bool_and(usual IS NOT NULL) THEN sum(usual) END AS expected
+FROM runs GROUP BY run"""
+
+COMPLETENESS_THRESHOLD_TRADEOFF_SQL = f"""
+WITH {_QUALIFIED},
+thresholds AS (SELECT unnest([0, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 1]::DOUBLE[]) AS threshold),
+matchable AS (
+  SELECT row_number() OVER () AS rid, * FROM crashes c WHERE {_IN_BOX} AND crash_date IS NOT NULL),
+reported AS (
+  SELECT station_name, obs_date, latitude, longitude, complete_records::DOUBLE / total_records AS completeness,
+         bool_or({_COMPLETE}) OVER (PARTITION BY station_name, obs_date) AS whole_day
+  FROM station_days JOIN completeness USING (station_name)),
+pairs AS (
+  SELECT rid, station_name, completeness, whole_day,
+         {_dist('m.latitude', 'm.longitude', 'r.latitude', 'r.longitude')} AS km
+  FROM matchable m JOIN (SELECT DISTINCT * FROM reported) r ON r.obs_date = m.crash_date),
+best AS (
+  SELECT threshold, rid, min(struct_pack(km := km, station_name := station_name, whole_day := whole_day)) AS s
+  FROM pairs JOIN thresholds ON completeness >= threshold GROUP BY threshold, rid)
+SELECT threshold,
+       (SELECT count(*) FROM completeness WHERE complete_records::DOUBLE / total_records >= threshold) AS stations,
+       count(s) AS matched, (SELECT count(*) FROM matchable) - count(s) AS unmatched, avg(s.km) AS mean_km,
+       count(*) FILTER (WHERE s.km > 24.14016) AS beyond_15_miles, count(*) FILTER (WHERE NOT s.whole_day) AS with_gaps
+FROM thresholds LEFT JOIN best USING (threshold) GROUP BY threshold"""
+
+QUERIES.update({
+    "snow_episode_crashes": SNOW_EPISODE_CRASHES_SQL,
+    "completeness_threshold_tradeoff": COMPLETENESS_THRESHOLD_TRADEOFF_SQL,
+})

@@ -10,11 +10,14 @@ from crashwx.jobs.common import cleaned, latest_crashes
 from crashwx.jobs.enrichment import enriched_latest
 from crashwx.operators import reports as rp
 from crashwx.operators.calendar import calendar_days
+from crashwx.operators.episodes import episodes
 from crashwx.operators.impute import daily_means
 from crashwx.operators.regression import ols_fit
 from crashwx.operators.sizing import materialize, stage
+from crashwx.plans.monthly_summaries import MonthlySummaries, trailing
 from crashwx.schema import SOURCE_DAILY_MEAN, SOURCE_STATION, STUDY_WINDOW
 from crashwx.sources import tables
+from crashwx.sources.workspace import fresh_work_path
 
 WITH_WEATHER = (SOURCE_STATION, SOURCE_DAILY_MEAN)
 RATIO_CONDITIONS = ("precipitation", "snowfall", "fog", "thunder", "sleet", "high_winds")
@@ -195,3 +198,22 @@ def approx_distinct_streets(spark: SparkSession, folder: str) -> DataFrame:
          .where(F.col("street").isNotNull()))
     return c.groupBy("district").agg(F.approx_count_distinct("street", 0.01).alias("streets"),
                                      F.count(F.lit(1)).alias("rows"))
+
+
+def snow_episode_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes during each spell of snow, and those that ordinary days of the same weekdays around it lead to expect."""
+    weather = daily_means(cleaned(spark, folder), STUDY_WINDOW, measures=("snowfall",))
+    counts = latest_crashes(spark, folder, "crash_date").groupBy(F.col("crash_date").alias("obs_date")).agg(
+        F.count("*").alias("crashes"))
+    days = weather.join(counts, "obs_date", "left").fillna(0, ["crashes"])
+    return episodes(stage(days, "snow-days"), "snowfall")
+
+
+def trailing_year_corners(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Month by month, the records, street corners and delays of the past twelve months.
+
+    ``state`` is where the monthly summaries are kept; a run with the same one reads new records only.
+    """
+    summaries = MonthlySummaries(spark, state or fresh_work_path(spark, "monthly-summaries"))
+    summaries.add(tables.crashes(spark, folder))
+    return trailing(summaries.read())
