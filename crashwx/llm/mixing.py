@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from crashwx.llm.row_keys import number_rows, unused_name
 from crashwx.operators.sizing import stage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -176,14 +177,6 @@ def _cut(text: Column, parts: Column) -> Column:
         words, (p["first_word"] + 1).cast("int"), p["n_words"].cast("int")))), "")
 
 
-def _unused(name: str, docs: DataFrame) -> str:
-    """``name``, lengthened until no column of ``docs`` has it."""
-    taken = {column.lower() for column in docs.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def mixed_documents(docs: DataFrame, weights: Sequence[float], id_column: str = "doc_id",
                     text_column: str = "text", **options) -> DataFrame:
     """The mix as documents: a row for each pass that took words of a document, columns as in ``docs``.
@@ -191,8 +184,8 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float], id_column: str =
     Documents taken whole keep their text; of others the row holds the taken words. The rows are numbered
     once, in a stored copy, so that rows with a common or null id each yield their own words.
     """
-    row, draw = _unused("row", docs), _unused("draw", docs)
-    docs_by_row = stage(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
+    row, draw = unused_name("row", docs), unused_name("draw", docs)
+    docs_by_row = number_rows(docs, row)
     mixed = mix(docs_by_row, weights, id_column=id_column, text_column=text_column, row_column=row, **options)
     draws = (mixed.pieces.groupBy("number", "start", "round")
              .agg(F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("parts"), F.sum("n_words").alias("n"))

@@ -16,8 +16,9 @@ that can be sorted apart without losing a match:
    counted by hash over the whole cluster, which finds the same repeated bytes.
 
 Lengths and positions are bytes of the UTF-8 text. Matches never cross documents. Null and short
-texts have no repeats; rows that share an id must hold the same text; rows with a null id are kept
-as they are. Further columns are carried along untouched.
+texts have no repeats; rows with a null id are kept as they are. :func:`drop_repeats` takes ids of any
+type and treats rows that share one as documents of their own; :func:`repeat_groups` reports places by id,
+so there ids are whole numbers and unique. Further columns are carried along untouched.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashwx.llm.row_keys import number_rows, unused_name
 from crashwx.llm.text_arrays import small_slices, span_hashes, text_bytes
 from crashwx.operators.sizing import stage
 
@@ -284,9 +286,13 @@ def drop_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                  min_bytes: int = 400) -> DataFrame:
     """``docs`` with every repeated string cut out of the texts; rows and columns stay as they are.
 
-    All occurrences go.
+    All occurrences go. The rows are numbered once, in a stored copy, so that a row only ever loses its own
+    repeats, whatever ids the others have.
     """
-    spans = repeated_spans(repeat_groups(docs, id_column, text_column, min_bytes)).select(
-        F.col("id").alias(id_column), F.col("spans").alias("repeated_spans_of_text"))
-    rest = readable_rest(F.col(text_column), F.col("repeated_spans_of_text"))
-    return docs.join(spans, id_column, "left").withColumn(text_column, rest).select(*docs.columns)
+    row, cuts = unused_name("row", docs), unused_name("cuts", docs)
+    numbered = number_rows(docs, row)
+    with_id = numbered.filter(F.col(id_column).isNotNull())
+    spans = repeated_spans(repeat_groups(with_id, row, text_column, min_bytes)).select(
+        F.col("id").alias(row), F.col("spans").alias(cuts))
+    rest = readable_rest(F.col(text_column), F.col(cuts))
+    return numbered.join(spans, row, "left").withColumn(text_column, rest).select(*docs.columns)

@@ -78,6 +78,15 @@ def test_columns_stay_and_characters_are_not_split(spark):
     assert [tuple(r) for r in rows] == [(None, "b" * 12, "null id", 1), (1, "aé!", "x", None), (2, "cè?", None, 5)]
 
 
+def test_rows_with_a_common_id_lose_only_their_own_repeats(spark):
+    passage = "one passage that stands in two texts"
+    texts = ["first " + passage, "nothing here repeats, so all of it has to stay as it is", passage + " last", "a copy said twice over",
+             "a copy said twice over"]
+    docs = spark.createDataFrame([("a", t, i) for i, t in enumerate(texts)], "doc_id string, text string, row int")
+    rows = drop_repeats(docs, min_bytes=20).orderBy("row").collect()
+    assert [r["text"] for r in rows] == ["first ", texts[1], " last", "", ""]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert drop_repeats(docs).count() == 0
