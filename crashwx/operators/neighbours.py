@@ -11,8 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashwx.functions.cells import cell_of, cells_within
-from crashwx.functions.geo import haversine_km
+from crashwx.functions.cells import axes, cell_of, cells_within, chord_km
 from crashwx.functions.nulls import is_missing
 
 #: Turns a median absolute deviation into the scale of a standard deviation.
@@ -22,9 +21,9 @@ SAME_VALUE = 1e-9
 SERIES = ("station_name", "measure")
 
 
-def array_median(values: Column) -> Column:
-    """The median of an array that holds no NULL; the mean of the middle two for an even number."""
-    ordered, n = F.array_sort(values), F.size(values)
+def sorted_median(ordered: Column) -> Column:
+    """The median of a sorted array that holds no NULL; the mean of the middle two for an even number."""
+    n = F.size(ordered)
     return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
 
 
@@ -43,20 +42,22 @@ def neighbour_differences(readings: DataFrame, measures: Sequence[str], radius_k
               .select("station_name", "obs_date", "latitude", "longitude", "v.*")
               .where(~is_missing("value")).distinct())
     size_km = 4 * radius_km
-    point = F.struct("station_name", "latitude", "longitude", "value",
+    place = [axis.alias(name) for name, axis in zip("xyz", axes("latitude", "longitude"))]
+    point = F.struct("station_name", "value", *place,
                      (F.col("cell") == cell_of("latitude", "longitude", size_km)).alias("home"))
     areas = (points.withColumn("cell", F.explode(cells_within("latitude", "longitude", radius_km, size_km)))
              .groupBy("obs_date", "measure", "cell").agg(F.collect_list(point).alias("points")))
 
     def is_neighbour(other: Column) -> Column:
-        distance = haversine_km("p.latitude", "p.longitude", other["latitude"], other["longitude"])
-        return (other["station_name"] != F.col("p.station_name")) & (distance <= radius_km)
+        # Straight lines compare as great circles do, without a sine for each pair.
+        dx, dy, dz = (other[axis] - F.col(f"p.{axis}") for axis in "xyz")
+        return (dx * dx + dy * dy + dz * dz <= chord_km(radius_km) ** 2) & (other["station_name"] != F.col("p.station_name"))
 
-    around = F.transform(F.filter("points", is_neighbour), lambda other: other["value"])
+    around = F.sort_array(F.transform(F.filter("points", is_neighbour), lambda other: other["value"]))
     found = (areas.select("*", F.explode(F.filter("points", lambda p: p["home"])).alias("p"))
              .select("obs_date", "measure", "p.station_name", "p.value", around.alias("around")))
     # The size test is part of the result, since a filter on it would scan the neighbours twice.
-    difference = F.when(F.size("around") >= min_neighbours, F.col("value") - array_median(F.col("around")))
+    difference = F.when(F.size("around") >= min_neighbours, F.col("value") - sorted_median(F.col("around")))
     return (found.select("station_name", "obs_date", "measure", "value",
                          F.size("around").cast("long").alias("neighbours"), difference.alias("difference")))
 
