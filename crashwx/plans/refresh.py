@@ -88,9 +88,11 @@ class EnrichedState:
         values = F.struct("closest_station", *MEASURES, "weather_source")
         stored = (self.table.read().join(touched.for_join(), "crash_date", "left_semi")
                   .select("collision_id", "crash_date", "latitude", "longitude", values.alias("before")))
-        again = enrich(stored, None, days=days, keep=("before",))
-        changed = stage(again.withColumn("after", values).where(weather_differs("before", "after"))
-                        .select(*ENRICHED_COLUMNS, F.lit(run).cast("long").alias("revision")), "changed-crashes")
+        # Written before filtering: the filter names every measure, and pushed below the enrichment it would repeat
+        # the search for the nearest station with each of them.
+        again = stage(enrich(stored, None, days=days, keep=("before",)), "enriched-again")
+        changed = (again.withColumn("after", values).where(weather_differs("before", "after"))
+                   .select(*ENRICHED_COLUMNS, F.lit(run).cast("long").alias("revision")))
         count = changed.count()
         if count:
             self.table.upsert(changed)

@@ -5,6 +5,8 @@ import os
 
 from pyspark.sql import functions as F
 
+from crashwx.operators.sizing import stage
+from crashwx.plans import refresh
 from crashwx.plans.enrich import enrich
 from crashwx.plans.refresh import EnrichedState
 from crashwx.schema import ENRICHED_COLUMNS, MEASURES
@@ -78,3 +80,18 @@ def test_only_changed_years_are_written(spark, scratch):
     assert sorted(map(tuple, stored.collect())) == [(1, 0.5, 2016), (2, None, 2016), (3, 1.0, 2015), (4, 2.0, 2017)]
     assert before == {f: os.stat(f"{path}/y=2017/{f}").st_mtime_ns for f in os.listdir(f"{path}/y=2017")}
     assert replace_changed_partitions(moved, path, "y") == []
+
+
+def test_a_refresh_searches_the_stations_once(spark, scratch, monkeypatch):
+    base = readings_of(spark, [(None, "A", day, 40.5, 1.0) for day in DAYS])
+    state = EnrichedState(spark, f"{scratch}/state", buckets=2)
+    state.build(crashes_of(spark), base)
+    searches = []
+
+    def counted(df, *name):
+        searches.append(df._jdf.queryExecution().optimizedPlan().toString().count("array_min("))
+        return stage(df, *name)
+
+    monkeypatch.setattr(refresh, "stage", counted)
+    assert state.refresh(readings_of(spark, [("one.csv", "C", day, 40.88, 5.0) for day in DAYS])) > 0
+    assert searches == [1]
