@@ -9,19 +9,24 @@ from pyspark.sql import functions as F
 
 
 def latest_versions(df: DataFrame, key: str = "collision_id", order: str = "updated_at",
-                    columns: Sequence[str] | None = None) -> DataFrame:
+                    columns: Sequence[str] | None = None, within: Sequence[str] = ()) -> DataFrame:
     """One row per ``key``: the whole row with the greatest ``order``.
 
     Implemented as ``max(struct(order, *rest))`` per key, so ties on ``order`` resolve to the same
-    whole row however the input is partitioned, an older version can never win, and the
-    aggregation combines map-side before the shuffle (a key holding a third of all rows costs
-    one partial row per task, not one huge task).
+    whole row however the input is partitioned, and an older version can never win.
+
+    Rows move to their key's task before anything is sorted. Nearly every key has a single row, so combining
+    rows before the move would sort all of a scan's rows in memory and save next to nothing.
+
+    ``within`` names columns that follow from the key; rows are dealt out by these instead of the key, and
+    come out ordered by them.
     """
     cols = list(columns) if columns is not None else df.columns
-    rest = [c for c in cols if c not in (key, order)]
+    rest = [c for c in cols if c not in (key, order, *within)]
     packed = F.struct(F.col(order).alias("__order"), *[F.col(c) for c in rest])
-    latest = df.groupBy(key).agg(F.max(packed).alias("__v"))
+    dealt = df.select(key, order, *rest, *within).repartition(*(within or [key]))
+    latest = dealt.groupBy(*within, key).agg(F.max(packed).alias("__v"))
     return latest.select(
-        *[F.col(key) if c == key else
+        *[F.col(c) if c in (key, *within) else
           (F.col("__v.__order").alias(order) if c == order else F.col(f"__v.{c}").alias(c))
           for c in cols])

@@ -6,6 +6,7 @@ import os
 import pytest
 from crashwx.functions.dates import parse_date_text
 from crashwx.functions.geo import inside_box
+from crashwx.operators.versions import latest_versions
 from crashwx.plans.keyed_table import KeyedTable
 from crashwx.sources.batch_lines import bad_lines, parse_lines
 from crashwx.sources.sinks import write_csv, write_table
@@ -94,3 +95,8 @@ def test_box_bounds_reach_the_file_reader(spark, scratch, capsys):
     spark.read.parquet(f"{scratch}/points").where(inside_box(F.col("latitude"), F.col("longitude"))).explain()
     pushed = capsys.readouterr().out.split("PushedFilters")[1]
     assert "GreaterThan(latitude" in pushed and "LessThan(latitude" in pushed
+
+
+def test_newest_versions_are_sorted_only_after_their_move(spark):
+    plan = latest_versions(versions(spark, [(1, 0, "old"), (1, 1, "new")]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
