@@ -51,11 +51,12 @@ def run_upserts(feed: DataFrame, table: KeyedTable,
                 columns: Sequence[str] | None = None) -> None:
     """Drain ``feed`` (available-now trigger) into ``table``, one idempotent upsert per batch.
 
-    ``columns`` limits the per-batch reduction to the columns ``transform`` needs.
+    ``columns`` limits a batch to the columns ``transform`` needs. It gets every record of the batch; the
+    upsert keeps the newest of each collision.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_versions(batch, columns=columns)
-        table.upsert(transform(latest) if transform else latest)
+        rows = batch.select(*columns) if columns else batch
+        table.upsert(transform(rows) if transform else rows)
         if on_batch:
             on_batch(table, batch_id)
 
@@ -136,8 +137,8 @@ def stream_enriched(spark: SparkSession, feed_path: str, schema, readings: DataF
     days = weather_days(readings, enrich_options.get("preset", "zero_fill"),
                         enrich_options.get("threshold", QUALIFY_THRESHOLD))
 
-    def enrich_batch(latest: DataFrame) -> DataFrame:
-        out = enrich(latest, readings, keep=("updated_at",), days=days, **enrich_options)
+    def enrich_batch(records: DataFrame) -> DataFrame:
+        out = enrich(records, readings, keep=("updated_at",), days=days, **enrich_options)
         return out.select(*ENRICHED_COLUMNS, "updated_at")
 
     run_upserts(read_feed(spark, feed_path, schema, max_files_per_trigger), table,

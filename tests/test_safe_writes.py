@@ -7,6 +7,7 @@ import pytest
 from crashwx.functions.dates import parse_date_text
 from crashwx.functions.geo import inside_box
 from crashwx.operators.versions import latest_versions
+from crashwx.plans import keyed_table
 from crashwx.plans.keyed_table import KeyedTable
 from crashwx.sources.batch_lines import bad_lines, parse_lines
 from crashwx.sources.sinks import write_csv, write_table
@@ -97,6 +98,14 @@ def test_box_bounds_reach_the_file_reader(spark, scratch, capsys):
     assert "GreaterThan(latitude" in pushed and "LessThan(latitude" in pushed
 
 
+def test_an_upsert_stores_only_the_table(spark, scratch, monkeypatch):
+    made = []
+    monkeypatch.setattr(keyed_table, "_delete", lambda _, path: made.append(path))
+    table = KeyedTable(spark, f"{scratch}/t", buckets=2)
+    table.upsert(versions(spark, [(1, 0, "old"), (1, 2, "new"), (1, 1, "late"), (2, 0, "only"), (2, 0, "only")]))
+    assert notes(table) == [(1, "new"), (2, "only")] and made == []
+
+
 def test_newest_versions_are_sorted_only_after_their_move(spark):
     plan = latest_versions(versions(spark, [(1, 0, "old"), (1, 1, "new")]))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
