@@ -18,9 +18,9 @@ def duplicate_report(crashes: DataFrame, key: str = "collision_id",
     """Keys delivered more than once: rows, distinct versions, identical copies, first/last time.
 
     Exact copies are counted by grouping whole rows first (arrays compare element by element),
-    so both steps are map-side combined aggregations and no join is needed.
+    so no join is needed. Rows move once, to their key's task, where all steps take place.
     """
-    per_row = crashes.groupBy(*crashes.columns).agg(F.count(F.lit(1)).alias("__n"))
+    per_row = crashes.repartition(key).groupBy(*crashes.columns).agg(F.count(F.lit(1)).alias("__n"))
     return (per_row.groupBy(key)
             .agg(F.sum("__n").alias("row_count"),
                  F.count_distinct(order).alias("versions"),

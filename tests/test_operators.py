@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from crashwx.functions.geo import haversine_km, in_box
 from crashwx.jobs import batches, matching, reports, stations
 from crashwx.jobs.reference_sql import NEAREST_STATION_MATCH_SQL
+from crashwx.operators.crash_records import duplicate_report
 from crashwx.operators.quality import station_completeness
 from crashwx.operators.update import update_from
 from crashwx.plans.enrich import enrich
@@ -264,3 +265,10 @@ def test_enrichment_without_broadcast_gives_the_same_rows(spark):
     small = enrich(crashes, readings).toPandas()
     shuffled = enrich(crashes, readings, max_broadcast=0)
     assert_same(shuffled.toPandas(), small)
+
+
+def test_duplicate_report_moves_rows_once(spark):
+    rows = spark.createDataFrame([(1, 5, "a"), (1, 5, "a"), (1, 6, None), (2, 5, "b")], "collision_id long, updated_at long, note string")
+    report = duplicate_report(rows)
+    assert [tuple(r) for r in report.collect()] == [(1, 3, 2, 1, 5, 6)]
+    assert duplicate_report(rows)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
