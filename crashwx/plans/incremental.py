@@ -44,7 +44,7 @@ def merge_daily_batches(table: KeyedTable, records: DataFrame, days: list[dt.dat
     first, last = (dt.datetime.combine(dt.date.fromisoformat(d), dt.time(), dt.timezone.utc) for d in (todo[0], todo[-1]))
     batch = records.where((F.col("updated_at") >= F.lit(first)) & (F.col("updated_at") < F.lit(last + dt.timedelta(days=1)))
                           & publish_day().isin([dt.date.fromisoformat(d) for d in todo]))
-    table.upsert(latest_versions(batch))
+    table.upsert(batch)
     table.commit(table.next_run() if run is None else run, batches=todo)
     return todo
 
