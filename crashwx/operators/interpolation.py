@@ -1,16 +1,20 @@
 """Weather at a place from several stations around it, weighted by inverse squared distance.
 
-Works on the day's candidate list of :func:`crashwx.operators.spatial.day_candidates`, so an event never
-multiplies and is estimated in the task that scans it. Every measure has its own stations: those that reported it.
+Works on the day's candidate list of :func:`crashwx.operators.spatial.day_candidates`. Every measure has its own
+stations: those that reported it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from crashwx.operators.day_search import column, distances_km, neighbourhoods, points, search_by_day, within_reach
 from crashwx.operators.sizing import Materialized, spread
 from crashwx.operators.spatial import candidate_terms, hoisted_point, term_km
 
@@ -52,14 +56,43 @@ def weighted_value(points: Column) -> Column:
     return F.when(found.isNotNull(), F.greatest(F.array_min(values), F.least(F.array_max(values), found)))
 
 
+def weighted_means(km: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """:func:`weighted_value` of many places at once, one per row, from the distances and values of their points."""
+    here = km <= SAME_PLACE_KM
+    weights = np.where(here.any(axis=1, keepdims=True), here, 1 / np.maximum(km, SAME_PLACE_KM) ** 2)
+    return np.clip((weights * values).sum(axis=1) / weights.sum(axis=1), values.min(axis=1), values.max(axis=1))
+
+
 def interpolate(events: DataFrame, days: Materialized, measures: Sequence[str], date: str = "crash_date",
                 lat: str = "latitude", lon: str = "longitude", count: int = 4) -> DataFrame:
     """Add an estimate of every measure from the ``count`` nearest stations that reported it on the event's day."""
-    joined = spread(events).join(days.for_join().withColumnRenamed("day", "__day"), F.col(date) == F.col("__day"), "left")
-    scored = hoisted_point(joined, lat, lon).withColumn("__terms", candidate_terms(F.col("stations")))
-    near = scored.select(*events.columns, *[nearest_points(F.col("__terms"), F.col("stations"), m, count).alias(f"__{m}")
-                                            for m in measures])
-    return near.select(*events.columns, *[weighted_value(F.col(f"__{m}")).alias(m) for m in measures])
+    readings = days.df.select("day", F.inline("stations")).select("day", "name", "lat", "lon", *measures)
+    kept = events.columns
+
+    def search(group: pa.Table, stations: pa.Table) -> pa.Table:
+        places = points(column(group, lat), column(group, lon))
+        name = np.unique(stations["name"].to_numpy(), return_inverse=True)[1]
+        estimates = np.full((len(measures), len(group)), np.nan)
+        reported = []
+        for measure in measures:
+            rows = np.column_stack([name, *[column(stations, c) for c in (measure, "lat", "lon")]])
+            # Each point once, by name and value, which is how ties are decided.
+            rows = np.unique(rows[~np.isnan(rows[:, 1])], axis=0)
+            reported.append((points(rows[:, 2], rows[:, 3]), rows[:, 1]))
+        for block, centre, radius in neighbourhoods(places):
+            for estimate, (at, values) in zip(estimates, reported):
+                if len(values):
+                    near = within_reach(distances_km(centre, at)[0], radius, count)
+                    km = distances_km(places[block], at[near])
+                    first = np.argsort(km, axis=1, kind="stable")[:, :count]
+                    estimate[block] = weighted_means(np.take_along_axis(km, first, axis=1), values[near][first])
+        group = group.select(kept)
+        for measure, estimate in zip(measures, estimates):
+            group = group.append_column(measure, pa.array(estimate, from_pandas=True))
+        return group
+
+    schema = StructType([*events.schema.fields, *[StructField(m, DoubleType()) for m in measures]])
+    return search_by_day(events, readings, search, schema, date)
 
 
 def withheld_errors(days: DataFrame, measures: Sequence[str], count: int = 4) -> DataFrame:

@@ -70,3 +70,15 @@ def test_withheld_readings(spark, readings):
     for r in found:
         error = np.array(errors[r.measure, r.method])
         assert (r.mean_error, r.rms_error) == pytest.approx((np.abs(error).mean(), np.sqrt((error**2).mean())), rel=1e-6)
+
+
+def test_events_without_place_day_or_stations_stay(spark):
+    days = materialize_days(day_candidates(spark.createDataFrame(
+        [("A", DAYS[0], 40.1, -73.9, 3.0), ("A", None, 40.1, -73.9, 8.0)],
+        "station_name string, obs_date date, latitude double, longitude double, a double"), carry=("a",)))
+    events = [(1, DAYS[0], 40.2, -73.8), (1, DAYS[0], 40.2, -73.8), (2, DAYS[0], None, -73.8), (3, None, 40.2, -73.8), (4, DAYS[1], 40.2, -73.8)]
+    table = spark.createDataFrame(events, "id long, crash_date date, latitude double, longitude double")
+    found = interpolate(table, days, ("a",))
+    # No event goes through the day's whole list of stations.
+    assert "lambda" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, found.select("id", "a").collect()), key=str) == [(1, 3.0), (1, 3.0), (2, None), (3, None), (4, None)]
