@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 
 def latest_versions(df: DataFrame, key: str = "collision_id", order: str = "updated_at",
-                    columns: Sequence[str] | None = None, within: Sequence[str] = ()) -> DataFrame:
+                    columns: Sequence[str] | None = None, within: Sequence[str] = (),
+                    tasks: int = 1) -> DataFrame:
     """One row per ``key``: the whole row with the greatest ``order``.
 
     Implemented as ``max(struct(order, *rest))`` per key, so ties on ``order`` resolve to the same
@@ -20,11 +21,16 @@ def latest_versions(df: DataFrame, key: str = "collision_id", order: str = "upda
 
     ``within`` names columns that follow from the key; rows are dealt out by these instead of the key, and
     come out ordered by them.
+
+    ``tasks`` is the least number of tasks that rows are dealt to. A task sorts its rows in memory, so it should
+    grow with the input.
     """
     cols = list(columns) if columns is not None else df.columns
     rest = [c for c in cols if c not in (key, order, *within)]
     packed = F.struct(F.col(order).alias("__order"), *[F.col(c) for c in rest])
-    dealt = df.select(key, order, *rest, *within).repartition(*(within or [key]))
+    # Without a number, Spark takes its usual one and merges small tasks.
+    number = [tasks] if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    dealt = df.select(key, order, *rest, *within).repartition(*number, *(within or [key]))
     latest = dealt.groupBy(*within, key).agg(F.max(packed).alias("__v"))
     return latest.select(
         *[F.col(c) if c in (key, *within) else
