@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashwx.functions.geo import inside_box
+from crashwx.functions.text import fold_text
 from crashwx.jobs.common import cleaned, latest_crashes
 from crashwx.jobs.enrichment import enriched_latest
 from crashwx.operators import reports as rp
@@ -151,12 +152,12 @@ def top_streets(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 def vehicle_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicles and crashes per normalised vehicle type."""
     latest = latest_crashes(spark, folder, "vehicle_types")
-    entries = rp.entry_counts(latest, "vehicle_types", "vehicle_type", drop_empty=True,
-                              by=["collision_id"])
-    per_crash = entries.groupBy("vehicle_type", "collision_id").agg(
-        F.count(F.lit(1)).alias("n"))
-    return per_crash.groupBy("vehicle_type").agg(F.sum("n").alias("vehicles"),
-                                                 F.count(F.lit(1)).alias("crashes"))
+    types = F.transform("vehicle_types", fold_text)
+    # A crash counts for a type at the type's first entry, so no task has to remember pairs of type and crash.
+    entries = latest.select(types.alias("types")).select("types", F.posexplode("types").alias("at", "vehicle_type"))
+    first = F.array_position("types", F.col("vehicle_type")) == F.col("at") + 1
+    return (entries.where("vehicle_type <> ''").groupBy("vehicle_type")
+            .agg(F.count(F.lit(1)).alias("vehicles"), F.count_if(first).alias("crashes")))
 
 
 def month_of_year_profile(spark: SparkSession, folder: str) -> DataFrame:
