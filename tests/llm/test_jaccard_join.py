@@ -59,3 +59,19 @@ def test_odd_rows(spark):
     found = jaccard_join.similar_groups(docs)
     assert sorted(tuple(row) for row in found.collect()) == [(7, 2, 7), (7, 2, 7), (9, 2, 7)]
     assert jaccard_join.similar_groups(docs.limit(0)).count() == 0
+
+
+def test_entries_of_shingles_move_once(spark, monkeypatch):
+    """Nearly all shingles have one holder, so a further shuffle by shingle would double the disk space."""
+    plans, stored = {}, jaccard_join.stage
+
+    def recording(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, name)
+
+    monkeypatch.setattr(jaccard_join, "stage", recording)
+    entries = spark.createDataFrame([(1, 9, 5, True), (2, 9, 5, False), (2, 9, 6, True), (3, 9, 7, False), (4, 9, 7, False)],
+                                    "id long, n_shingles long, token long, in_matrix boolean")
+    found, _ = jaccard_join._grouped(entries, 85)
+    assert {(row["id"], row["token"]) for row in found.collect()} == {(1, 5), (2, 5)}
+    assert plans["shared-shingles"].count("Exchange") == 1 and "Join" not in plans["shared-shingles"]
