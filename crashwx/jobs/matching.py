@@ -18,7 +18,7 @@ from crashwx.operators.reports import street
 from crashwx.operators.sizing import materialize, spread, stage
 from crashwx.operators.spatial import (MAX_BROADCAST_CANDIDATES, candidate_pairs, candidate_terms, day_candidates,
                                        entry_at, hoisted_point, materialize_days,
-                                       nearest_station, term_km, with_nearest)
+                                       nearest_station, places_with, term_km, with_nearest)
 from crashwx.operators.spatial_grid import approx_nearest
 from crashwx.operators.thresholds import threshold_tradeoff
 from crashwx.operators.update import latest_assignments
@@ -109,29 +109,33 @@ def weather_estimate_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_station_per_measure(spark: SparkSession, folder: str) -> DataFrame:
-    """Per matchable crash and measure, the value of the nearest station that reported it."""
+    """Per matchable crash and measure, the value of the nearest station that reported it.
+
+    Mostly that is the nearest station of all. Only where it lacks a measure are the others searched, by the day's
+    list of those that reported it.
+    """
     raw = qualified(spark, folder).withColumns({m: nan_to_null(m) for m in MEASURES})
-    days = materialize_days(day_candidates(raw, carry=MEASURES))
+    days = materialize_days(day_candidates(raw, carry=MEASURES).withColumn(
+        "reporting", F.struct(*[places_with(F.col("stations"), m).alias(m) for m in MEASURES])))
     crashes = match_input(tables.crashes(spark, folder)).select(
         "collision_id", "crash_date", "latitude", "longitude")
     df = spread(crashes).join(days.for_join().withColumnRenamed("day", "__day"),
                               F.col("crash_date") == F.col("__day"), "left")
     # Candidates are ranked by the haversine term; only each measure's winner becomes km.
-    df = hoisted_point(df, "latitude", "longitude").withColumn(
-        "__terms", candidate_terms(F.col("stations")))
-    stations = F.col("stations")
+    df = hoisted_point(df, "latitude", "longitude").withColumn("__terms", candidate_terms(F.col("stations")))
+    df = df.withColumn("__nearest", F.array_min("__terms"))
+    df = df.withColumn("__reading", entry_at(F.col("stations"), F.col("__nearest")))
 
     def per_measure(m: str):
-        having = F.filter(F.col("__terms"),
-                          lambda x: F.element_at(stations, x["idx"] + 1)[m].isNotNull())
-        return F.array_min(having).alias(m)
+        others = F.transform(F.col("reporting")[m], lambda place: F.element_at("__terms", place))
+        return F.when(F.col("__reading")[m].isNotNull(), F.col("__nearest")).otherwise(F.array_min(others)).alias(m)
 
     df = df.select("collision_id", "stations", *[per_measure(m) for m in MEASURES])
 
     def row(m: str):
         best = F.col(m)
         return F.struct(F.lit(m).alias("measure"), best["name"].alias("station_name"),
-                        entry_at(stations, best)[m].alias("value"),
+                        entry_at(F.col("stations"), best)[m].alias("value"),
                         term_km(best["term"]).alias("distance_km"))
 
     return df.select("collision_id", F.inline(F.array(*[row(m) for m in MEASURES])))

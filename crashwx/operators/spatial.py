@@ -124,6 +124,11 @@ def entry_at(stations: Column, best: Column) -> Column:
     return F.when(best.isNotNull(), F.element_at(stations, best["idx"] + 1))
 
 
+def places_with(stations: Column, field: str) -> Column:
+    """Where in ``stations`` (from 1) the entries with a value of ``field`` stand."""
+    return F.array_compact(F.transform(stations, lambda s, i: F.when(s[field].isNotNull(), i + 1)))
+
+
 def nearest_station(events: DataFrame, days: Materialized | DataFrame,
                     carry: Sequence[str] = (), date: str = "crash_date",
                     lat: str = "latitude", lon: str = "longitude",

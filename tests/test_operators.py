@@ -15,6 +15,7 @@ from crashwx.operators.crash_records import duplicate_report
 from crashwx.operators.quality import station_completeness
 from crashwx.operators.update import update_from
 from crashwx.plans.enrich import enrich
+from crashwx.schema import MEASURES
 from crashwx.sources import tables
 from crashwx.sources.sinks import write_table
 
@@ -272,3 +273,24 @@ def test_duplicate_report_moves_rows_once(spark):
     report = duplicate_report(rows)
     assert [tuple(r) for r in report.collect()] == [(1, 3, 2, 1, 5, 6)]
     assert duplicate_report(rows)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_other_stations_are_searched_only_for_measures_that_the_nearest_lacks(spark, scratch):
+    """Going through all stations again for every measure would take most of the time."""
+    from datetime import date, timedelta
+    day, gaps = date(2020, 1, 1), {"near": ("snowfall", "fog"), "b": ("fog",), "a": ("fog",), "far": ()}
+    rows = []
+    for n, (name, missing) in enumerate(gaps.items()):
+        place = 40.5 + (0.01, 0.1, 0.1, 0.2)[n]
+        rows += [(name, day + timedelta(k), place, -74.0, *[None if k == 0 and m in missing else float(n) for m in MEASURES])
+                 for k in range(12)]
+    spark.createDataFrame(rows, "station_name string, obs_date date, latitude double, longitude double, "
+                          + ", ".join(f"{m} double" for m in MEASURES)).write.parquet(f"{scratch}/station_days.parquet")
+    spark.createDataFrame([(1, day, 40.5, -74.0), (2, date(2019, 1, 1), 40.5, -74.0)],
+                          "collision_id long, crash_date date, latitude double, longitude double"
+                          ).write.parquet(f"{scratch}/crashes.parquet")
+    found = matching.nearest_station_per_measure(spark, scratch)
+    used = {(r["collision_id"], r["measure"]): (r["station_name"], r["value"]) for r in found.collect()}
+    others = {"snowfall": ("a", 2.0), "fog": ("far", 3.0)}
+    assert used == ({(1, m): others.get(m, ("near", 0.0)) for m in MEASURES} | {(2, m): (None, None) for m in MEASURES})
+    assert "filter(__terms" not in found._jdf.queryExecution().executedPlan().toString()
