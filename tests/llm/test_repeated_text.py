@@ -1,8 +1,11 @@
 """Repeated byte strings against a brute-force count of all windows."""
 
 import random
+import tracemalloc
 
-from crashwx.llm.repeated_text import drop_repeats, maximal_repeats, repeat_groups, repeated_spans, without_spans
+import pyarrow as pa
+from crashwx.llm.repeated_text import (_sort_suffixes, drop_repeats, maximal_repeats, repeat_groups, repeated_spans,
+                                       without_spans)
 from pyspark.sql import functions as F
 
 
@@ -90,3 +93,21 @@ def test_rows_with_a_common_id_lose_only_their_own_repeats(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert drop_repeats(docs).count() == 0
+
+
+def test_one_crowded_anchor_is_sorted_in_little_memory():
+    """Near-copies with one letter changed in each: nearly every suffix can begin a repeat."""
+    draw = random.Random(3)
+    passage = bytes(draw.randrange(97, 123) for _ in range(799))
+    pieces = []
+    for _ in range(600):
+        at = draw.choice([*range(350), *range(450, 799)])
+        pieces.append(passage[:at] + bytes([draw.randrange(97, 123)]) + passage[at + 1:])
+    rows = pa.record_batch({"anchor": [1] * 600, "stretch": list(range(600)), "copies": [1] * 600, "piece": pieces})
+    list(_sort_suffixes(iter([rows.slice(0, 2)]), 400))
+    tracemalloc.start()
+    found = sum(batch.num_rows for batch in _sort_suffixes(iter([rows]), 400))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found > 50_000
+    assert peak < 60 * rows.nbytes
