@@ -64,7 +64,8 @@ class EnrichedState:
         rows.write.mode("overwrite").parquet(self._run_path("readings", 0))
         latest = latest_versions(crashes, columns=["collision_id", "updated_at", "crash_date", "latitude", "longitude"])
         enriched = enrich(latest, readings, days=self._days(0, self.spark.read.parquet(self._run_path("readings", 0))))
-        self.table.upsert(enriched.withColumn("revision", F.lit(0).cast("long")))
+        # All crashes fill all buckets, so the rows need not be read for the buckets that they touch.
+        self.table.upsert(enriched.withColumn("revision", F.lit(0).cast("long")), range(self.table.buckets))
         self.table.commit(0)
 
     def refresh(self, readings: DataFrame) -> int:
@@ -88,16 +89,16 @@ class EnrichedState:
         values = F.struct("closest_station", *MEASURES, "weather_source")
         stored = (self.table.read().join(touched.for_join(), "crash_date", "left_semi")
                   .select("collision_id", "crash_date", "latitude", "longitude", values.alias("before")))
+        again = enrich(stored, None, days=days, keep=("before",)).withColumn("after", values)
         # Written before filtering: the filter names every measure, and pushed below the enrichment it would repeat
         # the search for the nearest station with each of them.
-        again = stage(enrich(stored, None, days=days, keep=("before",)), "enriched-again")
-        changed = (again.withColumn("after", values).where(weather_differs("before", "after"))
-                   .select(*ENRICHED_COLUMNS, F.lit(run).cast("long").alias("revision")))
-        count = changed.count()
-        if count:
-            self.table.upsert(changed)
+        again = stage(again.select(*ENRICHED_COLUMNS, weather_differs("before", "after").alias("changed")), "enriched-again")
+        changed = again.where("changed").select(*ENRICHED_COLUMNS, F.lit(run).cast("long").alias("revision"))
+        counts = self.table.rows_by_bucket(changed)
+        if counts:
+            self.table.upsert(changed, counts)
         self.table.commit(run)
-        return count
+        return sum(counts.values())
 
     def read(self) -> DataFrame:
         """The enriched crashes, with the ``revision`` (run) that wrote each last."""
