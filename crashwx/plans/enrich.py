@@ -92,7 +92,7 @@ def enrich(crashes: DataFrame, readings: DataFrame, *, preset: str = "zero_fill"
            box: Box = STUDY_BOX, keep: Sequence[str] = (),
            max_broadcast: int = MAX_BROADCAST_CANDIDATES,
            days: Materialized | None = None, max_km: float | None = None,
-           means_for: str = "no_latitude") -> DataFrame:
+           means_for: str = "no_latitude", search: Column | None = None) -> DataFrame:
     """Enrich every crash row (repeats kept) with the weather of its nearest reporting station.
 
     ``preset="zero_fill"`` follows the update script: readings zero-filled with the zero-average
@@ -105,12 +105,16 @@ def enrich(crashes: DataFrame, readings: DataFrame, *, preset: str = "zero_fill"
     Stations farther than ``max_km`` are ignored. ``means_for`` widens the daily means: ``unmatched``
     adds crashes in the box that got no station, ``faulty`` takes every crash whose location is missing
     or not in the box. ``keep`` may name ``distance_km``, the distance to the station used.
+
+    ``search`` gives, for each crash, the part of its day's ``stations`` that is known to hold the nearest.
     """
     if preset not in PRESETS:
         raise ValueError(f"unknown preset {preset!r}; use one of {PRESETS}")
     if days is None:
         days = weather_days(readings, preset, threshold, max_broadcast=max_broadcast)
     df = _attach_days(crashes, days)
+    if search is not None:
+        df = df.withColumn("stations", search)
     matchable = (F.col("crash_date").isNotNull() & in_box("latitude", "longitude", box))
     df = with_nearest(hoisted_point(df, "latitude", "longitude"), F.col("stations"), "__best",
                       matchable)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crashwx.operators.sizing import stage
 from crashwx.plans import refresh
 from crashwx.plans.enrich import enrich
-from crashwx.plans.refresh import EnrichedState
+from crashwx.plans.refresh import EnrichedState, compare_days, stations_to_search, weather_differs
 from crashwx.schema import ENRICHED_COLUMNS, MEASURES
 from crashwx.sources.sinks import replace_changed_partitions
 
@@ -95,3 +95,34 @@ def test_a_refresh_searches_the_stations_once(spark, scratch, monkeypatch):
     monkeypatch.setattr(refresh, "stage", counted)
     assert state.refresh(readings_of(spark, [("one.csv", "C", day, 40.88, 5.0) for day in DAYS])) > 0
     assert searches == [1]
+
+
+def test_only_new_stations_and_the_nearest_so_far_are_searched(spark):
+    schema = "day date, digest long, names array<string>, entries array<long>"
+    before = spark.createDataFrame([(DAYS[0], 1, ["A", "B", "D"], [10, 20, 40]), (DAYS[1], 1, ["A"], [10]), (DAYS[2], 1, ["A"], [10]),
+                                    (DAYS[3], 1, None, None), (None, 1, ["A"], [10])], schema)
+    after = spark.createDataFrame([(DAYS[0], 2, ["A", "A", "B", "C"], [10, 11, 20, 30]), (DAYS[1], 1, ["A"], [10]),
+                                   (DAYS[3], 2, ["A"], [10]), (DAYS[4], 2, ["A"], [10]), (None, 2, ["A"], [11])], schema)
+    days = {row.crash_date: (row.added, row.lost) for row in compare_days(before, after).collect()}
+    assert days.pop(DAYS[0]) == ([1, 3], ["D"])
+    # A day that is gone, one stored without entries, and a new one.
+    assert {day: added for day, (added, _) in days.items()} == {DAYS[2]: None, DAYS[3]: None, DAYS[4]: None}
+
+    stations = "array(named_struct('name', 'A', 'v', 1), named_struct('name', 'A', 'v', 2), named_struct('name', 'B', 'v', 3), named_struct('name', 'C', 'v', 4))"
+    rows = spark.createDataFrame([("B", True), ("A", True), ("D", True), (None, True), ("B", False)], "nearest string, known boolean")
+    rows = rows.selectExpr("*", f"{stations} AS stations", "array(1, 3) AS added", "array('D') AS lost")
+    found = [[s.v for s in row[0]] for row in rows.select(stations_to_search(F.col("nearest"), F.col("known"))).collect()]
+    assert found == [[3, 2, 4], [1, 2, 2, 4], [1, 2, 3, 4], [2, 4], [1, 2, 3, 4]]
+
+
+def test_weather_differs_by_station_source_or_any_measure(spark):
+    def differs(old, new):
+        sides = [F.struct(F.lit(name).cast("string").alias("closest_station"), F.lit(source).alias("weather_source"),
+                          *[F.lit(value if m == "hail" else 1.0).cast("double").alias(m) for m in MEASURES]).alias(side)
+                 for side, (name, source, value) in (("before", old), ("after", new))]
+        return spark.range(1).select(*sides).select(weather_differs("before", "after")).first()[0]
+
+    same = ("A", "station", 1.0)
+    assert not differs(same, ("A", "station", 1.0 + 1e-12)) and not differs((None, "none", None), (None, "none", None))
+    for other in (("B", "station", 1.0), (None, "station", 1.0), ("A", "default", 1.0), ("A", "station", 1.1), ("A", "station", None)):
+        assert differs(same, other) and differs(other, same)
