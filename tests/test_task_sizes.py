@@ -1,5 +1,7 @@
 """Steps whose tasks must stay small as tables grow. All rows are made up for the tests."""
 
+from pyspark.sql import functions as F
+
 from crashwx.jobs.reports import vehicle_type_counts
 from crashwx.operators.versions import latest_versions
 from crashwx.plans import keyed_table
@@ -27,3 +29,23 @@ def test_more_buckets_take_more_tasks(spark, scratch, monkeypatch):
     table.upsert(spark.range(500).selectExpr("id AS collision_id", "id AS updated_at"))
     assert merged[0].rdd.getNumPartitions() == 40
     assert table.read().count() == 500
+
+
+def test_every_task_merges_one_file(spark, scratch, monkeypatch):
+    merged = []
+
+    def kept(*args, **options):
+        merged.append(latest_versions(*args, **options).withColumn("task", F.spark_partition_id()))
+        return merged[-1].drop("task")
+
+    monkeypatch.setattr(keyed_table, "latest_versions", kept)
+    table = keyed_table.KeyedTable(spark, f"{scratch}/table", buckets=8)
+    # A missing id is an id like any other; the newest row of a repeated one stays.
+    rows = spark.range(500).selectExpr("nullif(id % 400, 7) AS collision_id", "id AS updated_at")
+    table.upsert(rows)
+    dealt = merged[0].select("task", "__bucket").distinct().collect()
+    assert len(dealt) == len({row.task for row in dealt}) == 16
+    expected = {(None if i == 7 else i, i + 400 if i < 100 else i) for i in range(400)}
+    assert {tuple(row) for row in table.read().collect()} == expected
+    table.upsert(rows.where("updated_at < 50"))
+    assert {tuple(row) for row in table.read().collect()} == expected
