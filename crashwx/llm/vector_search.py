Vector search: score crowded blocks in one matrix product

Symptom: The search took 2,458 CPU seconds a GB, 2,216 of them in Python, and its CPU time grew as the input to the power 1.43.
Evidence: A profile of one task spent 10.2 of 11.1 seconds gathering the remaining terms pair by pair: with dense vectors, the bounds of the first terms rule out almost nothing.
Fix: Where over 1/32 of a block's pairs stay competitive after the essential terms, the others are added by one matrix product; sparser blocks gather them as before.
Effect: at 0.6 GB of input CPU 264 -> 131 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 20 -> 5 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 15410 -> 6612 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 676 -> 294 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 178 -> 107 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -4,9 +4,10 @@ Each vector component is a query term, and every partition of the vectors is sea
 For a query, a term can add at most its bound: the best product of the query's component with the shard's
 range of values. Terms are split by these bounds. The smaller ones together cannot lift a vector over
 the query's k-th best score, so they are non-essential: the essential terms are summed for all
-vectors, and the others only for vectors that stay competitive with every bound added. The k-th best
-score starts from a comparison with a few hundred vectors and rises as the shard is read. The shards'
-best rows are merged at the end. Pruning never drops a result.
+vectors, and the others only for vectors that stay competitive with every bound added (or, where many do,
+for the whole block in one product). The k-th best score starts from a comparison with a few hundred
+vectors and rises as the shard is read. The shards' best rows are merged at the end. Pruning never drops
+a result.
 
 Queries are broadcast in passes of bounded size. Vectors that are null, empty or hold null or
 non-finite components take no part; shorter vectors count as zero in the components they lack. Ties
@@ -29,6 +30,8 @@ SEEDS = 512
 _BLOCK_CELLS = 1_000_000
 #: Competitive vectors whose remaining terms are gathered at once.
 _PROBES = 50_000
+#: From this share of competitive vectors on, one matrix product over all is cheaper than gathering their terms.
+_CROWDED = 1 / 32
 
 
 def _matrix(lists: pa.ListArray, width: int, scale: int) -> np.ndarray:
@@ -63,11 +66,18 @@ def best_in_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, que
     essential = essential_terms(most, least, floors)
     partial = (queries * essential) @ vectors.T
     rest = np.where(essential, 0, most).sum(axis=1)
-    query, vector = np.nonzero(partial + rest[:, None] >= floors[:, None])
-    scores, others = partial[query, vector], np.where(essential, 0, queries)
-    for start in range(0, len(query), _PROBES):
-        own = slice(start, start + _PROBES)
-        scores[own] += np.einsum("ij,ij->i", others[query[own]], vectors[vector[own]])
+    competitive = partial + rest[:, None] >= floors[:, None]
+    others = np.where(essential, 0, queries)
+    if np.count_nonzero(competitive) > _CROWDED * competitive.size:
+        partial += others @ vectors.T
+        query, vector = np.nonzero(competitive & (partial >= floors[:, None]))
+        scores = partial[query, vector]
+    else:
+        query, vector = np.nonzero(competitive)
+        scores = partial[query, vector]
+        for start in range(0, len(query), _PROBES):
+            own = slice(start, start + _PROBES)
+            scores[own] += np.einsum("ij,ij->i", others[query[own]], vectors[vector[own]])
     keep = (scores >= floors[query]) & (ids[vector] != query_ids[query])
     return query[keep], vector[keep], scores[keep]
 

@@ -6,7 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
-from crashwx.llm import jobs
+from crashwx.llm import jobs, vector_search
 from crashwx.llm.byte_bpe import encode, encoding_of
 from crashwx.llm.language_id import predict, train
 from crashwx.llm.sharding import assign_shards, lookup_table
@@ -163,3 +163,26 @@ def test_repeated_query_rows_ask_once(spark):
     ranked = sorted((-int(whole[0] @ whole[i]), i) for i in range(1, 60))[:20]
     found = top_inner_products(table, F.col("vec_id") % 2 == 0).filter("query_id = 0").collect()
     assert {tuple(r) for r in found} == {(0, r + 1, i, -s) for r, (s, i) in enumerate(ranked)} and len(found) == 20
+
+
+def test_crowded_blocks_are_scored_in_one_product(monkeypatch):
+    numbers = np.random.default_rng(5)
+    vectors = numbers.integers(-9, 10, (300, 12)).astype(float)
+    # The last terms are small, so that they are not essential.
+    vectors[:, 6:] = np.sign(vectors[:, 6:])
+    queries, ids = vectors[:40], np.arange(300)
+    scores = queries @ vectors.T
+    floors = np.sort(scores, axis=1)[:, -20]
+    expected = {(q, v, scores[q, v]) for q, v in np.argwhere(scores >= floors[:, None]) if q != v}
+
+    def found(share):
+        monkeypatch.setattr(vector_search, "_CROWDED", share)
+        return set(zip(*vector_search.best_in_block(vectors, ids, queries, ids[:40], floors)))
+
+    assert found(1) == expected
+
+    def gathered(*_):
+        raise AssertionError("terms were gathered vector by vector")
+
+    monkeypatch.setattr(np, "einsum", gathered)
+    assert found(1 / 32) == expected
